@@ -1,0 +1,105 @@
+"""Hashed term buckets: MurmurHash3 x86 32-bit (seed 42) of UTF-8 tokens, modulo a bucket count.
+
+This is the hash Spark ML's ``HashingTF`` applies to string terms, so bucket numbers computed
+here line up with the vectors the models are trained on. (Spark SQL's ``hash()`` is a different
+variant for inputs whose length is not a multiple of 4, so it cannot be used for this.)
+
+The hash is vectorised with numpy over a whole Arrow batch: all tokens of all rows are hashed
+together, block by block, so the Python cost is per batch, not per token.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SEED = 42
+NUM_FEATURES = 1 << 18
+
+_C1 = np.uint32(0xCC9E2D51)
+_C2 = np.uint32(0x1B873593)
+
+
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
+
+
+def _mix_k(k: np.ndarray) -> np.ndarray:
+    k = k * _C1
+    k = _rotl(k, 15)
+    return k * _C2
+
+
+def murmur3_32(data: np.ndarray, offsets: np.ndarray, seed: int = SEED) -> np.ndarray:
+    """MurmurHash3 x86 32-bit of each byte string ``data[offsets[i]:offsets[i+1]]``, as int32."""
+    data = np.ascontiguousarray(data, dtype=np.uint8)
+    starts = offsets[:-1].astype(np.int64)
+    lengths = (offsets[1:] - offsets[:-1]).astype(np.int64)
+    n = len(lengths)
+    h = np.full(n, seed, dtype=np.uint32)
+    nblocks = lengths // 4
+    order = np.argsort(-nblocks, kind="stable")
+    sorted_blocks = nblocks[order]
+    with np.errstate(over="ignore"):
+        max_blocks = int(sorted_blocks[0]) if n else 0
+        for j in range(max_blocks):
+            active = order[: int(np.searchsorted(-sorted_blocks, -j, side="left"))]
+            pos = starts[active] + 4 * j
+            k = (
+                data[pos].astype(np.uint32)
+                | (data[pos + 1].astype(np.uint32) << np.uint32(8))
+                | (data[pos + 2].astype(np.uint32) << np.uint32(16))
+                | (data[pos + 3].astype(np.uint32) << np.uint32(24))
+            )
+            hh = h[active] ^ _mix_k(k)
+            hh = _rotl(hh, 13)
+            h[active] = hh * np.uint32(5) + np.uint32(0xE6546B64)
+        tail = lengths % 4
+        tail_start = starts + 4 * nblocks
+        k1 = np.zeros(n, dtype=np.uint32)
+        for i in (2, 1, 0):
+            has = tail > i
+            k1[has] ^= data[tail_start[has] + i].astype(np.uint32) << np.uint32(8 * i)
+        has_tail = tail > 0
+        h[has_tail] ^= _mix_k(k1[has_tail])
+        h ^= lengths.astype(np.uint32)
+        h ^= h >> np.uint32(16)
+        h *= np.uint32(0x85EBCA6B)
+        h ^= h >> np.uint32(13)
+        h *= np.uint32(0xC2B2AE35)
+        h ^= h >> np.uint32(16)
+    return h.view(np.int32)
+
+
+def bucket_of_strings(values: pa.Array, num_features: int = NUM_FEATURES) -> np.ndarray:
+    """Non-negative bucket (``hash mod num_features``) of every string in an Arrow array."""
+    values = values.cast(pa.large_string())
+    if values.null_count:
+        values = pc.fill_null(values, "")
+    offsets = np.frombuffer(values.buffers()[1], dtype=np.int64)[values.offset : values.offset + len(values) + 1]
+    data_buf = values.buffers()[2]
+    data = np.frombuffer(data_buf, dtype=np.uint8) if data_buf is not None else np.zeros(0, dtype=np.uint8)
+    hashed = murmur3_32(data, offsets).astype(np.int64)
+    return np.mod(hashed, num_features).astype(np.int32)
+
+
+def token_buckets(tokens: str | Column, num_features: int = NUM_FEATURES) -> Column:
+    """``array<string>`` of tokens → ``array<int>`` of their hashed buckets, in token order.
+
+    A NULL array gives NULL; NULL tokens hash like the empty string.
+    """
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def _buckets(col: pd.Series) -> pd.Series:
+        arr = pa.array(col, type=pa.list_(pa.string()))
+        flat = pc.list_flatten(arr)
+        buckets = pa.array(bucket_of_strings(flat, num_features), type=pa.int32())
+        out = pa.ListArray.from_arrays(arr.offsets, buckets, mask=arr.is_null())
+        return out.to_pandas()
+
+    return _buckets(F.col(tokens) if isinstance(tokens, str) else tokens)
