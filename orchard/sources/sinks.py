@@ -18,7 +18,7 @@ def replace_table(df: DataFrame, table: str, path: str | None = None) -> DataFra
     return df.sparkSession.table(table)
 
 
-def append_table(df: DataFrame, table: str, path: str | None = None) -> None:
+def append_table(df: DataFrame, table: str, path: str | None = None, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to ``table``, creating it on first use; columns are matched by name."""
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
@@ -26,6 +26,8 @@ def append_table(df: DataFrame, table: str, path: str | None = None) -> None:
         df.select(*target_cols).write.mode("append").insertInto(table)
         return
     writer = df.write.mode("append").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
