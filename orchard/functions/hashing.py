@@ -14,10 +14,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orchard.session import ship_package
+
 SEED = 42
 NUM_FEATURES = 1 << 18
 
@@ -93,6 +95,9 @@ def token_buckets(tokens: str | Column, num_features: int = NUM_FEATURES) -> Col
 
     A NULL array gives NULL; NULL tokens hash like the empty string.
     """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def _buckets(col: pd.Series) -> pd.Series:

@@ -39,22 +39,29 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+    """The shared folder for checkpoints and job output.
 
-    Jobs that cut lineage or keep stream state write under it. It must be storage every
-    executor can reach; the library never invents a machine-local fallback.
+    Taken from ``spark.checkpoint.dir``, else from the context's checkpoint dir. Only a local
+    session with neither (tests, a laptop) gets a new temporary folder; on a cluster the setting
+    must name storage every executor can reach, and its absence is an error.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at shared storage before running "
+                "jobs that checkpoint or stream"
+            )
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orchard-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at shared storage before running "
-            "jobs that checkpoint or stream"
-        )
     return root.rstrip("/")
 
 
+ensure_checkpoint_root = checkpoint_root
+
+
 def ensure_context_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write under the session's checkpoint root."""
     root = checkpoint_root(spark)
