@@ -53,8 +53,9 @@ def resume_positions(
     bounds = log_bounds(log)
     positions = bounds.join(saved_positions(saved, group_id), PARTITION_KEYS, "left")
     fallback = F.col("low_offset") if reset == "earliest" else F.col("high_offset")
+    # least/greatest skip NULLs, so a missing saved offset is tested explicitly.
     clamped = F.greatest(F.col("low_offset"), F.least(F.col("saved_offset"), F.col("high_offset")))
-    start = fallback if ignore_saved else F.coalesce(clamped, fallback)
+    start = fallback if ignore_saved else F.when(F.col("saved_offset").isNull(), fallback).otherwise(clamped)
     return positions.select(
         *PARTITION_KEYS, "low_offset", "high_offset", "saved_offset", start.alias("start_offset")
     )

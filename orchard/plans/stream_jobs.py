@@ -168,7 +168,8 @@ b AS (SELECT topic, "partition", MIN("offset") AS low_offset, MAX("offset") + 1
 s AS (SELECT topic, "partition", arg_max("offset", (committed_at, "offset")) AS saved_offset
       FROM saved_offsets WHERE group_id = 'order-ingest' GROUP BY 1, 2),
 r AS (SELECT b.*, s.saved_offset,
-             coalesce(greatest(low_offset, least(saved_offset, high_offset)), low_offset) AS start_offset
+             CASE WHEN saved_offset IS NULL THEN low_offset
+                  ELSE greatest(low_offset, least(saved_offset, high_offset)) END AS start_offset
       FROM b LEFT JOIN s USING (topic, "partition"))
 """
 RESUME_OFFSETS_SQL = f"WITH {RESUME_CTE} SELECT * FROM r"
