@@ -92,10 +92,18 @@ def _blocked_sides(current: DataFrame, block_rows: int) -> tuple[DataFrame, Data
 
 
 def _half_pairs(current: DataFrame, block_rows: int) -> DataFrame:
-    """Per unordered user pair (u < v) sharing an item: dot product, shared items, both norms."""
+    """Per unordered user pair (u < v) sharing an item: dot product, shared items, both norms.
+
+    Both sides are hash-partitioned on the join key into ``spark.sql.shuffle.partitions``
+    parts explicitly: the join's output is quadratic in its input, so letting AQE coalesce the
+    (small) input into a few partitions would put the whole pair enumeration into a few tasks.
+    """
     left, right = _blocked_sides(current, block_rows)
+    n = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["item_id", "bu", "bv"]
+    left, right = left.repartition(n, *keys), right.repartition(n, *keys)
     return (
-        left.join(right, ["item_id", "bu", "bv"])
+        left.join(right, keys)
         .where(F.col("u") < F.col("v"))
         .groupBy("u", "v")
         .agg(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orchard.session import ensure_context_checkpoint_dir
+from orchard.session import materialize
 
 AGGREGATES = {
     "sum": F.sum,
@@ -47,8 +47,8 @@ def top_k_per_group(
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the ``payload`` of the row with the largest ``order`` tuple.
 
-    Written as ``max(struct(order..., payload...))`` so it is an ordinary hash aggregate with
-    a partial (map-side) step; no sort of whole groups and no skew on hot keys.
+    Written as ``max(struct(order..., payload...))``: one aggregate with a partial (map-side)
+    step, so a hot key is reduced in every task before the shuffle and no group is sorted whole.
     """
     best = F.max(F.struct(*order, *payload)).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in (*order, *payload)])
@@ -68,14 +68,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
 def _range_partitioned(df: DataFrame, order_cols: Sequence[Column], num_partitions: int | None) -> DataFrame:
     """Range-partition and sort ``df`` by ``order_cols``, tag rows with their partition id and
     checkpoint, so the partition layout is fixed for every later pass over it."""
-    ensure_context_checkpoint_dir(df.sparkSession)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_pid", F.spark_partition_id())
     )
-    return laid_out.checkpoint(eager=True)
+    return materialize(laid_out)
 
 
 def global_row_number(

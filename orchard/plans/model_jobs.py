@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orchard.operators import models as m
 from orchard.operators.baskets import REORDER_FEATURES
 from orchard.plans import basket_jobs, text_jobs
+from orchard.session import materialize
 
 
 # ---------------------------------------------------------------- news classification
@@ -19,7 +20,7 @@ from orchard.plans import basket_jobs, text_jobs
 
 def _split_news(spark: SparkSession, data_dir: str, binary: bool = False) -> tuple[DataFrame, DataFrame]:
     docs = text_jobs.labeled_docs(spark, data_dir).where(F.col("label").isNotNull())
-    feats = m.hashed_tf(docs, binary=binary)
+    feats = materialize(m.hashed_tf(docs, binary=binary).select("doc_id", "label", "tokens", "tf"), spread=True)
     return feats.where(~m.is_held_out_doc()), feats.where(m.is_held_out_doc())
 
 
@@ -81,7 +82,7 @@ def news_bayes_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clustering(spark: SparkSession, data_dir: str) -> m.Clustering:
     docs = text_jobs.labeled_docs(spark, data_dir).where(F.col("sentence").isNotNull())
-    return m.fit_kmeans(m.tfidf_vectors(docs))
+    return m.fit_kmeans(materialize(m.tfidf_vectors(docs.select("doc_id", "tokens")).select("doc_id", "tfidf"), spread=True))
 
 
 def news_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def news_kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reorder_model(spark: SparkSession, data_dir: str) -> m.ReorderModel:
-    vectors = basket_jobs.reorder_feature_vectors(spark, data_dir)
+    vectors = materialize(basket_jobs.reorder_feature_vectors(spark, data_dir), spread=True)
     return m.fit_logreg(vectors, REORDER_FEATURES)
 
 

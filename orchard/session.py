@@ -32,6 +32,7 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
@@ -70,6 +71,21 @@ def ensure_context_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df, spread: bool = False):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint under the checkpoint root.
+
+    Used before iterative fits and repeated scoring passes, so each pass reads the stored rows
+    instead of recomputing the feature pipeline; the stored copy survives executor loss. With
+    ``spread`` the rows are first spread evenly over ``spark.sql.shuffle.partitions`` parts, so
+    every pass of an iterative fit uses the whole cluster even when AQE had coalesced the input.
+    """
+    spark = df.sparkSession
+    ensure_context_checkpoint_dir(spark)
+    if spread:
+        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job`` (never reused)."""
     return f"{checkpoint_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
