@@ -148,7 +148,7 @@ def basket_feature_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     return replace_table(b.user_product_records(joined), "user_pro_records", f"{out}/user_pro_records")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over the same tables as views.
+# Expected-result SQL (DuckDB dialect) for the jobs above, over the same tables as views.
 BASKET_CTE = """
 o AS (SELECT DISTINCT * FROM basket_orders),
 l AS (SELECT DISTINCT * FROM prior_lines),

@@ -146,7 +146,7 @@ def reorder_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([row], "auc_train double, auc_test double, n_train bigint, n_test bigint")
 
 
-# Reference SQL (DuckDB dialect). Model outputs depend on hashing and fitting and have none.
+# Expected-result SQL (DuckDB dialect). Model outputs depend on hashing and fitting and have none.
 NEWS_LABEL_INDEX_SQL = f"""WITH {text_jobs.LABELED_CTE}
 SELECT label, COUNT(*) AS n_docs,
        CAST(row_number() OVER (ORDER BY COUNT(*) DESC, label) - 1 AS DOUBLE) AS label_index

@@ -106,7 +106,7 @@ def user_ratings_lookup(spark: SparkSession, data_dir: str, user_id: int = 7) ->
     return read_table(spark, data_dir, "ratings", RATING_COLUMNS).where(F.col("user_id") == F.lit(user_id))
 
 
-# Reference SQL (DuckDB dialect) stating each result independently of the Spark plan; tests
+# Expected-result SQL (DuckDB dialect) stating each result independently of the Spark plan; tests
 # compare the jobs with it over the same tables registered as views.
 CURRENT_RATINGS_CTE = """
 cur AS (

@@ -143,7 +143,7 @@ def offset_range_audit(spark: SparkSession, data_dir: str, run_dir: str | None =
     return so.read_audit(spark, f"{run}/audit")
 
 
-# Reference SQL (DuckDB dialect) for the batch jobs and the final results of the stream jobs.
+# Expected-result SQL (DuckDB dialect) for the batch jobs and the final results of the stream jobs.
 DECODE_CTE = """
 m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", "key", value FROM order_messages),
 dm AS (SELECT *, coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT', false) AS ok FROM m),

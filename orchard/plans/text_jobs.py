@@ -99,7 +99,7 @@ def word_count_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return back
 
 
-# Reference SQL (DuckDB dialect). Hashed outputs have none: DuckDB has no MurmurHash3.
+# Expected-result SQL (DuckDB dialect). Hashed outputs have none: DuckDB has no MurmurHash3.
 LABELED_CTE = """
 d AS (SELECT DISTINCT doc_id, sentence FROM news_labeled),
 p AS (SELECT doc_id, sentence, split_part(sentence, '##@@##', 1) AS text,

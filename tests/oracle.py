@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark DataFrame with expected-result SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -46,6 +46,6 @@ def duck_rows(data_dir: str, sql: str) -> list:
 def assert_matches(df, data_dir: str, sql: str) -> None:
     got = canonical(df.collect())
     want = canonical(duck_rows(data_dir, sql))
-    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference SQL"
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the expected-result SQL"
     mismatched = [(a, b) for a, b in zip(got, want) if a != b]
     assert not mismatched, f"first differences: {mismatched[:3]}"

@@ -1,4 +1,4 @@
-"""Order-history features: the hand-worked basket case and the reference SQL."""
+"""Order-history features: the hand-worked basket case and the expected-result SQL."""
 
 from __future__ import annotations
 
@@ -114,7 +114,7 @@ def test_composite_key_round_trip(spark):
         "reorder_labels", "reorder_training_set", "basket_feature_job",
     ],
 )
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_expected_sql(spark, sf_small, name):
     assert_matches(getattr(jobs, name)(spark, sf_small), sf_small, getattr(jobs, name.upper() + "_SQL"))
 
 

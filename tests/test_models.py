@@ -11,7 +11,7 @@ import pytest
 from oracle import assert_matches
 from orchard.operators import models as m
 from orchard.plans import model_jobs as jobs
-from test_text import murmur3_reference
+from test_text import murmur3_bytewise
 
 NF = 1 << 18
 
@@ -34,7 +34,7 @@ def _labelled_docs(spark, data_dir):
         s = r["sentence"]
         if s is not None and "##@@##" in s:
             text, label = s.split("##@@##")[0], s.split("##@@##")[1]
-            docs[r["doc_id"]] = ([murmur3_reference(t.encode("utf-8")) % NF for t in text.split(" ")], label)
+            docs[r["doc_id"]] = ([murmur3_bytewise(t.encode("utf-8")) % NF for t in text.split(" ")], label)
     return docs
 
 
@@ -173,5 +173,5 @@ def test_roc_counts_ties_as_half(spark):
 
 
 @pytest.mark.parametrize("name", ["news_label_index", "news_bayes_priors"])
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_expected_sql(spark, sf_small, name):
     assert_matches(getattr(jobs, name)(spark, sf_small), sf_small, getattr(jobs, name.upper() + "_SQL"))

@@ -1,4 +1,4 @@
-"""Collaborative filtering: a hand-worked case, ranking and blocking rules, plans, reference SQL."""
+"""Collaborative filtering: a hand-worked case, ranking and blocking rules, plans, expected-result SQL."""
 
 from __future__ import annotations
 
@@ -115,7 +115,7 @@ def test_plan_has_no_python_or_cartesian(spark, sf_small):
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
-def test_matches_reference_sql(spark, sf_small, job, sql):
+def test_matches_expected_sql(spark, sf_small, job, sql):
     assert_matches(job(spark, sf_small), sf_small, sql)
 
 

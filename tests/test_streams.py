@@ -135,7 +135,7 @@ def test_resume_positions_clamp_and_reset(spark):
         "order_dow_sliding_counts", "order_id_sliding_counts", "orders_stream_to_table",
     ],
 )
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_expected_sql(spark, sf_small, name):
     assert_matches(getattr(jobs, name)(spark, sf_small), sf_small, getattr(jobs, name.upper() + "_SQL"))
 
 

@@ -15,7 +15,7 @@ from orchard.operators import text as tx
 from orchard.plans import text_jobs as jobs
 
 
-def murmur3_reference(data: bytes, seed: int = 42) -> int:
+def murmur3_bytewise(data: bytes, seed: int = 42) -> int:
     """Plain, byte-by-byte MurmurHash3 x86 32-bit, as a signed int (the textbook algorithm)."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
 
@@ -43,9 +43,9 @@ def murmur3_reference(data: bytes, seed: int = 42) -> int:
     return h - (1 << 32) if h >= 1 << 31 else h
 
 
-def test_vectorised_hash_equals_reference():
+def test_vectorised_hash_equals_bytewise():
     tokens = ["", "a", "ab", "abc", "abcd", "abcde", "汽车", "无锡", "SUV", "iPhone", "3.5", "émile", "x" * 999]
-    want = [murmur3_reference(t.encode("utf-8")) % (1 << 18) for t in tokens]
+    want = [murmur3_bytewise(t.encode("utf-8")) % (1 << 18) for t in tokens]
     assert bucket_of_strings(pa.array(tokens)).tolist() == want
     assert want[0] == 249180 and want[6] == 106827 and want[7] == 77455
 
@@ -100,7 +100,7 @@ def _brute_force_tf(spark, data_dir):
             docs[r["doc_id"]] = r["sentence"].split("##@@##")[0].split(" ")
     tf = {}
     for doc_id, tokens in docs.items():
-        for t, n in Counter(murmur3_reference(t.encode("utf-8")) % (1 << 18) for t in tokens).items():
+        for t, n in Counter(murmur3_bytewise(t.encode("utf-8")) % (1 << 18) for t in tokens).items():
             tf[(doc_id, t)] = float(n)
     return docs, tf
 
@@ -128,7 +128,7 @@ def test_term_tables_equal_brute_force(spark, sf_small):
     "name",
     ["parse_labeled_news", "news_first300", "news_train_test_split", "segment_tokens", "news_segment_job", "word_count_job"],
 )
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_expected_sql(spark, sf_small, name):
     assert_matches(getattr(jobs, name)(spark, sf_small), sf_small, getattr(jobs, name.upper() + "_SQL"))
 
 
