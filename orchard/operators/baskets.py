@@ -47,15 +47,18 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def lines_with_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines inner-joined to their order, one row per ``(order_id, product_id)``.
 
-    Columns: order_id, product_id, user_id, order_number, order_hour_of_day, add_to_cart_order,
-    reordered (NULL kept).
+    Columns: order_id, product_id, user_id, order_number, order_dow, order_hour_of_day,
+    add_to_cart_order, reordered (NULL kept).
     """
-    o = orders.select("order_id", "user_id", "order_number", "order_hour_of_day")
+    o = orders.select("order_id", "user_id", "order_number", "order_dow", "order_hour_of_day")
     line = lines.select("order_id", "product_id", "add_to_cart_order", "reordered")
     return (
         line.join(o, "order_id")
         .dropDuplicates(LINE_KEYS)
-        .select("order_id", "product_id", "user_id", "order_number", "order_hour_of_day", "add_to_cart_order", "reordered")
+        .select(
+            "order_id", "product_id", "user_id", "order_number", "order_dow", "order_hour_of_day",
+            "add_to_cart_order", "reordered",
+        )
     )
 
 
@@ -144,6 +147,19 @@ def user_features(orders: DataFrame, joined: DataFrame) -> DataFrame:
     )
 
 
+def reorder_rate_by_time(joined: DataFrame) -> DataFrame:
+    """Prior lines and their reorder rate per (order weekday, hour of day).
+
+    ``joined`` must carry ``order_dow`` and ``order_hour_of_day``; a hash aggregate over at most
+    7 x 24 groups, reduced in every task before the shuffle.
+    """
+    return joined.groupBy("order_dow", "order_hour_of_day").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.coalesce(F.sum("reordered"), F.lit(0)).cast("long").alias("n_reordered"),
+        F.avg("reordered").alias("reorder_rate"),
+    )
+
+
 def user_product_features(joined: DataFrame) -> DataFrame:
     """Per (user, product): line count, mean cart position and the latest order holding it.
 

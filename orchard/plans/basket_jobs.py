@@ -113,6 +113,11 @@ def user_prod_key_lines(spark: SparkSession, data_dir: str, user_id: int = 1) ->
     return b.user_key_lines(_joined(spark, data_dir), user_id)
 
 
+def product_reorder_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior lines and reorder rate by the order's weekday and hour of day."""
+    return b.reorder_rate_by_time(_joined(spark, data_dir))
+
+
 def reorder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior and train pairs labelled 1 when bought in the train order."""
     return b.reorder_labels(b.distinct_orders(_orders(spark, data_dir)), _priors(spark, data_dir), _trains(spark, data_dir))
@@ -179,6 +184,10 @@ ts AS (SELECT user_id, product_id, label, u_avg_day_gap, u_ord_cnt, u_prod_size,
        FROM labels JOIN uf USING (user_id) JOIN pf USING (product_id))
 """
 
+PRODUCT_REORDER_BY_HOUR_SQL = """WITH o AS (SELECT DISTINCT * FROM basket_orders), l AS (SELECT DISTINCT * FROM prior_lines)
+SELECT order_dow, order_hour_of_day, COUNT(*) AS n_lines, CAST(COALESCE(SUM(reordered), 0) AS BIGINT) AS n_reordered,
+       AVG(reordered) AS reorder_rate
+FROM l JOIN o USING (order_id) GROUP BY order_dow, order_hour_of_day"""
 ORDERS_GAP_CLEAN_SQL = """SELECT order_id, user_id, eval_set, order_number, order_dow, order_hour_of_day,
   CASE WHEN days_since_prior_order = '' THEN 0.0 ELSE TRY_CAST(trim(days_since_prior_order) AS DOUBLE) END AS dspo
 FROM (SELECT DISTINCT * FROM basket_orders)"""

@@ -85,6 +85,16 @@ def _clustering(spark: SparkSession, data_dir: str) -> m.Clustering:
     return m.fit_kmeans(materialize(m.tfidf_vectors(docs.select("doc_id", "tokens")).select("doc_id", "tfidf"), spread=True))
 
 
+def news_kmeans_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per k-means cluster and label, to compare the clustering with the labels.
+
+    Articles without a label are counted under a NULL label.
+    """
+    labels = text_jobs.labeled_docs(spark, data_dir).select("doc_id", "label")
+    assigned = _clustering(spark, data_dir).assigned.select("doc_id", "cluster")
+    return assigned.join(labels, "doc_id").groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n_docs"))
+
+
 def news_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering job: the k-means cluster of every article (label stripped first)."""
     return _clustering(spark, data_dir).assigned.select("doc_id", "cluster")
@@ -132,6 +142,13 @@ def reorder_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.roc_points(scored).select("FPR", "TPR")
 
 
+def reorder_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted reorder probability of every held-out user-product pair, with its label."""
+    fitted = _reorder_model(spark, data_dir)
+    scored = m.positive_score(fitted.model.transform(fitted.test))
+    return scored.select("user_id", "product_id", F.col("label").cast("int").alias("label"), F.col("score").alias("probability"))
+
+
 def reorder_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve on training and held-out pairs."""
     fitted = _reorder_model(spark, data_dir)

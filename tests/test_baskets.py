@@ -111,7 +111,7 @@ def test_composite_key_round_trip(spark):
         "orders_gap_clean", "orders_preview_20", "prior_lines_with_orders", "product_features", "products_by_reorders",
         "user_order_gap", "user_product_sets", "user_basket_size", "user_features", "user_product_stats",
         "user_product_last_order", "user_product_features", "user_product_rate", "user_prod_key_lines",
-        "reorder_labels", "reorder_training_set", "basket_feature_job",
+        "reorder_labels", "reorder_training_set", "basket_feature_job", "product_reorder_by_hour",
     ],
 )
 def test_matches_expected_sql(spark, sf_small, name):

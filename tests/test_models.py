@@ -175,3 +175,23 @@ def test_roc_counts_ties_as_half(spark):
 @pytest.mark.parametrize("name", ["news_label_index", "news_bayes_priors"])
 def test_matches_expected_sql(spark, sf_small, name):
     assert_matches(getattr(jobs, name)(spark, sf_small), sf_small, getattr(jobs, name.upper() + "_SQL"))
+
+
+def test_held_out_predictions_agree_with_auc(spark, sf_small):
+    preds = jobs.reorder_predictions(spark, sf_small).collect()
+    auc = jobs.reorder_auc(spark, sf_small).first()
+    assert len(preds) == auc["n_test"]
+    pos = [p["probability"] for p in preds if p["label"] == 1]
+    neg = [p["probability"] for p in preds if p["label"] == 0]
+    wins = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg)
+    assert abs(wins / (len(pos) * len(neg)) - auc["auc_test"]) < 1e-9
+
+
+def test_cluster_sizes_cover_every_article(spark, sf_small):
+    sizes = jobs.news_kmeans_sizes(spark, sf_small).collect()
+    assign = jobs.news_kmeans_job(spark, sf_small).collect()
+    per_cluster = Counter(r["cluster"] for r in assign)
+    got = Counter()
+    for r in sizes:
+        got[r["cluster"]] += r["n_docs"]
+    assert got == per_cluster
