@@ -85,7 +85,7 @@ def socket_sliding_word_count(spark: SparkSession, data_dir: str, run_dir: str |
 
 
 def _order_panes(spark: SparkSession, data_dir: str, key: str, run: str) -> DataFrame:
-    messages = _stream(spark, data_dir, "order_messages").dropDuplicates(off.MESSAGE_KEYS)
+    messages = so.distinct_messages(_stream(spark, data_dir, "order_messages"))
     records = so.valid_records(messages, keep=["timestamp"]).where(F.col(key).isNotNull()).select("timestamp", key)
     sc.run_until_caught_up(
         sc.pane_counts(records, "timestamp", key), sc.batch_folder_writer(f"{run}/panes"), f"{run}/checkpoint"

@@ -18,7 +18,11 @@ def build_session(
     """A session with the settings the library is tuned for.
 
     AQE re-plans joins and shuffle sizes at run time (broadcasting sides that turn out small,
-    splitting skewed partitions), timestamps are UTC, and the web UI is off.
+    splitting skewed partitions), timestamps are UTC, and the web UI is off. For streams with
+    large state (message de-duplication over a long log) pass
+    ``spark.sql.streaming.stateStore.providerClass`` =
+    ``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider`` in
+    ``extra_conf`` to keep state off the JVM heap.
     On a cluster, pass ``shuffle_partitions`` sized so one partition fits an executor core
     (roughly input bytes / 128 MB); AQE then coalesces what is too small.
     """
@@ -30,6 +34,7 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -8,6 +8,7 @@ from oracle import assert_matches
 from orchard.operators import baskets as b
 from orchard.plans import basket_jobs as jobs
 
+# made-up orders and order lines with hand-computed features
 ORDERS = [
     (1, 1, "prior", 1, 2, 8, ""), (2, 1, "prior", 2, 3, 7, "15.0"), (3, 1, "prior", 3, 3, 12, "21.0"),
     (4, 1, "train", 4, 4, 9, "28.0"), (5, 2, "prior", 1, 1, 10, ""), (6, 2, "train", 2, 5, 11, "7.0"),

@@ -9,6 +9,7 @@ from oracle import assert_matches
 from orchard.operators import recommend as cf
 from orchard.plans import recommend_jobs as jobs
 
+# made-up ratings (user, item, rating) with hand-computed similarities and scores
 SMALL = [(1, 10, 3), (1, 20, 4), (2, 10, 3), (2, 20, 4), (2, 30, 5), (2, 40, 5), (3, 10, 4), (3, 30, 3), (4, 50, 2)]
 
 

@@ -27,6 +27,7 @@ def _add_file(spark, folder, name, df, mtime):
 
 
 def _lines(spark, texts):
+    """Text lines made up for the tests."""
     return spark.createDataFrame([(t,) for t in texts], "value string")
 
 
@@ -65,6 +66,7 @@ def test_sliding_windows_membership(spark):
 
 
 def _messages(spark, rows):
+    """Order messages made up for the tests, including deliberately broken JSON."""
     return spark.createDataFrame(
         rows, "topic string, partition int, offset long, timestamp timestamp, key string, value string"
     )

@@ -51,6 +51,7 @@ def test_vectorised_hash_equals_bytewise():
 
 
 def test_parse_labeled(spark):
+    # made-up labelled sentences, including a missing and a doubled separator
     df = spark.createDataFrame(
         [(1, " a  b ##@@##auto"), (2, "x y"), (3, None), (4, "##@@##it"), (5, "p##@@##q##@@##r")], "doc_id long, sentence string"
     )
@@ -72,6 +73,7 @@ def test_idf_small_case(spark):
 
 
 def test_segmentation_example(spark):
+    # a made-up four-word dictionary and sentence
     words = spark.createDataFrame([("汽车",), ("咨询",), ("热线",), ("咨询热线",)], "word string")
     docs = spark.createDataFrame(
         [(1, "汽车咨询热线 a SUV"), (2, "。，！"), (3, None), (4, "")], "doc_id long, sentence string"
