@@ -61,3 +61,8 @@ def split_keep_empty(text: str | Column, pattern: str = " ") -> Column:
 def split_words(text: str | Column, pattern: str = ASCII_WHITESPACE) -> Column:
     """Split at runs of ``pattern`` and drop empty pieces."""
     return F.filter(F.split(_col(text), pattern, -1), lambda t: F.length(t) > 0)
+
+
+def join_long_tokens(tokens: str | Column, sep: str = "/") -> Column:
+    """Keep tokens longer than one character and join them with ``sep`` (``['ab', 'c']`` → ``'ab'``)."""
+    return F.array_join(F.filter(_col(tokens), lambda t: F.length(t) > 1), sep)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.functions.columns import join_long_tokens
 from orchard.operators import text as tx
 from orchard.session import run_folder
 from orchard.sources.sinks import read_text_lines, write_text_lines
@@ -79,7 +80,7 @@ def segment_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segmentation job: each raw article with its tokens joined by ``'/'``."""
-    return _segmented(spark, data_dir).select("doc_id", "sentence", F.array_join("seg", "/").alias("seg"))
+    return _segmented(spark, data_dir).select("doc_id", "sentence", join_long_tokens("seg", "/").alias("seg"))
 
 
 def word_count_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -39,6 +39,31 @@ def batch_folder_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def text_batch_writer(out_dir: str, line: Column) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch as text lines (the string ``line``) to
+    ``<out_dir>/batch_id=<n>``, overwritten if the batch is replayed."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select(line.alias("value")).write.mode("overwrite").text(f"{out_dir}/batch_id={batch_id}")
+
+    return write
+
+
+def start_preview(df: DataFrame, output_mode: str = "update", rows: int = 10, table: str | None = None,
+                  trigger_seconds: int = PANE_SECONDS, checkpoint: str | None = None) -> StreamingQuery:
+    """Show each micro-batch's rows as it completes.
+
+    Prints ``rows`` rows per batch on the console, or, with ``table``, keeps the output in an
+    in-memory table of that name for inspection with ``spark.table``. Returns the running query.
+    """
+    writer = df.writeStream.outputMode(output_mode).trigger(processingTime=f"{trigger_seconds} seconds")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if table:
+        return writer.format("memory").queryName(table).start()
+    return writer.format("console").option("numRows", str(rows)).option("truncate", "false").start()
+
+
 def run_until_caught_up(
     df: DataFrame,
     on_batch: Callable[[DataFrame, int], None],

@@ -155,3 +155,24 @@ def test_offset_audit_laws(spark, sf_small):
 def test_odd_tables(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_matches(getattr(jobs, name)(spark, odd), odd, getattr(jobs, name.upper() + "_SQL"))
+
+
+def test_text_batches_and_preview(spark, tmp_path):
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    os.makedirs(src)
+    _add_file(spark, src, "b1", _lines(spark, ["a b a"]), 1_000_000)
+    counts = sc.running_word_counts(file_stream(spark, src, "*.parquet"))
+    line = F.format_string("(%s,%d)", F.col("word"), F.col("count"))
+    sc.run_until_caught_up(counts, sc.text_batch_writer(f"{run}/text", line), f"{run}/cp", "complete")
+    assert sorted(r[0] for r in spark.read.text(f"{run}/text/batch_id=0").collect()) == ["(a,2)", "(b,1)"]
+    query = sc.start_preview(counts, "complete", table="preview_counts", checkpoint=f"{run}/cp_preview")
+    query.processAllAvailable()
+    query.stop()
+    assert {r["word"]: r["count"] for r in spark.table("preview_counts").collect()} == {"a": 2, "b": 1}
+
+
+def test_join_long_tokens(spark):
+    from orchard.functions.columns import join_long_tokens
+
+    df = spark.createDataFrame([(["ab", "c", "def"],), ([],)], "t array<string>")
+    assert [r[0] for r in df.select(join_long_tokens("t")).collect()] == ["ab/def", ""]
