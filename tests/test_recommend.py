@@ -123,3 +123,52 @@ def test_matches_expected_sql(spark, sf_small, job, sql):
 def test_odd_tables(spark, data_root):
     odd = f"{data_root}/odd"
     assert_matches(jobs.recommend_top50(spark, odd), odd, jobs.RECOMMEND_TOP50_SQL)
+
+
+def _brute_force_recommend(rows, n=5, k=50):
+    """Plain-Python recommender over (user, item, rating) rows, one per (user, item)."""
+    import math
+    from collections import defaultdict
+
+    by_user = defaultdict(dict)
+    for u, i, r in rows:
+        by_user[u][i] = r
+    norm = {u: math.sqrt(sum(r * r for r in items.values())) for u, items in by_user.items()}
+    sims = defaultdict(dict)
+    for u in by_user:
+        for v in by_user:
+            shared = by_user[u].keys() & by_user[v].keys()
+            if u != v and shared:
+                sims[u][v] = sum(by_user[u][i] * by_user[v][i] for i in shared) / (norm[u] * norm[v])
+    out = {}
+    for u, cand in sims.items():
+        nbrs = sorted(cand, key=lambda v: (-round(cand[v], 9), v))[:n]
+        scores = defaultdict(float)
+        for v in nbrs:
+            for i, r in by_user[v].items():
+                if i not in by_user[u]:
+                    scores[i] += cand[v] * r
+        for i in sorted(scores, key=lambda i: (-round(scores[i], 6), i))[:k]:
+            out[(u, i)] = round(scores[i], 6)
+    return out
+
+
+def test_skewed_ratings_match_brute_force(spark):
+    # made-up skewed ratings: item 1 is rated by every user, user 0 rates a third of all rows
+    import random
+
+    rng = random.Random(7)
+    rows = {(u, 1): rng.randint(1, 5) for u in range(60)}
+    rows.update({(0, i): rng.randint(1, 5) for i in range(2, 80)})
+    for u in range(1, 60):
+        for i in rng.sample(range(2, 80), 3):
+            rows[(u, i)] = rng.randint(1, 5)
+    triples = [(u, i, r) for (u, i), r in rows.items()]
+    df = spark.createDataFrame(triples, "user_id long, item_id long, rating int")
+    plain = cf.pair_dots(df)
+    blocked = cf.pair_dots(df, block_rows=7)
+    assert plain.exceptAll(blocked).count() == 0 and blocked.exceptAll(plain).count() == 0
+    nbrs = cf.neighbors(cf.user_cosine(df, block_rows=7))
+    scores = cf.item_scores(cf.weighted_scores(cf.unseen_candidates(nbrs, df)))
+    got = {(r["user_id"], r["item_id"]): round(r["score"], 6) for r in cf.top_items(scores, k=10).collect()}
+    assert got == _brute_force_recommend(triples, k=10)
