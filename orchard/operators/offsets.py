@@ -68,13 +68,17 @@ def unread_messages(
     reset: str = "earliest",
     ignore_saved: bool = False,
 ) -> DataFrame:
-    """Distinct log messages at or after the group's resume position in their partition."""
+    """Distinct log messages at or after the group's resume position in their partition.
+
+    The position filter depends only on the message key, so it runs before the
+    de-duplication and only unread messages are shuffled.
+    """
     starts = resume_positions(log, saved, group_id, reset, ignore_saved).select(*PARTITION_KEYS, "start_offset")
     return (
-        log.dropDuplicates(MESSAGE_KEYS)
-        .join(broadcast_if_small(starts), PARTITION_KEYS)
+        log.join(broadcast_if_small(starts), PARTITION_KEYS)
         .where(F.col("offset") >= F.col("start_offset"))
         .drop("start_offset")
+        .dropDuplicates(MESSAGE_KEYS)
     )
 
 

@@ -54,6 +54,27 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload:
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in (*order, *payload)])
 
 
+def smallest_distinct(df: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest ``key``, one per key, for tables whose rows with equal
+    keys are copies.
+
+    A distributed top-n over the raw rows (each task keeps its n best) finds the n-th smallest
+    distinct key; only if copies crowd it out is the limit doubled. The answer is then the rows
+    at or below that key, de-duplicated: a filtered scan, not a de-duplication of the table.
+    """
+    limit = n
+    while True:
+        keys = [r[0] for r in df.select(key).where(F.col(key).isNotNull()).orderBy(key).limit(limit).collect()]
+        distinct = sorted(set(keys))
+        if len(distinct) >= n or len(keys) < limit:
+            break
+        limit *= 2
+    if not distinct:
+        return df.limit(0)
+    bound = distinct[min(n, len(distinct)) - 1]
+    return df.where(F.col(key) <= F.lit(bound)).dropDuplicates([key]).orderBy(key).limit(n)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Hint a broadcast for ``df`` only after counting that it has at most ``max_rows`` rows.
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from orchard.operators import baskets as b
+from orchard.operators.relational import smallest_distinct
 from orchard.session import run_folder
 from orchard.sources.sinks import replace_table
 from orchard.sources.tables import read_table
@@ -43,8 +46,8 @@ def orders_gap_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_preview_20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 orders with the smallest ids (a distributed top-n, not a sort of the table)."""
-    return b.distinct_orders(_orders(spark, data_dir)).orderBy("order_id").limit(20)
+    """The 20 distinct orders with the smallest ids (a distributed top-n, not a sort of the table)."""
+    return smallest_distinct(_orders(spark, data_dir), "order_id", 20)
 
 
 def prior_lines_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +112,9 @@ def user_product_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_prod_key_lines(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFrame:
-    """One user's lines under a composite key, newest order first."""
-    return b.user_key_lines(_joined(spark, data_dir), user_id)
+    """One user's lines under a composite key, newest order first (the user filter reaches the scan)."""
+    orders = _orders(spark, data_dir).where(F.col("user_id") == F.lit(user_id))
+    return b.user_key_lines(b.lines_with_orders(orders, _priors(spark, data_dir)), user_id)
 
 
 def product_reorder_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.columns import join_long_tokens
 from orchard.operators import text as tx
+from orchard.operators.relational import smallest_distinct
 from orchard.session import run_folder
 from orchard.sources.sinks import read_text_lines, write_text_lines
 from orchard.sources.tables import read_table
@@ -28,8 +29,7 @@ def parse_labeled_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_first300(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 300 labelled articles with the smallest ids (a distributed top-n)."""
-    docs = tx.distinct_docs(read_table(spark, data_dir, "news_labeled", ["doc_id", "sentence"]))
-    return docs.orderBy("doc_id").limit(300)
+    return smallest_distinct(read_table(spark, data_dir, "news_labeled", ["doc_id", "sentence"]), "doc_id", 300)
 
 
 def news_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
