@@ -6,6 +6,8 @@ Results that are model parameters (weights, loss history, centres) are small by
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from orchard.operators.baskets import REORDER_FEATURES
 from orchard.plans import basket_jobs, text_jobs
 from orchard.session import materialize
 
+log = logging.getLogger("orchard.models")
+
 
 # ---------------------------------------------------------------- news classification
 
@@ -96,8 +100,18 @@ def news_kmeans_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clustering job: the k-means cluster of every article (label stripped first)."""
-    return _clustering(spark, data_dir).assigned.select("doc_id", "cluster")
+    """The clustering job: the k-means cluster of every article (label stripped first).
+
+    Logs the training cost and the number of non-zero coordinates of each centre; the full
+    cost and centres are the ``news_kmeans_cost`` and ``news_kmeans_centers`` jobs.
+    """
+    clustering = _clustering(spark, data_dir)
+    centres = clustering.model.clusterCenters()
+    log.info(
+        "k-means: k=%d, training cost %.6g, non-zero coordinates per centre %s",
+        len(centres), clustering.model.summary.trainingCost, [int((c != 0).sum()) for c in centres],
+    )
+    return clustering.assigned.select("doc_id", "cluster")
 
 
 def news_kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +138,12 @@ def _reorder_model(spark: SparkSession, data_dir: str) -> m.ReorderModel:
 def reorder_logreg_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the reorder model; one row per feature weight plus the intercept."""
     fitted = _reorder_model(spark, data_dir)
+    log.info(
+        "reorder model: %d iterations, training AUC %.6f, held-out AUC %.6f",
+        fitted.model.summary.totalIterations,
+        m.area_under_roc(fitted.model.transform(fitted.train)),
+        m.area_under_roc(fitted.model.transform(fitted.test)),
+    )
     weights = [float(w) for w in fitted.model.coefficients.toArray()]
     rows = list(zip(fitted.features, weights)) + [("intercept", float(fitted.model.intercept))]
     return spark.createDataFrame(rows, "term string, weight double")
