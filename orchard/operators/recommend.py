@@ -10,15 +10,16 @@ Norms cover all of a user's items, ratings are not centred and scores are not no
 score can exceed the rating scale. Users sharing no item with anyone get no neighbours.
 
 Scale notes. The user-pair table is the expensive part: an item with n raters yields n(n-1)/2
-pairs. Pairs are built once (``u < v``) and mirrored. Items with more raters than
-``block_rows`` are split into rater blocks so that each (item, block, block) join key is a
-separate task; a hot item's pairs are spread over many tasks instead of one. The result is
-exact: every pair of raters meets in exactly one block pair. Norms travel with the ratings into
-the self-join, so cosine needs no join against the (huge) pair table.
+pairs. Pairs are built once and mirrored. The self-join is laid out in two dimensions over user
+blocks (see ``_half_pairs``): each block pair is one task holding everything its user pairs
+share, so pair sums need no shuffle, and a hot item's pairs spread over all block pairs. Norms
+travel with the ratings into the join, so cosine needs no join against the (huge) pair table.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,6 @@ TOP_ITEMS = 50
 STRATEGY = "sum"
 SIM_DECIMALS = 9
 SCORE_DECIMALS = 6
-BLOCK_ROWS = 20_000
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
@@ -54,64 +54,60 @@ def user_norms(current: DataFrame) -> DataFrame:
     )
 
 
-def _blocked_sides(current: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Left and right inputs of the item self-join, keyed by (item_id, left block, right block).
+def default_user_blocks(spark) -> int:
+    """Largest B whose B(B+1)/2 block pairs fit in ``spark.sql.shuffle.partitions`` (at least 1)."""
+    p = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, int((math.isqrt(8 * p + 1) - 1) // 2))
+
 
-    An item with n raters gets ``ceil(n / block_rows)`` blocks; a rater's block is a hash of its
-    id. Each left row is repeated once per right block and vice versa, so the pair (u, v) of an
-    item meets under exactly one key: (item, block(u), block(v)).
+def _half_pairs(current: DataFrame, user_blocks: int | None = None) -> DataFrame:
+    """Per unordered user pair sharing an item: dot product, shared items and both norms.
+
+    Users are hashed into B blocks. A rating of a user in block a is sent to the block pairs
+    (a, b) with b >= a as the left side and (c, a) with c <= a as the right side; both sides are
+    hash-partitioned on the block pair and joined on (block pair, item). Every pair of users
+    therefore meets in exactly one task, which also holds all the items they share, so the
+    per-pair sums are complete without shuffling any pair row. Ratings are shuffled B + 1 times;
+    a movie with many raters has its pairs spread over all B(B+1)/2 block pairs.
     """
+    spark = current.sparkSession
+    b = user_blocks or default_user_blocks(spark)
     norms = user_norms(current).select("user_id", "sqrt_rating")
-    item_blocks = current.groupBy("item_id").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_rows))).cast("int").alias("_nb")
-    )
     rows = (
         current.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
         .join(norms, "user_id")
-        .join(item_blocks, "item_id")
-        .withColumn("_blk", F.pmod(F.xxhash64("user_id"), F.col("_nb")).cast("int"))
+        .withColumn("_blk", F.pmod(F.xxhash64("user_id"), F.lit(b)).cast("int"))
     )
-    all_blocks = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
     left = rows.select(
         "item_id",
         F.col("user_id").alias("u"),
         F.col("rating").alias("ru"),
         F.col("sqrt_rating").alias("nu"),
-        F.col("_blk").alias("bu"),
-        all_blocks.alias("bv"),
+        F.col("_blk").alias("a"),
+        F.explode(F.sequence(F.col("_blk"), F.lit(b - 1))).alias("b"),
     )
     right = rows.select(
         "item_id",
         F.col("user_id").alias("v"),
         F.col("rating").alias("rv"),
         F.col("sqrt_rating").alias("nv"),
-        F.col("_blk").alias("bv"),
-        all_blocks.alias("bu"),
+        F.col("_blk").alias("b"),
+        F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("a"),
     )
-    return left, right
-
-
-def _half_pairs(current: DataFrame, block_rows: int) -> DataFrame:
-    """Per unordered user pair (u < v) sharing an item: dot product, shared items, both norms.
-
-    Both sides are hash-partitioned on the join key into ``spark.sql.shuffle.partitions``
-    parts explicitly: the join's output is quadratic in its input, so letting AQE coalesce the
-    (small) input into a few partitions would put the whole pair enumeration into a few tasks.
-    """
-    left, right = _blocked_sides(current, block_rows)
-    n = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["item_id", "bu", "bv"]
-    left, right = left.repartition(n, *keys), right.repartition(n, *keys)
+    n_pairs = b * (b + 1) // 2
+    left, right = left.repartition(n_pairs, "a", "b"), right.repartition(n_pairs, "a", "b")
+    once = (F.col("a") < F.col("b")) | (F.col("u") < F.col("v"))
     return (
-        left.join(right, keys)
-        .where(F.col("u") < F.col("v"))
-        .groupBy("u", "v")
+        left.join(right, ["a", "b", "item_id"])
+        .where(once)
+        .groupBy("a", "b", "u", "v")
         .agg(
             F.sum(F.col("ru") * F.col("rv")).alias("rating_dot"),
             F.count(F.lit(1)).alias("shared_items"),
             F.max("nu").alias("nu"),
             F.max("nv").alias("nv"),
         )
+        .drop("a", "b")
     )
 
 
@@ -121,14 +117,14 @@ def _mirror(half: DataFrame, cols: list[str]) -> DataFrame:
     return forward.unionByName(backward)
 
 
-def pair_dots(current: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def pair_dots(current: DataFrame, user_blocks: int | None = None) -> DataFrame:
     """``(user_id, user_v, rating_dot, shared_items)`` for every ordered pair sharing an item."""
-    return _mirror(_half_pairs(current, block_rows), ["rating_dot", "shared_items"])
+    return _mirror(_half_pairs(current, user_blocks), ["rating_dot", "shared_items"])
 
 
-def user_cosine(current: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def user_cosine(current: DataFrame, user_blocks: int | None = None) -> DataFrame:
     """``(user_id, user_v, cosine_sim)`` for every ordered pair of users sharing an item."""
-    half = _half_pairs(current, block_rows).select(
+    half = _half_pairs(current, user_blocks).select(
         "u", "v", (F.col("rating_dot") / (F.col("nu") * F.col("nv"))).alias("cosine_sim")
     )
     return _mirror(half, ["cosine_sim"])
@@ -182,15 +178,15 @@ def recommend(
     n: int = NEIGHBOURS,
     k: int = TOP_ITEMS,
     strategy: str = STRATEGY,
-    block_rows: int = BLOCK_ROWS,
+    user_blocks: int | None = None,
 ) -> DataFrame:
     """The whole recommender: ``(user_id, item_id, score)``, up to ``k`` unseen items per user.
 
-    ``block_rows`` bounds how many raters of one item a single join task pairs up; it changes
-    only the physical split of hot items, never the answer.
+    ``user_blocks`` sets how finely the user-pair computation is split (see ``_half_pairs``);
+    it changes only the physical layout, never the answer.
     """
     current = current_ratings(ratings).select("user_id", "item_id", "rating")
-    nbrs = neighbors(user_cosine(current, block_rows), n)
+    nbrs = neighbors(user_cosine(current, user_blocks), n)
     scores = item_scores(weighted_scores(unseen_candidates(nbrs, current)), strategy)
     return top_items(scores, k)
 

@@ -87,13 +87,13 @@ def recommend_top50(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.recommend(read_table(spark, data_dir, "ratings", RATING_COLUMNS))
 
 
-def recommend_blocked_raters(spark: SparkSession, data_dir: str, block_rows: int = 64) -> DataFrame:
-    """The recommender with at most ``block_rows`` raters of a movie paired up per join task.
+def recommend_blocked_raters(spark: SparkSession, data_dir: str, user_blocks: int = 12) -> DataFrame:
+    """The recommender with a movie's raters split over ``user_blocks`` blocks per join task.
 
-    Popular movies are split into rater blocks, which bounds the pairs one task emits on
-    skewed data; every pair is still counted once, so the answer equals the unblocked job.
+    One task pairs only the raters of two blocks, which bounds the pairs it emits for a popular
+    movie on skewed data; every pair is still counted once, so the answer equals the default job.
     """
-    return cf.recommend(read_table(spark, data_dir, "ratings", RATING_COLUMNS), block_rows=block_rows)
+    return cf.recommend(read_table(spark, data_dir, "ratings", RATING_COLUMNS), user_blocks=user_blocks)
 
 
 def user_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:

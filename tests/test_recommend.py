@@ -83,8 +83,8 @@ def test_current_ratings_pick_latest_valid(spark):
 
 def test_blocked_self_join_is_exact(spark, sf_small):
     current = jobs.ratings_current(spark, sf_small).select("user_id", "item_id", "rating")
-    plain = cf.pair_dots(current)
-    blocked = cf.pair_dots(current, block_rows=3)
+    plain = cf.pair_dots(current, user_blocks=1)
+    blocked = cf.pair_dots(current, user_blocks=7)
     assert plain.exceptAll(blocked).count() == 0
     assert blocked.exceptAll(plain).count() == 0
 
@@ -165,10 +165,10 @@ def test_skewed_ratings_match_brute_force(spark):
             rows[(u, i)] = rng.randint(1, 5)
     triples = [(u, i, r) for (u, i), r in rows.items()]
     df = spark.createDataFrame(triples, "user_id long, item_id long, rating int")
-    plain = cf.pair_dots(df)
-    blocked = cf.pair_dots(df, block_rows=7)
+    plain = cf.pair_dots(df, user_blocks=1)
+    blocked = cf.pair_dots(df, user_blocks=6)
     assert plain.exceptAll(blocked).count() == 0 and blocked.exceptAll(plain).count() == 0
-    nbrs = cf.neighbors(cf.user_cosine(df, block_rows=7))
+    nbrs = cf.neighbors(cf.user_cosine(df, user_blocks=6))
     scores = cf.item_scores(cf.weighted_scores(cf.unseen_candidates(nbrs, df)))
     got = {(r["user_id"], r["item_id"]): round(r["score"], 6) for r in cf.top_items(scores, k=10).collect()}
     assert got == _brute_force_recommend(triples, k=10)
