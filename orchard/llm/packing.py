@@ -12,6 +12,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,7 +24,7 @@ from orchard.session import materialize
 SEQUENCE = 2048
 OPEN_SEQUENCES = 8192
 #: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -54,21 +55,23 @@ class WordEncoder:
         self.letters = byte_letters()
         self.known: dict[bytes, bytes] = {}
 
-    def _plain(self, word: str) -> bytes:
-        if not word:
-            return b""
-        key = word.encode()
-        if key not in self.known:
-            found = self.model.tokenize(key.decode("latin-1").translate(self.letters))
-            self.known[key] = _bytes_of([t.id for t in found])
-        return self.known[key]
+    def _plain(self, word: bytes) -> bytes:
+        found = self.known.get(word)
+        if found is None:
+            text = word.decode() if word.isascii() else word.decode("latin-1").translate(self.letters)
+            found = self.known[word] = _bytes_of([t.id for t in self.model.tokenize(text)])
+        return found
 
     def _learn(self, missing: set[bytes]) -> None:
-        rest = []
+        rest, plain_word, learn = [], PLAIN_WORD.fullmatch, self._plain
         for word in missing:
-            plain = PLAIN_WORD.fullmatch(word.decode().lower())
-            if plain:
-                self.known[word] = self._plain(plain[1]) + self._plain(plain[2])
+            if word.isalpha():
+                learn(word)
+            elif word[:-1].isalpha() and word[-1] in b",.":
+                self.known[word] = learn(word[:-1]) + learn(word[-1:])
+            elif plain := plain_word(word.decode().lower()):
+                stem, marks = plain.groups()
+                self.known[word] = learn(stem.encode()) + (learn(marks.encode()) if marks else b"")
             else:
                 rest.append(word)
         for word, found in zip(rest, self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)):
@@ -85,6 +88,13 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(spec: str) -> WordEncoder:
+    """The encoder of this Python process, which later tasks find with the words it has learnt."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(spec)
+
+
 def _bytes_of(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -104,8 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = WordEncoder(spec)
+        encode = word_encoder(spec)
         for batch in batches:
             rows: list[tuple] = []
             for i in range(batch.num_rows):
