@@ -74,7 +74,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     top = [(bytes(r["word"]), r["count"]) for r in types.orderBy(F.desc("count"), "word").limit(MODEL_WORDS).collect()]
     rank = {w: i for i, (w, _) in enumerate(top)}
     rare_mass = n - sum(c for _, c in top) + SMOOTHING * (v - len(top) + 1)
-    model = GatedModel(max(len(top), 1))
+    model = GatedModel([c for _, c in top] or [1], rare_mass)
     sample = rows.where("training and text is not null").select("id", "text").orderBy(F.xxhash64("id"), "id").limit(MODEL_TEXTS).collect()
     model.fit([np.array([rank.get(w, model.rare) for w in tokens_of(r["text"])]) for r in sample])
     shared = spark.sparkContext.broadcast((model, rank))

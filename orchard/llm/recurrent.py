@@ -32,7 +32,9 @@ def in_lanes(lengths: np.ndarray, lanes: int) -> list[list[int]]:
 class GatedModel:
     """Weights, training by truncated backpropagation, and scoring with the state carried along."""
 
-    def __init__(self, words: int, seed: int = 1):
+    def __init__(self, counts: list[int], rare: float = 1.0, seed: int = 1):
+        """``counts`` of the words by rank and the mass of all rarer ones, from which the output starts."""
+        words = len(counts)
         rng = np.random.default_rng(seed)
         self.classes = -(-words // CLASS_WORDS)
         full = self.classes * CLASS_WORDS
@@ -43,7 +45,10 @@ class GatedModel:
             "c": small(HIDDEN, self.classes + 1), "cb": np.zeros(self.classes + 1, np.float32),
             "o": small(self.classes, HIDDEN, CLASS_WORDS), "ob": np.zeros((self.classes, CLASS_WORDS), np.float32),
         }
-        self.weights["ob"].ravel()[words:] = -30.0
+        mass = np.full(full, 1e-9)
+        mass[:words] = counts
+        self.weights["ob"][:] = np.log(mass).reshape(-1, CLASS_WORDS)
+        self.weights["cb"][:] = np.log([*mass.reshape(-1, CLASS_WORDS).sum(1), rare])
 
     def _run(self, tokens: np.ndarray, fresh: np.ndarray, state: np.ndarray, keep: bool):
         """States after reading each row of ``tokens`` (step, lane); ``fresh`` marks document starts."""
@@ -96,11 +101,11 @@ class GatedModel:
                 dh[own] += e @ w["o"][k].T
         return logp, dh
 
-    def _stream(self, docs: list[np.ndarray], lanes: int):
+    def _stream(self, docs: list[np.ndarray], lanes: int, window: int = WINDOW):
         """Windows of inputs, targets, document starts and owners; a document's input starts with its end id."""
         dealt = in_lanes(np.array([len(d) for d in docs]), lanes)
         longest = max((sum(len(docs[d]) for d in lane) for lane in dealt), default=0)
-        steps = -(-longest // WINDOW) * WINDOW
+        steps = -(-longest // window) * window
         target, owner = np.zeros((steps, len(dealt)), np.int32), np.full((steps, len(dealt)), -1, np.int32)
         source, fresh = np.zeros_like(target), np.zeros(target.shape, bool)
         for k, lane in enumerate(dealt):
@@ -111,8 +116,8 @@ class GatedModel:
                 target[at:to, k], owner[at:to, k], fresh[at, k] = ids, d, True
                 source[at, k], source[at + 1 : to, k] = ids[-1], ids[:-1]
                 at = to
-        for t in range(0, steps, WINDOW):
-            w = slice(t, t + WINDOW)
+        for t in range(0, steps, window):
+            w = slice(t, t + window)
             yield source[w], target[w], fresh[w], owner[w]
 
     def fit(self, docs: list[np.ndarray], passes: int = 2, rate: float = 0.02) -> None:
@@ -151,7 +156,7 @@ class GatedModel:
     def score(self, docs: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of each whole document."""
         total, state = np.zeros(len(docs)), None
-        for source, target, fresh, owner in self._stream(docs, LANES):
+        for source, target, fresh, owner in self._stream(docs, LANES, 4 * WINDOW):
             state = np.zeros((source.shape[1], HIDDEN), np.float32) if state is None else state
             states, state, _ = self._run(source, fresh, state, keep=False)
             real = owner.ravel() >= 0
