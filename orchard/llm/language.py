@@ -23,6 +23,8 @@ CHAIN, BLOCK = 32, 8
 BUCKETS = 1 << 16
 SLICE_CHARS = 300_000
 UNKNOWN = "und"
+#: Least share of a text's words in its main language for the text to be kept in a corpus.
+LEAST_SHARE = 0.35
 
 
 @lru_cache(maxsize=1)
@@ -228,3 +230,17 @@ def tag_rows(docs: DataFrame, model: Tagger | None, text_col: str = "text") -> D
 
     kind = StructType([*docs.schema.fields]).add("lang_pred", StringType()).add("score", DoubleType())
     return docs.mapInArrow(tagged, kind)
+
+
+def keep_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text has a main language, with their own columns.
+
+    A missing language is filled in. With nothing to learn from, all rows stay.
+    """
+    model = fit(labelled_sample(docs, id_col, text_col, lang_col))
+    if model is None:
+        return docs
+    packed = docs.select(F.col(text_col).alias("text"), F.struct(*docs.columns).alias("row"))
+    kept = tag_rows(packed, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE))
+    own = [F.coalesce(f"row.{c}", "lang_pred").alias(c) if c == lang_col else F.col(f"row.{c}").alias(c) for c in docs.columns]
+    return kept.select(*own)
