@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.llm.recurrent import GatedModel
+from orchard.llm.sampling import bounded_sample
 from orchard.session import run_folder
 
 #: The end of a text. It holds a blank, so no word equals it.
@@ -75,7 +76,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     rank = {w: i for i, (w, _) in enumerate(top)}
     rare_mass = n - sum(c for _, c in top) + SMOOTHING * (v - len(top) + 1)
     model = GatedModel([c for _, c in top] or [1], rare_mass)
-    sample = rows.where("training and text is not null").select("id", "text").orderBy(F.xxhash64("id"), "id").limit(MODEL_TEXTS).collect()
+    sample = bounded_sample(rows.where("training").select("id", "text"), "id", MODEL_TEXTS).collect()
     model.fit([np.array([rank.get(w, model.rare) for w in tokens_of(r["text"])]) for r in sample])
     shared = spark.sparkContext.broadcast((model, rank))
     total = math.log10(n + SMOOTHING * (v + 1))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.llm.components import connected_components, local_components
+from orchard.llm.sampling import bounded_sample
 from orchard.session import materialize
 
 COSINE, TREES, LEAF = 0.9, 6, 1500
@@ -148,7 +149,7 @@ def group_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     total = classes.count()
     alone = keyed.select("id", "key")
     if total:
-        sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toArrow().column("v").combine_chunks()
+        sample = bounded_sample(classes.select("id", "v"), "id", SAMPLE).toArrow().column("v").combine_chunks()
         depth = min(max(math.ceil(math.log2(total / LEAF)), 0), int(math.log2(SAMPLE)) - 3)
         forest = Forest(_unit(sample), depth, cosine)
 
