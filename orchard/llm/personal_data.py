@@ -69,7 +69,7 @@ def features(value: Column, before: Column, after: Column) -> list[Column]:
         count("@"), count("[0-9]+"), F.size(F.array_distinct(F.split(value, ""))).cast("double"),
         F.length(F.regexp_extract(value, "[0-9]+$", 0)).cast("double"),
         before.rlike(CUES).cast("double"), before.rlike(r"[0-9A-Za-z.+]$").cast("double"),
-        before.rlike(r"\+[0-9]{0,3}[ -]?$").cast("double"), after.rlike("^[0-9A-Za-z]").cast("double"),
+        after.rlike("^[0-9A-Za-z]").cast("double"),
     ]
 
 
