@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: What counts as a number in text; a cast alone would also take ``NaN``, ``inf`` and ``7d``.
+DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 ASCII_WHITESPACE = "[ \\t\\r\\n\\u000B\\f]+"
 
 
@@ -23,7 +25,8 @@ def blank_as_zero_double(c: str | Column) -> Column:
     Surrounding white space is ignored when reading the number (``' 15.0 '`` gives 15.0).
     """
     c = _col(c)
-    return F.when(c == F.lit(""), F.lit(0.0)).otherwise(F.trim(c).try_cast("double"))
+    number = F.when(F.trim(c).rlike(DECIMAL), F.trim(c).try_cast("double"))
+    return F.when(c == F.lit(""), F.lit(0.0)).otherwise(number)
 
 
 def truncate_toward_zero(c: str | Column) -> Column:

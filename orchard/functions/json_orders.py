@@ -13,34 +13,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ORDER_FIELDS = ["order_id", "user_id", "eval_set", "order_number", "order_dow", "hour", "day"]
-CORRUPT = "_corrupt_record"
-ORDER_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in ORDER_FIELDS] + [T.StructField(CORRUPT, T.StringType())]
-)
+ORDER_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in ORDER_FIELDS]))
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: A number outside strings, after whatever stands between it and the last one; strings are skipped whole.
+BARE_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def parse_order_json(value: str | Column) -> Column:
-    """The message as a struct of the seven fields plus ``_corrupt_record`` (PERMISSIVE parse)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, ORDER_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+def parse_order_json(value: Column) -> Column:
+    """The objects of a message read as the inside of a JSON array; NULL if that is not valid JSON."""
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), ORDER_SCHEMA, STRICT)
 
 
 def decode_orders(messages: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Add the seven order fields, ``is_valid`` and ``raw`` (the text of invalid messages).
 
-    Valid means: not NULL, a JSON object (starts with ``{``), and parsed without a corrupt record.
-    Invalid rows get NULL fields.
+    Valid means that the text is exactly one JSON object. Numbers are quoted before the fields are
+    read, so that they keep their spelling. Invalid rows get NULL fields.
     """
-    parsed = parse_order_json(value_col)
-    v = F.col("_value")
-    valid = (
-        v.isNotNull()
-        & F.ltrim(v).startswith("{")
-        & F.col("_o").isNotNull()
-        & F.col(f"_o.{CORRUPT}").isNull()
-    )
+    v = F.col(value_col)
+    objects = parse_order_json(v)
+    valid = (F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull() & v.rlike(r"^\s*\{")
+    parsed = F.get(parse_order_json(F.regexp_replace(v, BARE_NUMBER, '$1"$2"')), F.lit(0))
     keep = keep if keep is not None else [c for c in messages.columns if c != value_col]
-    out = messages.select(*keep, F.col(value_col).alias("_value"), parsed.alias("_o")).withColumn("is_valid", F.coalesce(valid, F.lit(False)))
+    out = messages.select(*keep, F.col(value_col).alias("_value"), parsed.alias("_o"), F.coalesce(valid, F.lit(False)).alias("is_valid"))
     fields = [F.when(F.col("is_valid"), F.col(f"_o.{name}")).alias(name) for name in ORDER_FIELDS]
     return out.select(
         *keep, *fields, "is_valid", F.when(~F.col("is_valid"), F.col("_value")).alias("raw")

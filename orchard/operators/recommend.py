@@ -112,9 +112,9 @@ def _half_pairs(current: DataFrame, user_blocks: int | None = None) -> DataFrame
 
 
 def _mirror(half: DataFrame, cols: list[str]) -> DataFrame:
-    forward = half.select(F.col("u").alias("user_id"), F.col("v").alias("user_v"), *cols)
-    backward = half.select(F.col("v").alias("user_id"), F.col("u").alias("user_v"), *cols)
-    return forward.unionByName(backward)
+    """Both directions of every pair, from one pass over the pairs."""
+    way = lambda a, b: F.struct(F.col(a).alias("user_id"), F.col(b).alias("user_v"))
+    return half.select(F.explode(F.array(way("u", "v"), way("v", "u"))).alias("_p"), *cols).select("_p.*", *cols)
 
 
 def pair_dots(current: DataFrame, user_blocks: int | None = None) -> DataFrame:

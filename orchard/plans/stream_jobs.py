@@ -8,7 +8,7 @@ session's checkpoint root for every run.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from orchard.functions.json_orders import decode_orders
 from orchard.operators import offsets as off
 from orchard.session import run_folder
-from orchard.sources.tables import read_table
+from orchard.sources.tables import read_table, table_path
 from orchard.streaming import counts as sc
 from orchard.streaming import orders as so
-from orchard.streaming.sources import file_stream
 
 GROUP_ID = "order-ingest"
 
@@ -61,7 +60,13 @@ def resume_unread_messages(spark: SparkSession, data_dir: str, group_id: str = G
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return file_stream(spark, data_dir, f"{name}.parquet")
+    """The table as a stream, stored as one file or as a folder of files.
+
+    A file source reads folders; the last letter in brackets makes the path a pattern, which may
+    match either.
+    """
+    schema = read_table(spark, data_dir, name).schema
+    return spark.readStream.schema(schema).parquet(f"{table_path(data_dir, name)[:-1]}[t]")
 
 
 def socket_running_word_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -112,8 +117,9 @@ def order_id_sliding_counts(spark: SparkSession, data_dir: str, run_dir: str | N
 
 
 def _run_database(spark: SparkSession, run: str) -> str:
-    name = f"orchard_run_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{run}/db'")
+    """The run's own database; a later call with the same folder finds it again."""
+    name = f"orchard_run_{hashlib.sha256(run.rstrip('/').encode()).hexdigest()[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{run}/db'")
     return name
 
 

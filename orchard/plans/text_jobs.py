@@ -94,8 +94,8 @@ def word_count_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     counts = tx.word_count(lines)
     write_text_lines(F.format_string("(%s,%d)", F.col("word"), F.col("count")), counts, out)
     back = read_text_lines(spark, out).select(
-        F.regexp_extract("value", "^\\((.*),(\\d+)\\)$", 1).alias("word"),
-        F.regexp_extract("value", "^\\((.*),(\\d+)\\)$", 2).cast("long").alias("count"),
+        F.regexp_extract("value", "(?s)^\\((.*),(\\d+)\\)$", 1).alias("word"),
+        F.regexp_extract("value", "(?s)^\\((.*),(\\d+)\\)$", 2).cast("long").alias("count"),
     )
     return back
 

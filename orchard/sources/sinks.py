@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
@@ -18,10 +19,29 @@ def replace_table(df: DataFrame, table: str, path: str | None = None) -> DataFra
     return df.sparkSession.table(table)
 
 
+def find_table(spark: SparkSession, table: str, path: str | None = None) -> bool:
+    """Whether ``table`` exists. If the catalog has lost it but ``path`` holds its rows, it is
+    registered there again with all its partitions."""
+    if spark.catalog.tableExists(table):
+        return True
+    if not path:
+        return False
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    spark.catalog.createTable(table, path=path, source="parquet")
+    if stored.columns and "PARTITIONED BY" in spark.sql(f"SHOW CREATE TABLE {table}").first()[0]:
+        spark.catalog.recoverPartitions(table)
+    return True
+
+
 def append_table(df: DataFrame, table: str, path: str | None = None, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to ``table``, creating it on first use; columns are matched by name."""
     spark = df.sparkSession
-    if spark.catalog.tableExists(table):
+    if find_table(spark, table, path):
         target_cols = spark.table(table).columns
         df.select(*target_cols).write.mode("append").insertInto(table)
         return

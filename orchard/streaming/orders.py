@@ -3,7 +3,7 @@ counts over event-time windows.
 
 Exactly once. A message is identified by ``(topic, partition, offset)``. Each micro-batch is
 de-duplicated, anti-joined against the keys already in the target table (restricted to the
-batch's offset range, which Parquet statistics prune), and appended with its ``batch_id``. A
+batch's offset range in each topic partition), and appended with its ``batch_id``. A
 replayed batch or a redelivered message therefore adds nothing, and a restart resumes from the
 checkpoint. The audit of a batch is computed from the table rows carrying that batch id, so it
 is the same on a replay, and is written after the batch's rows.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.json_orders import decode_orders
-from orchard.sources.sinks import append_table
+from orchard.sources.sinks import append_table, find_table
 from orchard.streaming.counts import run_until_caught_up
 
 MESSAGE_KEYS = ["topic", "partition", "offset"]
@@ -61,11 +61,10 @@ def ingest_batch_writer(table: str, table_path: str | None = None, audit_dir: st
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = decoded_ids(batch).dropDuplicates(MESSAGE_KEYS)
-        if spark.catalog.tableExists(table):
-            bounds = rows.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-            if bounds["lo"] is not None:
-                seen = spark.table(table).select(*MESSAGE_KEYS).where(F.col("offset").between(bounds["lo"], bounds["hi"]))
-                rows = rows.join(seen, MESSAGE_KEYS, "left_anti")
+        if find_table(spark, table, table_path):
+            bounds = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+            seen = spark.table(table).join(bounds, ["topic", "partition"]).where(F.col("offset").between(F.col("lo"), F.col("hi")))
+            rows = rows.join(seen.select(*MESSAGE_KEYS), MESSAGE_KEYS, "left_anti")
         append_table(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), table, table_path, ["batch_id"])
         if audit_dir:
             written = spark.table(table).where(F.col("batch_id") == batch_id)

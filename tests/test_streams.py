@@ -176,3 +176,33 @@ def test_join_long_tokens(spark):
 
     df = spark.createDataFrame([(["ab", "c", "def"],), ([],)], "t array<string>")
     assert [r[0] for r in df.select(join_long_tokens("t")).collect()] == ["ab/def", ""]
+
+
+@pytest.mark.parametrize("value,order_id,day", [
+    ('{"order_id":1,"day":1.10}', "1", "1.10"), ('\n\t{"order_id":-2.50,"day":1e3}', "-2.50", "1e3"),
+    ('{"order_id":"a 1 \\" 2","day":7}', 'a 1 " 2', "7"), ('{"order_id":1} x', None, None), ('{"order_id":1},{"order_id":2}', None, None),
+    ("{'order_id':1}", None, None), ('{"order_id":NaN}', None, None), ('{"order_id":01}', None, None), ("[1]", None, None), ("null", None, None), ("", None, None), (None, None, None),
+])
+def test_messages_are_read_strictly(spark, value, order_id, day):
+    from orchard.functions.json_orders import decode_orders
+
+    row = decode_orders(spark.createDataFrame([(value,)], "value string")).first()
+    assert (row["order_id"], row["day"]) == (order_id, day)
+    assert row["is_valid"] == (order_id is not None) and row["raw"] == (None if row["is_valid"] else value)
+
+
+@pytest.mark.parametrize("drop_table", [False, True])
+def test_ingest_job_restarts_on_a_table_of_several_files(spark, sf_small, tmp_path, drop_table):
+    from orchard.plans import stream_jobs
+
+    log = spark.read.parquet(f"{sf_small}/order_messages.parquet").dropDuplicates(["topic", "partition", "offset"])
+    early, late = log.where("offset % 3 != 0"), log.where("offset % 3 = 0")
+    stored = f"{tmp_path}/in/order_messages.parquet"
+    early.repartition(3).write.parquet(stored)
+    run = f"{tmp_path}/run"
+    assert stream_jobs.orders_stream_to_table(spark, f"{tmp_path}/in", run).count() == early.count()
+    if drop_table:
+        spark.sql(f"DROP TABLE {stream_jobs._run_database(spark, run)}.order_test")
+    late.union(early.limit(20)).coalesce(1).write.mode("append").parquet(stored)
+    rows = stream_jobs.orders_stream_to_table(spark, f"{tmp_path}/in", run)
+    assert rows.count() == rows.select("topic", "partition", "offset").distinct().count() == log.count()
