@@ -108,15 +108,15 @@ def fit_judge(examples: DataFrame):
 
     ``examples`` has ``kind``, ``x`` and ``label``. At most ``TRAINING_ROWS`` of them, in the order
     of their hash, are used: a third sets the limits, the rest fits the trees. A kind's limit is
-    the lowest score at which ``LEAST_PRECISION`` of the held-out proposals were right; a kind
-    never right gets none, and with one class only there is no judge (None).
+    midway below the lowest score from which on ``LEAST_PRECISION`` of the held-out
+    proposals were right, but at least a half; a kind never right gets none, and with one class only there is no judge (None).
     """
     key = F.xxhash64("kind", "x", "id")
     used = materialize(examples.withColumn("key", key).orderBy("key").limit(TRAINING_ROWS))
     fit = used.where(F.pmod("key", F.lit(3)) != 0).select(array_to_vector("x").alias("features"), "label")
     if fit.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(fit)
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, minInstancesPerNode=10, seed=7).fit(fit)
     roots = [(t._call_java("rootNode"), w) for t, w in zip(model.trees, model.treeWeights)]
 
     def probability(x: Column) -> Column:
@@ -130,10 +130,11 @@ def fit_judge(examples: DataFrame):
     limits = {}
     for kind, rows in bins.items():
         n = right = 0.0
-        for at, more, good in sorted(rows, reverse=True):
+        rows = sorted(rows, reverse=True)
+        for (at, more, good), (below, *_) in zip(rows, [*rows[1:], (0,)]):
             n, right = n + more, right + good
             if right and right >= LEAST_PRECISION * n:
-                limits[kind] = at / 50
+                limits[kind] = max((at + below + 1) / 100, 0.5)
     return probability, limits
 
 
