@@ -4,7 +4,7 @@ Every operator takes and returns ``pyspark.sql.DataFrame`` objects and leaves ph
 planning to Catalyst. Sub-packages:
 
 - ``orchard.sources``   table, text and message-log readers and writers
-- ``orchard.functions`` column expressions (number parsing, keys, JSON decoding, hashing)
+- ``orchard.functions`` column expressions (number parsing, keys, JSON decoding)
 - ``orchard.operators`` the analytics: recommender, basket features, text, models, offsets
 - ``orchard.streaming`` Structured Streaming jobs built from the same operators
 - ``orchard.plans``     ready-made jobs of the form ``job(spark, data_dir) -> DataFrame``

@@ -18,9 +18,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orchard.functions.hashing import NUM_FEATURES
 from orchard.operators.relational import global_running_sums
-from orchard.operators.text import MIN_DOC_FREQ
+from orchard.operators.text import MIN_DOC_FREQ, NUM_FEATURES
 
 SMOOTHING = 1.0
 KMEANS_K = 10

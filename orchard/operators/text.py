@@ -4,7 +4,7 @@ Long-form outputs (``doc_id, bucket, value``) are the checked, joinable form of
 vectors that ``pyspark.ml`` builds for the models; the bucket numbers are the same.
 
 Scale notes. Documents are de-duplicated by ``doc_id`` once (one shuffle of the text);
-tokenising, hashing and the dictionary lookup are narrow (explode, a vectorised hash, a
+tokenising, hashing and the dictionary lookup are narrow (explode, Spark's term hashing, a
 broadcast join against a dictionary whose size is checked first), so per-document aggregates
 reuse the ``doc_id`` partitioning instead of shuffling again. Per-term document frequencies
 are partial aggregates; the IDF table has at most ``num_features`` rows, which bounds its
@@ -13,15 +13,17 @@ broadcast.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.columns import split_keep_empty, split_words
-from orchard.functions.hashing import NUM_FEATURES, token_buckets
 from orchard.operators.relational import broadcast_if_small
 
 LABEL_SEPARATOR = "##@@##"
 MIN_DOC_FREQ = 2
+#: Buckets that tokens are hashed into.
+NUM_FEATURES = 1 << 18
 # A maximal run of Han characters, or of other letters and digits.
 RUN_PATTERN = "(\\p{IsHan}+|[\\p{L}\\p{N}&&[^\\p{IsHan}]]+)"
 
@@ -53,8 +55,11 @@ def word_count(lines: DataFrame, text_col: str = "value", pattern: str | None =
 
 def term_frequency(docs: DataFrame, tokens_col: str = "tokens", num_features: int = NUM_FEATURES) -> DataFrame:
     """Hashed token counts in long form: ``(doc_id, bucket, tf)``, one row per non-empty bucket."""
-    buckets = docs.select("doc_id", F.explode(token_buckets(tokens_col, num_features)).alias("bucket"))
-    return buckets.groupBy("doc_id", "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf"))
+    tokens = F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))
+    hashed = HashingTF(numFeatures=num_features, inputCol="tokens", outputCol="terms").transform(docs.select("doc_id", tokens.alias("tokens")))
+    terms = F.unwrap_udt("terms")
+    cells = F.arrays_zip(terms["indices"].alias("bucket"), terms["values"].alias("tf"))
+    return hashed.select("doc_id", F.explode(cells).alias("cell")).select("doc_id", "cell.bucket", "cell.tf")
 
 
 def term_presence(tf: DataFrame) -> DataFrame:

@@ -47,22 +47,11 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    Taken from ``spark.checkpoint.dir``, else from the context's checkpoint dir. Only a local
-    session with neither (tests, a laptop) gets a new temporary folder; on a cluster the setting
-    must name storage every executor can reach, and its absence is an error.
+    Taken from ``spark.checkpoint.dir``, else from the context's checkpoint dir, else a folder in
+    the session's warehouse, where saved tables go anyway.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_KEY} is not set; point it at shared storage before running "
-                "jobs that checkpoint or stream"
-            )
-        import tempfile
-
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orchard-checkpoints-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 ensure_checkpoint_root = checkpoint_root
@@ -94,31 +83,3 @@ def materialize(df, spread: bool = False):
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job`` (never reused)."""
     return f"{checkpoint_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``orchard`` importable in Python workers (the ``--py-files`` mechanism).
-
-    Jobs with pandas UDFs need the package on every executor. When it is not installed there,
-    this zips the package once per application and adds it with ``addPyFile``.
-    """
-    import os
-    import tempfile
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    zip_path = os.path.join(tempfile.mkdtemp(prefix="orchard-pkg-"), "orchard.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(zip_path)
-    _SHIPPED.add(app)

@@ -6,11 +6,9 @@ import math
 import struct
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 
 from oracle import assert_matches
-from orchard.functions.hashing import bucket_of_strings
 from orchard.operators import text as tx
 from orchard.plans import text_jobs as jobs
 
@@ -43,10 +41,11 @@ def murmur3_bytewise(data: bytes, seed: int = 42) -> int:
     return h - (1 << 32) if h >= 1 << 31 else h
 
 
-def test_vectorised_hash_equals_bytewise():
+def test_term_buckets_equal_a_bytewise_hash(spark):
     tokens = ["", "a", "ab", "abc", "abcd", "abcde", "汽车", "无锡", "SUV", "iPhone", "3.5", "émile", "x" * 999]
     want = [murmur3_bytewise(t.encode("utf-8")) % (1 << 18) for t in tokens]
-    assert bucket_of_strings(pa.array(tokens)).tolist() == want
+    docs = spark.createDataFrame([(i, [t]) for i, t in enumerate(tokens)] + [(99, None)], "doc_id long, tokens array<string>")
+    assert [tuple(r) for r in sorted(tx.term_frequency(docs).collect())] == [(i, b, 1.0) for i, b in enumerate(want)]
     assert want[0] == 249180 and want[6] == 106827 and want[7] == 77455
 
 
@@ -67,7 +66,7 @@ def test_idf_small_case(spark):
     docs = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "c"]), (3, ["d"])], "doc_id long, tokens array<string>")
     tf = tx.term_frequency(docs)
     idf = {r["bucket"]: r["idf"] for r in tx.inverse_doc_frequency(tf, 3).collect()}
-    a = bucket_of_strings(pa.array(["a"])).tolist()[0]
+    a = murmur3_bytewise(b"a") % (1 << 18)
     assert round(idf.pop(a), 6) == 0.287682
     assert set(idf.values()) == {0.0}
 
@@ -138,3 +137,20 @@ def test_matches_expected_sql(spark, sf_small, name):
 def test_odd_tables(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_matches(getattr(jobs, name)(spark, odd), odd, getattr(jobs, name.upper() + "_SQL"))
+
+
+def test_word_count_job_keeps_words_with_line_separators(spark, tmp_path):
+    from orchard.plans.text_jobs import word_count_job
+
+    spark.createDataFrame([("a\u0085b c d c",), ("c",)], "value string").write.parquet(f"{tmp_path}/socket_lines.parquet")
+    want = {"a\u0085b": 1, "c d": 1, "c": 2}
+    assert {r["word"]: r["count"] for r in word_count_job(spark, str(tmp_path)).collect()} == want
+
+
+def test_day_gaps_must_look_like_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from orchard.functions.columns import day_gap
+
+    rows = spark.createDataFrame([(v,) for v in ("7.0", " 15.9 ", "", "7d", "NaN", "inf", None)], "v string")
+    assert [r[0] for r in rows.select(day_gap(F.col("v"))).collect()] == [7.0, 15.0, 0.0, None, None, None, None]
