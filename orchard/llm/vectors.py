@@ -19,11 +19,16 @@ from orchard.llm.components import connected_components, local_components
 from orchard.llm.sampling import bounded_sample
 from orchard.session import materialize
 
-COSINE, TREES, LEAF = 0.9, 6, 1500
+COSINE, TREES, LEAF = 0.9, 8, 1000
 #: Vectors from which the cuts are learnt at most; every vector is indexed and compared.
 SAMPLE = 20_000
 #: Half the width of the zone around a cut that goes to both sides, in spreads of a linked pair.
-OVERLAP = 0.75
+#: With 8 trees of 11 levels, under 1 in 1,000 pairs just at the least cosine never meet.
+OVERLAP = 0.4
+#: How much smaller each level makes a node: by half, but for the zone around its cut.
+SHRINK = 1.75
+#: Bytes of leaf bits that are compared at once.
+BITS_AT_ONCE = 1 << 24
 
 
 class Forest:
@@ -94,17 +99,14 @@ def _rows_in_leaves(forest: Forest, parts: dict[int, int]):
     return spread
 
 
-def _met_before(leaf: int, a: list, b: list) -> np.ndarray:
-    """Which pairs of ``a`` and ``b`` (lists of leaves) already met in a leaf before this one."""
-    width = max(map(len, a + b))
-    grid = lambda xs, fill: np.array([[*(v if v < leaf else fill for v in x), *[fill] * (width - len(x))] for x in xs])
-    left, right = grid(a, -1), grid(b, -2)
-    met = np.zeros((len(a), len(b)), bool)
-    for k in range(width):
-        for m in range(width):
-            if (left[:, k] >= 0).any() and (right[:, m] >= 0).any():
-                met |= left[:, k, None] == right[None, :, m]
-    return met
+def _leaves_before(leaf: int, leaves: pa.ListArray) -> np.ndarray:
+    """The leaves before ``leaf`` that each row lies in: a row of 64-bit words, one bit a leaf."""
+    row, code = np.repeat(np.arange(len(leaves)), leaves.value_lengths()), leaves.flatten().to_numpy()
+    row, code = row[code < leaf], code[code < leaf]
+    known, place = np.unique(code, return_inverse=True)
+    words = np.zeros((len(leaves), len(known) // 64 + 1), np.uint64)
+    np.bitwise_or.at(words, (row, place // 64), np.uint64(1) << (place % 64).astype(np.uint64))
+    return words
 
 
 def _compare(cosine: float):
@@ -112,18 +114,20 @@ def _compare(cosine: float):
         table = table.combine_chunks()
         x, ids, n = _unit(table.column("v").combine_chunks()), table.column("id").to_numpy(), table.column("n").to_numpy()
         home, guest = (np.flatnonzero(table.column(c).to_numpy()) for c in ("home", "guest"))
-        leaves, leaf = table.column("leaves"), table.column("leaf")[0].as_py()
+        before = _leaves_before(table.column("leaf")[0].as_py(), table.column("leaves").combine_chunks())
+        at_once = max(BITS_AT_ONCE // before[0].nbytes, 1)
         count, a, b = np.zeros(len(ids), np.int64), [], []
         for at in range(0, len(guest), 1000):
-            g = guest[at : at + 1000]
-            near = (x[g] @ x[home].T >= cosine) & (ids[g][:, None] != ids[home])
-            some, other = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
-            if len(some):
-                i, j = np.nonzero(near)
-                a.append(g[i])
-                b.append(home[j])
-                new = near[np.ix_(some, other)] & ~_met_before(leaf, leaves.take(g[some]).to_pylist(), leaves.take(home[other]).to_pylist())
-                count[g[some]] += new @ n[home[other]]
+            i, j = np.nonzero(x[guest[at : at + 1000]] @ x[home].T >= cosine)
+            i, j = guest[at + i], home[j]
+            other = ids[i] != ids[j]
+            i, j = i[other], j[other]
+            a.append(i)
+            b.append(j)
+            for k in range(0, len(i), at_once):  # a pair counts in the first leaf where it meets
+                g, h = i[k : k + at_once], j[k : k + at_once]
+                new = ~(before[g] & before[h]).any(1)
+                np.add.at(count, g[new], n[h[new]])
         nodes, index = np.unique(ids, return_inverse=True)
         pairs = [index[np.concatenate(k)] if k else np.empty(0, np.int64) for k in (a, b)]
         label = local_components(len(nodes), *pairs)[index]
@@ -150,7 +154,7 @@ def group_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     alone = keyed.select("id", "key")
     if total:
         sample = bounded_sample(classes.select("id", "v"), "id", SAMPLE).toArrow().column("v").combine_chunks()
-        depth = min(max(math.ceil(math.log2(total / LEAF)), 0), int(math.log2(SAMPLE)) - 3)
+        depth = min(max(math.ceil(math.log(total / LEAF, SHRINK)), 0), int(math.log2(SAMPLE)) - 3)
         forest = Forest(_unit(sample), depth, cosine)
 
         def leaves_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
