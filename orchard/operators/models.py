@@ -208,15 +208,18 @@ class ReorderModel:
 
 
 def fit_logreg(vectors: DataFrame, features: list[str], key_cols: tuple[str, ...] = ("user_id", "product_id"),
-               max_iter: int = LOGREG_MAX_ITER, percent: int = TRAIN_PERCENT) -> ReorderModel:
-    """Binary logistic regression without regularisation on a key-hashed ~70/30 split.
+               max_iter: int = LOGREG_MAX_ITER, percent: int = TRAIN_PERCENT, penalty: float = 0.0,
+               l1_share: float = 0.0) -> ReorderModel:
+    """Binary logistic regression on a key-hashed ~70/30 split.
+
+    ``penalty`` is the strength of regularisation (none by default) and ``l1_share`` its L1 part.
 
     ``vectors`` has ``features: array<double>`` and ``label: double``.
     """
     data = vectors.withColumn("fv", array_to_vector("features")).withColumn("_train", is_training_pair(*key_cols, percent=percent))
     train = data.where("_train").drop("_train")
     test = data.where(~F.col("_train")).drop("_train")
-    lr = LogisticRegression(featuresCol="fv", labelCol="label", maxIter=max_iter, regParam=0.0, elasticNetParam=0.0)
+    lr = LogisticRegression(featuresCol="fv", labelCol="label", maxIter=max_iter, regParam=penalty, elasticNetParam=l1_share)
     return ReorderModel(lr.fit(train), train, test, features)
 
 

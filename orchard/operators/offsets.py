@@ -6,8 +6,8 @@ committed offset clamped to what the log still holds, or the reset policy when i
 ``unread_messages`` replays the log from those positions.
 
 Scale notes. Per-partition bounds and the latest saved offset are aggregates with one output
-row per topic partition; the replay joins the log to that table, which is broadcast only after
-its row count is checked.
+row per topic partition; the positions are stored once and the replay joins the log to them, so
+the log is read twice.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orchard.operators.relational import broadcast_if_small, latest_by
+from orchard.operators.relational import latest_by
+from orchard.session import materialize
 
 PARTITION_KEYS = ["topic", "partition"]
 MESSAGE_KEYS = ["topic", "partition", "offset"]
@@ -73,9 +74,9 @@ def unread_messages(
     The position filter depends only on the message key, so it runs before the
     de-duplication and only unread messages are shuffled.
     """
-    starts = resume_positions(log, saved, group_id, reset, ignore_saved).select(*PARTITION_KEYS, "start_offset")
+    starts = materialize(resume_positions(log, saved, group_id, reset, ignore_saved).select(*PARTITION_KEYS, "start_offset"))
     return (
-        log.join(broadcast_if_small(starts), PARTITION_KEYS)
+        log.join(starts, PARTITION_KEYS)
         .where(F.col("offset") >= F.col("start_offset"))
         .drop("start_offset")
         .dropDuplicates(MESSAGE_KEYS)

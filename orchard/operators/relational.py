@@ -1,5 +1,5 @@
 """Relational building blocks shared by the analytics: per-group top-k, named aggregates,
-arg-max, size-checked broadcast, and distributed global ranks and running sums."""
+arg-max, and distributed global ranks and running sums."""
 
 from __future__ import annotations
 
@@ -75,17 +75,6 @@ def smallest_distinct(df: DataFrame, key: str, n: int) -> DataFrame:
     return df.where(F.col(key) <= F.lit(bound)).dropDuplicates([key]).orderBy(key).limit(n)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast for ``df`` only after counting that it has at most ``max_rows`` rows.
-
-    For lookup tables whose size is not promised (dictionaries, partition offsets). Above the
-    bound the plan is left to Catalyst and AQE, which shuffle both sides.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def _range_partitioned(df: DataFrame, order_cols: Sequence[Column], num_partitions: int | None) -> DataFrame:
     """Range-partition and sort ``df`` by ``order_cols``, tag rows with their partition id and
     checkpoint, so the partition layout is fixed for every later pass over it."""

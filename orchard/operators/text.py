@@ -4,9 +4,9 @@ Long-form outputs (``doc_id, bucket, value``) are the checked, joinable form of
 vectors that ``pyspark.ml`` builds for the models; the bucket numbers are the same.
 
 Scale notes. Documents are de-duplicated by ``doc_id`` once (one shuffle of the text);
-tokenising, hashing and the dictionary lookup are narrow (explode, Spark's term hashing, a
-broadcast join against a dictionary whose size is checked first), so per-document aggregates
-reuse the ``doc_id`` partitioning instead of shuffling again. Per-term document frequencies
+tokenising and hashing are narrow, so per-document aggregates reuse the ``doc_id`` partitioning
+instead of shuffling again. How the dictionary is joined is left to Spark, which broadcasts it
+while it is small and splits common words otherwise. Per-term document frequencies
 are partial aggregates; the IDF table has at most ``num_features`` rows, which bounds its
 broadcast.
 """
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.columns import split_keep_empty, split_words
-from orchard.operators.relational import broadcast_if_small
 
 LABEL_SEPARATOR = "##@@##"
 MIN_DOC_FREQ = 2
@@ -97,7 +96,6 @@ def segment(
     dictionary: DataFrame,
     text_col: str = "sentence",
     word_col: str = "word",
-    max_dictionary_rows: int = 5_000_000,
 ) -> DataFrame:
     """Dictionary segmentation: adds ``seg: array<string>`` to ``docs`` (one row per doc_id).
 
@@ -107,11 +105,10 @@ def segment(
     ordered by start, then length. No token gives an empty array; a NULL text gives NULL.
 
     Candidate substrings are generated with ``sequence``/``explode`` up to the longest dictionary
-    word, so work is linear in text length; the dictionary is broadcast once its size is checked.
+    word.
     """
     words = dictionary.select(F.lower(F.col(word_col)).alias("token")).where(F.length("token") >= 2).distinct()
     max_len = words.select(F.max(F.length("token"))).first()[0] or 2
-    words = broadcast_if_small(words, max_dictionary_rows)
 
     runs = docs.select(
         "doc_id",

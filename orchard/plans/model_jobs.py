@@ -86,7 +86,10 @@ def news_bayes_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clustering(spark: SparkSession, data_dir: str) -> m.Clustering:
     docs = text_jobs.labeled_docs(spark, data_dir).where(F.col("sentence").isNotNull())
-    return m.fit_kmeans(materialize(m.tfidf_vectors(docs.select("doc_id", "tokens")).select("doc_id", "tfidf"), spread=True))
+    vectors = m.tfidf_vectors(docs.select("doc_id", "tokens")).select("doc_id", "tfidf")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The starting centres depend on the order of the rows, so every fit reads them in the same one.
+    return m.fit_kmeans(materialize(vectors.repartition(parts, "doc_id").sortWithinPartitions("doc_id")))
 
 
 def news_kmeans_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

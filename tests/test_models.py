@@ -195,3 +195,11 @@ def test_cluster_sizes_cover_every_article(spark, sf_small):
     for r in sizes:
         got[r["cluster"]] += r["n_docs"]
     assert got == per_cluster
+
+
+def test_l1_penalty_drops_all_weights(spark):
+    rows = [(u, p, [float((u + p) % 2), float(p)], float((u + p) % 2 or p == 3)) for u in range(20) for p in range(10)]
+    vectors = spark.createDataFrame(rows, "user_id int, product_id int, features array<double>, label double")
+    free = m.fit_logreg(vectors, ["parity", "product"]).model.coefficients.toArray()
+    held = m.fit_logreg(vectors, ["parity", "product"], penalty=10.0, l1_share=1.0).model.coefficients.toArray()
+    assert abs(free).max() > 0.5 and (held == 0).all()

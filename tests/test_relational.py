@@ -43,9 +43,3 @@ def test_global_running_sums(spark):
     for k in range(1, 101):
         running += k % 3
         assert out[k] == running
-
-
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    assert "broadcast" in str(rel.broadcast_if_small(small, 100)._jdf.queryExecution().logical()).lower()
-    assert rel.broadcast_if_small(small, 5) is small
