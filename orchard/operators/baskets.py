@@ -44,8 +44,10 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_KEYS)
 
 
-def lines_with_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines inner-joined to their order, one row per ``(order_id, product_id)``.
+def lines_with_orders(orders: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
+    """Lines joined to their order, one row per ``(order_id, product_id)``.
+
+    With ``how="left"`` lines without an order stay, and have no user.
 
     Columns: order_id, product_id, user_id, order_number, order_dow, order_hour_of_day,
     add_to_cart_order, reordered (NULL kept).
@@ -53,7 +55,7 @@ def lines_with_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     o = orders.select("order_id", "user_id", "order_number", "order_dow", "order_hour_of_day")
     line = lines.select("order_id", "product_id", "add_to_cart_order", "reordered")
     return (
-        line.join(o, "order_id")
+        line.join(o, "order_id", how)
         .dropDuplicates(LINE_KEYS)
         .select(
             "order_id", "product_id", "user_id", "order_number", "order_dow", "order_hour_of_day",
@@ -77,9 +79,13 @@ def orders_gap_clean(orders: DataFrame) -> DataFrame:
 
 def product_features(lines: DataFrame) -> DataFrame:
     """Per product: ``prod_sum_rod`` (reorders), ``prod_cnt`` (lines), ``prod_rod_rate`` (mean reordered)."""
+    return product_totals(distinct_lines(lines.select(*LINE_KEYS, "reordered")))
+
+
+def product_totals(lines: DataFrame) -> DataFrame:
+    """``product_features`` of lines without copies."""
     return (
-        distinct_lines(lines.select(*LINE_KEYS, "reordered"))
-        .groupBy("product_id")
+        lines.groupBy("product_id")
         .agg(
             F.coalesce(F.sum("reordered"), F.lit(0)).cast("long").alias("prod_sum_rod"),
             F.count(F.lit(1)).alias("prod_cnt"),
@@ -186,26 +192,26 @@ def user_product_rate(features: DataFrame) -> DataFrame:
     return features.select("user_id", "product_id", percent_string("orders_cnt", "max_ord_num").alias("user_prod_rate"))
 
 
-def reorder_labels(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
-    """Every (user, product) in prior or train orders; ``label`` 1 if in a train order.
+def label_pairs(prior: DataFrame, train: DataFrame) -> DataFrame:
+    """Every (user, product) of either side; ``label`` is 1 if it is in ``train``.
 
     One union and one aggregate replace two DISTINCTs and a full outer join.
     """
-    o = orders.select("order_id", "user_id")
-
-    def pairs(lines: DataFrame, label: int) -> DataFrame:
-        return lines.select("order_id", "product_id").join(o, "order_id").select(
-            "user_id", "product_id", F.lit(label).alias("label")
-        )
-
+    keys = ["user_id", "product_id"]
     return (
-        pairs(prior_lines, 0)
-        .unionByName(pairs(train_lines, 1))
-        .groupBy("user_id", "product_id")
+        prior.select(*keys, F.lit(0).alias("label"))
+        .unionByName(train.select(*keys, F.lit(1).alias("label")))
+        .groupBy(*keys)
         .agg(F.max("label").cast("int").alias("label"))
     )
 
 
+def reorder_labels(orders: DataFrame, prior_lines: DataFrame, train_lines: DataFrame) -> DataFrame:
+    """Every (user, product) in prior or train orders; ``label`` 1 if in a train order."""
+    users = orders.select("order_id", "user_id")
+    return label_pairs(prior_lines.join(users, "order_id"), train_lines.join(users, "order_id"))
+
+
 def reorder_training_set(labels: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Labels with user and product features; pairs without either drop out."""
     return labels.join(users, "user_id").join(products, "product_id").select(

@@ -96,8 +96,12 @@ def predict_bayes(fitted: BayesModel, test: DataFrame) -> DataFrame:
     Adds ``label_idx``, ``prediction``, ``pre_label``, ``prob`` (array ordered by label index)
     and ``prob_max``.
     """
-    known = fitted.indexer.copy({fitted.indexer.handleInvalid: "skip"}).transform(test)
-    scored = fitted.model.transform(known)
+    return classify(fitted, fitted.indexer.copy({fitted.indexer.handleInvalid: "skip"}).transform(test))
+
+
+def classify(fitted: BayesModel, docs: DataFrame) -> DataFrame:
+    """``predict_bayes`` for rows that need not have a label; rows without tokens follow the priors."""
+    scored = fitted.model.transform(docs)
     scored = IndexToString(inputCol="prediction", outputCol="pre_label", labels=fitted.labels).transform(scored)
     return scored.withColumn("prob", vector_to_array("probability")).withColumn("prob_max", F.array_max("prob"))
 
@@ -171,16 +175,26 @@ def cluster_centers_long(spark, model: KMeansModel) -> DataFrame:
     return spark.createDataFrame(rows, "cluster int, bucket int, value double")
 
 
+def long_vectors(vectors: DataFrame, column: str = "tfidf") -> DataFrame:
+    """Non-zero entries ``(doc_id, bucket, <column>)`` of sparse vectors."""
+    sparse = F.unwrap_udt(column)
+    cells = F.arrays_zip(sparse["indices"].alias("bucket"), sparse["values"].alias("value"))
+    cell = vectors.select("doc_id", F.explode(cells).alias("cell"))
+    return cell.select("doc_id", "cell.bucket", F.col("cell.value").alias(column)).where(F.col(column) != 0)
+
+
 def clustering_cost(tfidf_long: DataFrame, assignments: DataFrame, centers_long: DataFrame) -> DataFrame:
     """Within-cluster sum of squared distances, recomputed from long-form vectors and centres.
 
     ``|x - c|^2 = |x|^2 - 2 x.c + |c|^2`` per document, with ``x.c`` a join on (cluster, bucket).
+    The centres have at most clusters x buckets entries, whatever the number of documents, so they
+    are broadcast and a common term's rows stay where they are.
     Returns one row ``(cost, n_docs)``.
     """
     x = tfidf_long.join(assignments.select("doc_id", "cluster"), "doc_id")
     x_norm = x.groupBy("doc_id", "cluster").agg(F.sum(F.col("tfidf") * F.col("tfidf")).alias("xx"))
     dots = (
-        x.join(centers_long, ["cluster", "bucket"])
+        x.join(F.broadcast(centers_long), ["cluster", "bucket"])
         .groupBy("doc_id")
         .agg(F.sum(F.col("tfidf") * F.col("value")).alias("xc"))
     )

@@ -64,11 +64,11 @@ def _half_pairs(current: DataFrame, user_blocks: int | None = None) -> DataFrame
     """Per unordered user pair sharing an item: dot product, shared items and both norms.
 
     Users are hashed into B blocks. A rating of a user in block a is sent to the block pairs
-    (a, b) with b >= a as the left side and (c, a) with c <= a as the right side; both sides are
-    hash-partitioned on the block pair and joined on (block pair, item). Every pair of users
-    therefore meets in exactly one task, which also holds all the items they share, so the
-    per-pair sums are complete without shuffling any pair row. Ratings are shuffled B + 1 times;
-    a movie with many raters has its pairs spread over all B(B+1)/2 block pairs.
+    (a, b) with b >= a as the left side and (c, a) with c <= a as the right side. The block pairs
+    are numbered and each is one partition of its own, in which both sides are joined by item.
+    Every pair of users therefore meets in exactly one task, which also holds all the items they
+    share, so the per-pair sums are complete without shuffling any pair row. Ratings are shuffled
+    B + 1 times; a movie with many raters has its pairs spread over all B(B+1)/2 block pairs.
     """
     spark = current.sparkSession
     b = user_blocks or default_user_blocks(spark)
@@ -78,36 +78,34 @@ def _half_pairs(current: DataFrame, user_blocks: int | None = None) -> DataFrame
         .join(norms, "user_id")
         .withColumn("_blk", F.pmod(F.xxhash64("user_id"), F.lit(b)).cast("int"))
     )
-    left = rows.select(
-        "item_id",
-        F.col("user_id").alias("u"),
-        F.col("rating").alias("ru"),
-        F.col("sqrt_rating").alias("nu"),
-        F.col("_blk").alias("a"),
-        F.explode(F.sequence(F.col("_blk"), F.lit(b - 1))).alias("b"),
-    )
-    right = rows.select(
-        "item_id",
-        F.col("user_id").alias("v"),
-        F.col("rating").alias("rv"),
-        F.col("sqrt_rating").alias("nv"),
-        F.col("_blk").alias("b"),
-        F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("a"),
-    )
-    n_pairs = b * (b + 1) // 2
-    left, right = left.repartition(n_pairs, "a", "b"), right.repartition(n_pairs, "a", "b")
-    once = (F.col("a") < F.col("b")) | (F.col("u") < F.col("v"))
+
+    def side(user: str, rating: str, norm: str, others: Column, low: Column, high: Column) -> DataFrame:
+        """The ratings once for every block pair of their user, numbered row by row of the triangle."""
+        number = (low * (2 * b - low + 1) / 2).cast("int") + high - low
+        sent = rows.withColumn("_other", F.explode(others)).select(
+            number.alias("block_pair"),
+            (low == high).alias("same_block"),
+            "item_id",
+            F.col("user_id").alias(user),
+            F.col("rating").alias(rating),
+            F.col("sqrt_rating").alias(norm),
+        )
+        return sent.repartitionById(b * (b + 1) // 2, "block_pair")
+
+    own, other = F.col("_blk"), F.col("_other")
+    left = side("u", "ru", "nu", F.sequence(own, F.lit(b - 1)), own, other)
+    right = side("v", "rv", "nv", F.sequence(F.lit(0), own), other, own).drop("same_block")
     return (
-        left.join(right, ["a", "b", "item_id"])
-        .where(once)
-        .groupBy("a", "b", "u", "v")
+        left.join(right, ["block_pair", "item_id"])
+        .where(~F.col("same_block") | (F.col("u") < F.col("v")))
+        .groupBy("block_pair", "u", "v")
         .agg(
             F.sum(F.col("ru") * F.col("rv")).alias("rating_dot"),
             F.count(F.lit(1)).alias("shared_items"),
             F.max("nu").alias("nu"),
             F.max("nv").alias("nv"),
         )
-        .drop("a", "b")
+        .drop("block_pair")
     )
 
 
@@ -165,14 +163,26 @@ def item_scores(weighted: DataFrame, strategy: str = STRATEGY) -> DataFrame:
     return weighted.groupBy("user_id", "item_id").agg(aggregate_by_name("score", strategy).alias("last_score"))
 
 
-def top_items(scores: DataFrame, k: int = TOP_ITEMS, score_col: str = "last_score") -> DataFrame:
-    """The ``k`` best items per user, numerically by score (6 decimals), then smaller item id."""
+def ranked_items(scores: DataFrame, k: int = TOP_ITEMS, score_col: str = "last_score") -> DataFrame:
+    """The ``k`` best items per user with their ``rank``, by score (6 decimals), then smaller item id."""
     order: list[Column] = [F.round(score_col, SCORE_DECIMALS).desc(), F.col("item_id").asc()]
     return top_k_per_group(scores, ["user_id"], order, k).select(
-        "user_id", "item_id", F.col(score_col).alias("score")
+        "user_id", "item_id", F.col(score_col).alias("score"), F.col("rank").cast("int").alias("rank")
     )
 
 
+def top_items(scores: DataFrame, k: int = TOP_ITEMS, score_col: str = "last_score") -> DataFrame:
+    """The ``k`` best items per user, without their ranks."""
+    return ranked_items(scores, k, score_col).drop("rank")
+
+
+def unseen_scores(current: DataFrame, n: int = NEIGHBOURS, strategy: str = STRATEGY,
+                  user_blocks: int | None = None) -> DataFrame:
+    """Score of every item that a user's ``n`` neighbours rated and the user did not."""
+    nbrs = neighbors(user_cosine(current, user_blocks), n)
+    return item_scores(weighted_scores(unseen_candidates(nbrs, current)), strategy)
+
+
 def recommend(
     ratings: DataFrame,
     n: int = NEIGHBOURS,
@@ -186,9 +196,48 @@ def recommend(
     it changes only the physical layout, never the answer.
     """
     current = current_ratings(ratings).select("user_id", "item_id", "rating")
-    nbrs = neighbors(user_cosine(current, user_blocks), n)
-    scores = item_scores(weighted_scores(unseen_candidates(nbrs, current)), strategy)
-    return top_items(scores, k)
+    return top_items(unseen_scores(current, n, strategy, user_blocks), k)
+
+
+def mark_latest(current: DataFrame) -> DataFrame:
+    """Add ``hidden``: true for the latest rating (ties: larger item id) of users with two or more."""
+    latest = current.groupBy("user_id").agg(
+        F.max(F.struct("rated_at", "item_id")).alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    hidden = (F.col("_n") >= 2) & (F.col("item_id") == F.col("_last.item_id"))
+    return current.join(latest, "user_id").withColumn("hidden", hidden).drop("_last", "_n")
+
+
+def hidden_ranks(marked: DataFrame, n: int = NEIGHBOURS, k: int = TOP_ITEMS) -> DataFrame:
+    """Place of every hidden rating's item among the user's ``k`` recommendations made without it.
+
+    ``(user_id, item_id, rating, hit_rank)``; ``hit_rank`` is NULL for items that are not among them.
+    """
+    known = marked.where(~F.col("hidden")).select("user_id", "item_id", "rating")
+    ranked = ranked_items(unseen_scores(known, n), k).select("user_id", "item_id", F.col("rank").alias("hit_rank"))
+    hidden = marked.where("hidden").select("user_id", "item_id", F.col("rating").cast("int").alias("rating"))
+    return hidden.join(ranked, ["user_id", "item_id"], "left")
+
+
+def bought_together(lines: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
+    """Each product's ``n`` most similar others by the cosine of the orders that hold them.
+
+    ``lines`` has one row per ``(order_id, product_id)``. A product is to its orders what a user is
+    to the rated items, each with rating 1, so the pairs come from the same join; a product that is
+    in most orders has its pairs spread over many tasks.
+    """
+    held = lines.select(F.col("product_id").alias("user_id"), F.col("order_id").alias("item_id"), F.lit(1.0).alias("rating"))
+    # Squared norms are order counts; rounding them back keeps equal similarities equal.
+    n_orders = lambda norm: F.round(F.col(norm) * F.col(norm))
+    similarity = F.col("shared_items") / F.sqrt(n_orders("nu") * n_orders("nv"))
+    pairs = _half_pairs(held).select("u", "v", "shared_items", similarity.alias("cosine_sim"))
+    return neighbors(_mirror(pairs, ["shared_items", "cosine_sim"]), n).select(
+        F.col("user_id").alias("product_id"),
+        F.col("user_v").alias("other_id"),
+        F.col("shared_items").alias("shared_orders"),
+        F.col("cosine_sim").alias("similarity"),
+        "rank",
+    )
 
 
 def user_rating_lists(current: DataFrame) -> DataFrame:

@@ -76,15 +76,17 @@ def smallest_distinct(df: DataFrame, key: str, n: int) -> DataFrame:
 
 
 def _range_partitioned(df: DataFrame, order_cols: Sequence[Column], num_partitions: int | None) -> DataFrame:
-    """Range-partition and sort ``df`` by ``order_cols``, tag rows with their partition id and
-    checkpoint, so the partition layout is fixed for every later pass over it."""
+    """Range-partition and sort ``df`` by ``order_cols``, tag rows with their partition ``_pid`` and
+    place ``_place`` in it (from 0) and checkpoint, so the layout is fixed for every later pass."""
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
-        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id())
     )
-    return materialize(laid_out)
+    # The id has the partition in its upper 31 bits and the row's place in the lower 33.
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return materialize(laid_out.select(*df.columns, F.shiftright("_id", 33).alias("_pid"), place.alias("_place")))
 
 
 def global_row_number(
@@ -96,16 +98,15 @@ def global_row_number(
     """Number all rows 1..N in ``order_cols`` order without moving them into one task.
 
     Rows are range-partitioned and checkpointed; each partition's row count (one small row per
-    partition) gives its starting offset, and rows are numbered inside their own partition.
+    partition) gives its starting offset, to which a row adds its place in its own partition.
     ``order_cols`` must be a total order for the numbering to be repeatable.
     """
     laid_out = _range_partitioned(df, order_cols, num_partitions)
     offsets = _partition_offsets(laid_out, {"_n": F.count(F.lit(1))})
-    w = Window.partitionBy("_pid").orderBy(*order_cols)
     return (
         laid_out.join(F.broadcast(offsets), "_pid")
-        .withColumn(rank_col, (F.col("_before_n") + F.row_number().over(w)).cast("long"))
-        .drop("_pid", "_before_n")
+        .withColumn(rank_col, F.col("_before_n") + F.col("_place") + 1)
+        .drop("_pid", "_place", "_before_n")
     )
 
 
@@ -126,7 +127,7 @@ def global_running_sums(
     out = laid_out.join(F.broadcast(offsets), "_pid")
     for c in value_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_before_{c}") + F.sum(c).over(w))
-    return out.drop("_pid", *[f"_before_{c}" for c in value_cols])
+    return out.drop("_pid", "_place", *[f"_before_{c}" for c in value_cols])
 
 
 def _partition_offsets(laid_out: DataFrame, totals: dict[str, Column]) -> DataFrame:

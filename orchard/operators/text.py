@@ -23,8 +23,8 @@ LABEL_SEPARATOR = "##@@##"
 MIN_DOC_FREQ = 2
 #: Buckets that tokens are hashed into.
 NUM_FEATURES = 1 << 18
-# A maximal run of Han characters, or of other letters and digits.
-RUN_PATTERN = "(\\p{IsHan}+|[\\p{L}\\p{N}&&[^\\p{IsHan}]]+)"
+# Letters and digits that are not Han characters.
+OTHER_LETTER = "[\\p{L}\\p{N}&&[^\\p{IsHan}]]"
 
 
 def distinct_docs(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -104,39 +104,25 @@ def segment(
     token (each occurrence); another run is one token. One-character tokens are dropped; tokens are
     ordered by start, then length. No token gives an empty array; a NULL text gives NULL.
 
-    Candidate substrings are generated with ``sequence``/``explode`` up to the longest dictionary
-    word.
+    One pass over the text cuts out, at every Han character, the characters that a dictionary word
+    could cover, and every other run at its start; only lengths found in the dictionary are tried.
     """
     words = dictionary.select(F.lower(F.col(word_col)).alias("token")).where(F.length("token") >= 2).distinct()
-    max_len = words.select(F.max(F.length("token"))).first()[0] or 2
+    lengths = words.agg(F.array_sort(F.collect_set(F.length("token")))).first()[0] or [2]
 
-    runs = docs.select(
-        "doc_id",
-        F.posexplode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(RUN_PATTERN), 1)).alias("run_idx", "run"),
-    ).withColumn("is_han", F.col("run").rlike("^\\p{IsHan}"))
-
-    whole_runs = runs.where(~F.col("is_han") & (F.length("run") >= 2)).select(
-        "doc_id", "run_idx", F.lit(0).alias("start"), F.length("run").alias("len"), F.col("run").alias("token")
-    )
-    han = runs.where(F.col("is_han") & (F.length("run") >= 2))
-    starts = han.select("doc_id", "run_idx", "run", F.explode(F.sequence(F.lit(0), F.length("run") - 2)).alias("start"))
-    spans = starts.select(
-        "doc_id",
-        "run_idx",
-        "start",
-        F.explode(F.sequence(F.lit(2), F.least(F.lit(max_len), F.length("run") - F.col("start")))).alias("len"),
-        "run",
+    piece = f"(?=(\\p{{IsHan}}{{2,{max(lengths)}}}|(?<!{OTHER_LETTER}){OTHER_LETTER}{{2,}}+))"
+    pieces = docs.select(
+        "doc_id", F.posexplode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(piece), 1)).alias("start", "piece")
     )
-    candidates = spans.select(
-        "doc_id", "run_idx", "start", "len", F.substring("run", F.col("start") + 1, F.col("len")).alias("token")
+    is_han = F.col("piece").rlike("^\\p{IsHan}")
+    fitting = F.filter(F.array(*[F.lit(n) for n in lengths]), lambda n: n <= F.length("piece"))
+    candidates = pieces.where(is_han).select("doc_id", "start", "piece", F.explode(fitting).alias("len")).select(
+        "doc_id", "start", "len", F.left(F.col("piece"), F.col("len")).alias("token")
     )
-    found = candidates.join(words, "token").select("doc_id", "run_idx", "start", "len", "token")
-
-    tokens = found.unionByName(whole_runs)
+    whole_runs = pieces.where(~is_han).select("doc_id", "start", F.length("piece").alias("len"), F.col("piece").alias("token"))
+    tokens = candidates.join(words, "token").select("doc_id", "start", "len", "token").unionByName(whole_runs)
     per_doc = tokens.groupBy("doc_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("run_idx", "start", "len", "token"))), lambda t: t["token"]
-        ).alias("_seg")
+        F.transform(F.array_sort(F.collect_list(F.struct("start", "len", "token"))), lambda t: t["token"]).alias("_seg")
     )
     seg = F.when(F.col(text_col).isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col("_seg"), F.array().cast("array<string>"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import baskets as b
 from orchard.operators.relational import smallest_distinct
-from orchard.session import run_folder
+from orchard.session import materialize, run_folder
 from orchard.sources.sinks import replace_table
 from orchard.sources.tables import read_table
 
@@ -127,13 +127,33 @@ def reorder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.reorder_labels(b.distinct_orders(_orders(spark, data_dir)), _priors(spark, data_dir), _trains(spark, data_dir))
 
 
+class OrderHistory:
+    """Pairs and features of the reorder model, drawn from one stored copy of the prior lines.
+
+    The copy keeps lines without an order, as products count them too.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.orders = _orders(spark, data_dir)
+        lines = materialize(b.lines_with_orders(self.orders, _priors(spark, data_dir), how="left"))
+        self.joined = lines.where(F.col("user_id").isNotNull())
+        self.train = _trains(spark, data_dir).join(b.distinct_orders(self.orders).select("order_id", "user_id"), "order_id")
+        self.users = b.user_features(self.orders, self.joined)
+        self.products = b.product_totals(lines)
+
+    def labelled_pairs(self) -> DataFrame:
+        """Prior and train pairs with their label."""
+        return b.label_pairs(self.joined, self.train)
+
+    def with_features(self, pairs: DataFrame) -> DataFrame:
+        """Labelled pairs joined to user and product features."""
+        return b.reorder_training_set(pairs, self.users, self.products)
+
+
 def reorder_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels joined to user and product features."""
-    orders = _orders(spark, data_dir)
-    priors = _priors(spark, data_dir)
-    joined = b.lines_with_orders(orders, priors)
-    labels = b.reorder_labels(b.distinct_orders(orders), priors, _trains(spark, data_dir))
-    return b.reorder_training_set(labels, b.user_features(orders, joined), b.product_features(priors))
+    history = OrderHistory(spark, data_dir)
+    return history.with_features(history.labelled_pairs())
 
 
 def reorder_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,20 @@ Results that are model parameters (weights, loss history, centres) are small by
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.operators import models as m
-from orchard.operators.baskets import REORDER_FEATURES
+from orchard.operators.baskets import REORDER_FEATURES, distinct_orders, feature_vectors
+from orchard.operators.text import segment
 from orchard.plans import basket_jobs, text_jobs
-from orchard.session import materialize
+from orchard.session import materialize, run_folder
+from orchard.sources.sinks import save_report
+from orchard.sources.tables import catalog_source, read_table
 
-log = logging.getLogger("orchard.models")
+#: Strength and L1 share of the regularisation settings that are compared.
+REGULARISATION = [(0.0, 0.0)] + [(penalty, l1_share) for penalty in (0.01, 0.1) for l1_share in (0.0, 0.5, 1.0)]
 
 
 # ---------------------------------------------------------------- news classification
@@ -81,11 +84,31 @@ def news_bayes_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds.select("doc_id", "label", "pre_label")
 
 
+def label_raw_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label of every raw article by naive Bayes on labelled ones, both cut into words by one rule.
+
+    Tables are read from the catalog. Labels are cut off before segmenting. An article without
+    tokens gets the likeliest label, one without text gets none.
+    """
+    source = catalog_source(spark, data_dir, ["news_labeled", "news_raw", "seg_dict"])
+    labelled = text_jobs.labeled_docs(spark, source).where(F.col("label").isNotNull()).select("doc_id", "text", "label")
+    known = segment(labelled, read_table(spark, source, "seg_dict", ["word"]), text_col="text")
+    fitted = m.fit_bayes(materialize(m.hashed_tf(known, "seg").select("label", "tf"), spread=True))
+    raw = text_jobs.segmented_news(spark, source).withColumn("tokens", F.coalesce("seg", F.array().cast("array<string>")))
+    has_text = F.col("sentence").isNotNull()
+    return m.classify(fitted, m.hashed_tf(raw)).select(
+        "doc_id", F.when(has_text, F.col("pre_label")).alias("pre_label"), F.when(has_text, F.col("prob_max")).alias("prob")
+    )
+
+
 # ---------------------------------------------------------------- news clustering
 
 
 def _clustering(spark: SparkSession, data_dir: str) -> m.Clustering:
-    docs = text_jobs.labeled_docs(spark, data_dir).where(F.col("sentence").isNotNull())
+    return _cluster_docs(spark, text_jobs.labeled_docs(spark, data_dir).where(F.col("sentence").isNotNull()))
+
+
+def _cluster_docs(spark: SparkSession, docs: DataFrame) -> m.Clustering:
     vectors = m.tfidf_vectors(docs.select("doc_id", "tokens")).select("doc_id", "tfidf")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The starting centres depend on the order of the rows, so every fit reads them in the same one.
@@ -102,18 +125,32 @@ def news_kmeans_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.join(labels, "doc_id").groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
-def news_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _report_clusters(spark: SparkSession, clustering: m.Clustering, report: str) -> None:
+    """Save the tables ``centres`` and ``cost`` of a clustering in the folder ``report``."""
+    centres = m.cluster_centers_long(spark, clustering.model)
+    save_report(centres, f"{report}/centres")
+    save_report(m.clustering_cost(m.long_vectors(clustering.assigned), clustering.assigned, centres), f"{report}/cost")
+
+
+def news_kmeans_job(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """The clustering job: the k-means cluster of every article (label stripped first).
 
-    Logs the training cost and the number of non-zero coordinates of each centre; the full
-    cost and centres are the ``news_kmeans_cost`` and ``news_kmeans_centers`` jobs.
+    Its cost and centres are saved as tables in ``report_dir``, by default a new folder of the run.
     """
     clustering = _clustering(spark, data_dir)
-    centres = clustering.model.clusterCenters()
-    log.info(
-        "k-means: k=%d, training cost %.6g, non-zero coordinates per centre %s",
-        len(centres), clustering.model.summary.trainingCost, [int((c != 0).sum()) for c in centres],
-    )
+    _report_clusters(spark, clustering, report_dir or run_folder(spark, "news_clusters"))
+    return clustering.assigned.select("doc_id", "cluster")
+
+
+def cluster_raw_news(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Segment raw articles from the catalog and cluster them by the TF-IDF of their words.
+
+    Cost and centres are saved as for ``news_kmeans_job``.
+    """
+    source = catalog_source(spark, data_dir, ["news_raw", "seg_dict"])
+    docs = text_jobs.segmented_news(spark, source).where(F.col("sentence").isNotNull())
+    clustering = _cluster_docs(spark, docs.select("doc_id", F.col("seg").alias("tokens")))
+    _report_clusters(spark, clustering, report_dir or run_folder(spark, "raw_news_clusters"))
     return clustering.assigned.select("doc_id", "cluster")
 
 
@@ -126,8 +163,7 @@ def news_kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squared distances, recomputed from the final centres."""
     clustering = _clustering(spark, data_dir)
     centers = m.cluster_centers_long(spark, clustering.model)
-    tfidf_long = text_jobs.news_tfidf(spark, data_dir)
-    return m.clustering_cost(tfidf_long, clustering.assigned.select("doc_id", "cluster"), centers)
+    return m.clustering_cost(m.long_vectors(clustering.assigned), clustering.assigned, centers)
 
 
 # ---------------------------------------------------------------- reorder model
@@ -138,15 +174,25 @@ def _reorder_model(spark: SparkSession, data_dir: str) -> m.ReorderModel:
     return m.fit_logreg(vectors, REORDER_FEATURES)
 
 
-def reorder_logreg_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the reorder model; one row per feature weight plus the intercept."""
-    fitted = _reorder_model(spark, data_dir)
-    log.info(
-        "reorder model: %d iterations, training AUC %.6f, held-out AUC %.6f",
-        fitted.model.summary.totalIterations,
+def _auc_report(spark: SparkSession, fitted: m.ReorderModel) -> DataFrame:
+    """One row: area under the ROC curve and number of pairs, for fitted and held-out pairs."""
+    row = (
         m.area_under_roc(fitted.model.transform(fitted.train)),
         m.area_under_roc(fitted.model.transform(fitted.test)),
+        fitted.train.count(),
+        fitted.test.count(),
     )
+    return spark.createDataFrame([row], "auc_train double, auc_test double, n_train bigint, n_test bigint")
+
+
+def reorder_logreg_job(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Fit the reorder model; one row per feature weight plus the intercept.
+
+    The areas under the ROC curve are saved as the table ``auc`` in ``report_dir``, by default a new
+    folder of the run.
+    """
+    fitted = _reorder_model(spark, data_dir)
+    save_report(_auc_report(spark, fitted), f"{report_dir or run_folder(spark, 'reorder_model')}/auc")
     weights = [float(w) for w in fitted.model.coefficients.toArray()]
     rows = list(zip(fitted.features, weights)) + [("intercept", float(fitted.model.intercept))]
     return spark.createDataFrame(rows, "term string, weight double")
@@ -174,16 +220,50 @@ def reorder_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve on training and held-out pairs."""
-    fitted = _reorder_model(spark, data_dir)
-    train_scored = fitted.model.transform(fitted.train)
-    test_scored = fitted.model.transform(fitted.test)
-    row = (
-        m.area_under_roc(train_scored),
-        m.area_under_roc(test_scored),
-        fitted.train.count(),
-        fitted.test.count(),
+    return _auc_report(spark, _reorder_model(spark, data_dir))
+
+
+def compare_regularisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reorder model under each setting of ``REGULARISATION``; the best on held-out pairs is marked.
+
+    All are fitted on the same stored pairs. Of equally good settings the most regularised is best.
+    """
+    vectors = materialize(basket_jobs.reorder_feature_vectors(spark, data_dir), spread=True)
+    rows = []
+    for penalty, l1_share in REGULARISATION:
+        fitted = m.fit_logreg(vectors, REORDER_FEATURES, penalty=penalty, l1_share=l1_share)
+        auc = [m.area_under_roc(fitted.model.transform(pairs)) for pairs in (fitted.train, fitted.test)]
+        rows.append((penalty, l1_share, float(fitted.model.intercept), fitted.model.coefficients.toArray().tolist(), *auc))
+    best = max(rows, key=lambda row: (row[5], row[0], row[1]))
+    return spark.createDataFrame(
+        [(*row, row is best) for row in rows],
+        "reg_param double, mixing double, intercept double, weights array<double>, auc_train double, auc_test double, is_best boolean",
+    )
+
+
+def predict_next_baskets(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Rank the products that each open order is likely to hold.
+
+    The reorder model is fitted on customers whose latest order is known; every product that a
+    customer has bought before is a candidate for their open orders. Tables are read from the
+    catalog. The areas under the ROC curve are saved as for ``reorder_logreg_job``.
+    """
+    source = catalog_source(spark, data_dir, ["basket_orders", "prior_lines", "train_lines"])
+    history = basket_jobs.OrderHistory(spark, source)
+    orders = distinct_orders(history.orders)
+    known = orders.where(F.col("eval_set") == "train").select("user_id").distinct()
+    pairs = history.labelled_pairs().join(known, "user_id", "left_semi")
+    fitted = m.fit_logreg(materialize(feature_vectors(history.with_features(pairs)), spread=True), REORDER_FEATURES)
+    save_report(_auc_report(spark, fitted), f"{report_dir or run_folder(spark, 'next_baskets')}/auc")
+
+    open_orders = orders.where(F.col("eval_set") == "test").select("order_id", "user_id")
+    bought = history.joined.join(open_orders.select("user_id").distinct(), "user_id", "left_semi")
+    candidates = feature_vectors(history.with_features(bought.select("user_id", "product_id").distinct().withColumn("label", F.lit(0))))
+    scored = m.positive_score(fitted.model.transform(candidates.withColumn("fv", array_to_vector("features"))))
+    ranked = Window.partitionBy("order_id").orderBy(F.col("score").desc(), "product_id")
+    return scored.join(open_orders, "user_id").select(
+        "order_id", "user_id", "product_id", F.col("score").alias("probability"), F.row_number().over(ranked).alias("rank")
     )
-    return spark.createDataFrame([row], "auc_train double, auc_test double, n_train bigint, n_test bigint")
 
 
 # Expected-result SQL (DuckDB dialect). Model outputs depend on hashing and fitting and have none.

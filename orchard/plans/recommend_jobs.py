@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import recommend as cf
+from orchard.session import materialize, run_folder
+from orchard.sources.sinks import save_report
 from orchard.sources.tables import read_table
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
@@ -87,13 +89,35 @@ def recommend_top50(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.recommend(read_table(spark, data_dir, "ratings", RATING_COLUMNS))
 
 
-def recommend_blocked_raters(spark: SparkSession, data_dir: str, user_blocks: int = 12) -> DataFrame:
-    """The recommender with a movie's raters split over ``user_blocks`` blocks per join task.
+def recommend_blocked_raters(spark: SparkSession, data_dir: str, user_blocks: int | None = None) -> DataFrame:
+    """The recommender in smaller tasks, for ratings where a few movies have most of the raters.
 
-    One task pairs only the raters of two blocks, which bounds the pairs it emits for a popular
-    movie on skewed data; every pair is still counted once, so the answer equals the default job.
+    Users are split over ``user_blocks`` blocks, by default twice as many as usual, so a task pairs a
+    quarter of the raters; every pair is still counted once, so the answer equals the default job.
     """
-    return cf.recommend(read_table(spark, data_dir, "ratings", RATING_COLUMNS), user_blocks=user_blocks)
+    blocks = user_blocks or 2 * cf.default_user_blocks(spark)
+    return cf.recommend(read_table(spark, data_dir, "ratings", RATING_COLUMNS), user_blocks=blocks)
+
+
+def evaluate_recommender(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Hide each user's latest rating and find at which place the recommender suggests that movie.
+
+    The share of hidden ratings found is saved as the one-row table ``hit_rate`` in ``report_dir``,
+    by default a new folder of the run.
+    """
+    report = report_dir or run_folder(spark, "recommender_evaluation")
+    ranks = materialize(cf.hidden_ranks(materialize(cf.mark_latest(_current(spark, data_dir)))))
+    found = F.count("hit_rank")
+    save_report(
+        ranks.agg(F.count(F.lit(1)).alias("n_hidden"), found.alias("n_found"), F.try_divide(found, F.count(F.lit(1))).alias("hit_rate")),
+        f"{report}/hit_rate",
+    )
+    return ranks
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the five products most often bought in the same orders."""
+    return cf.bought_together(read_table(spark, data_dir, "prior_lines", ["order_id", "product_id"]).distinct())
 
 
 def user_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +181,35 @@ SELECT user_id, list({{'item_id': item_id, 'rating': rating}} ORDER BY item_id)
        COUNT(*) AS n_items
 FROM cur GROUP BY user_id"""
 USER_RATINGS_LOOKUP_SQL = "SELECT user_id, item_id, rating, rated_at FROM ratings WHERE user_id = 7"
+EVALUATE_RECOMMENDER_SQL = """WITH valid AS (
+  SELECT user_id, item_id, rating, rated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating DESC) AS rn
+    FROM ratings WHERE rating BETWEEN 1 AND 5) WHERE rn = 1),
+marked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, item_id DESC) = 1
+            AND COUNT(*) OVER (PARTITION BY user_id) >= 2 AS hidden FROM valid),
+cur AS (SELECT * FROM marked WHERE NOT hidden),
+norms AS (SELECT user_id, sqrt(SUM(rating * rating)) AS norm FROM cur GROUP BY user_id),
+dots AS (
+  SELECT a.user_id, b.user_id AS user_v, SUM(a.rating * b.rating) AS dot
+  FROM cur a JOIN cur b ON a.item_id = b.item_id AND a.user_id <> b.user_id GROUP BY 1, 2),
+cosine AS (
+  SELECT d.user_id, user_v, dot / (x.norm * y.norm) AS sim
+  FROM dots d JOIN norms x ON x.user_id = d.user_id JOIN norms y ON y.user_id = d.user_v),
+nbrs AS (
+  SELECT * FROM cosine QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY round(sim, 9) DESC, user_v) <= 5),
+scored AS (
+  SELECT n.user_id, c.item_id, SUM(sim * rating) AS score FROM nbrs n JOIN cur c ON c.user_id = n.user_v
+  WHERE NOT EXISTS (SELECT 1 FROM cur o WHERE o.user_id = n.user_id AND o.item_id = c.item_id) GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, item_id) AS rk FROM scored)
+SELECT m.user_id, m.item_id, m.rating, CASE WHEN rk <= 50 THEN rk END AS hit_rank
+FROM marked m LEFT JOIN ranked r ON r.user_id = m.user_id AND r.item_id = m.item_id WHERE m.hidden"""
+PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH l AS (SELECT DISTINCT order_id, product_id FROM prior_lines),
+n AS (SELECT product_id, COUNT(*) AS orders FROM l GROUP BY 1),
+p AS (SELECT a.product_id, b.product_id AS other_id, COUNT(*) AS shared_orders
+      FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+s AS (SELECT p.*, shared_orders / sqrt(x.orders * y.orders) AS similarity
+      FROM p JOIN n x ON x.product_id = p.product_id JOIN n y ON y.product_id = p.other_id)
+SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY round(similarity, 9) DESC, other_id) AS rank
+FROM s QUALIFY rank <= 5"""

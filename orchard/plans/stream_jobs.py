@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.json_orders import decode_orders
 from orchard.operators import offsets as off
+from orchard.operators.reconcile import reconcile_orders
 from orchard.session import run_folder
 from orchard.sources.tables import read_table, table_path
 from orchard.streaming import counts as sc
@@ -42,6 +43,13 @@ def order_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.where(~F.col("is_valid")).select("topic", "partition", "offset", "timestamp", "raw")
 
 
+def order_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders missing from the message log or from the orders table, and fields on which they disagree."""
+    columns = ["order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day"]
+    orders = read_table(spark, data_dir, "basket_orders", columns).dropDuplicates(["order_id"])
+    return reconcile_orders(order_message_decode(spark, data_dir), orders)
+
+
 def resume_offsets(spark: SparkSession, data_dir: str, group_id: str = GROUP_ID, reset: str = "earliest",
                    ignore_saved: bool = False) -> DataFrame:
     """Where the consumer group resumes in each topic partition."""
@@ -168,6 +176,22 @@ ORDER_BAD_RECORDS_SQL = f'WITH {DECODE_CTE} SELECT topic, "partition", "offset",
 ORDERS_STREAM_TO_TABLE_SQL = (
     f'WITH {DECODE_CTE} SELECT topic, "partition", "offset", order_id, user_id, is_valid, raw FROM dec'
 )
+ORDER_LOG_RECONCILIATION_SQL = f"""WITH {DECODE_CTE},
+v AS (SELECT *, CAST(TRY_CAST(order_id AS DOUBLE) AS BIGINT) AS oid FROM dec
+      WHERE is_valid AND TRY_CAST(order_id AS DOUBLE) = floor(TRY_CAST(order_id AS DOUBLE))),
+o AS (SELECT DISTINCT * FROM basket_orders),
+j AS (SELECT coalesce(v.oid, o.order_id) AS order_id, v.oid IS NOT NULL AS sent, o.order_id IS NOT NULL AS stored,
+  stored AND v.user_id IS NOT NULL AND (TRY_CAST(v.user_id AS DOUBLE) = o.user_id) IS NOT TRUE AS w1,
+  stored AND v.eval_set IS NOT NULL AND v.eval_set <> o.eval_set AS w2,
+  stored AND v.order_number IS NOT NULL AND (TRY_CAST(v.order_number AS DOUBLE) = o.order_number) IS NOT TRUE AS w3,
+  stored AND v.order_dow IS NOT NULL AND (TRY_CAST(v.order_dow AS DOUBLE) = o.order_dow) IS NOT TRUE AS w4,
+  stored AND v.hour IS NOT NULL AND (TRY_CAST(v.hour AS DOUBLE) = o.order_hour_of_day) IS NOT TRUE AS w5
+  FROM v FULL JOIN o ON v.oid = o.order_id)
+SELECT order_id, COUNT(*) FILTER (sent) AS n_messages, bool_or(stored) AS in_table,
+  list_filter([CASE WHEN bool_or(w1) THEN 'user_id' END, CASE WHEN bool_or(w2) THEN 'eval_set' END,
+               CASE WHEN bool_or(w3) THEN 'order_number' END, CASE WHEN bool_or(w4) THEN 'order_dow' END,
+               CASE WHEN bool_or(w5) THEN 'hour' END], lambda x: x IS NOT NULL) AS wrong_fields
+FROM j GROUP BY order_id"""
 RESUME_CTE = """
 b AS (SELECT topic, "partition", MIN("offset") AS low_offset, MAX("offset") + 1 AS high_offset
       FROM order_messages GROUP BY 1, 2),

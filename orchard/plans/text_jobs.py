@@ -66,21 +66,22 @@ def news_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.tf_idf(tf, idf)
 
 
-def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
+def segmented_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw articles with their dictionary tokens ``seg``."""
     docs = tx.distinct_docs(read_table(spark, data_dir, "news_raw", ["doc_id", "sentence"]))
     return tx.segment(docs, read_table(spark, data_dir, "seg_dict", ["word"]))
 
 
 def segment_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered dictionary tokens of every raw article."""
-    return _segmented(spark, data_dir).select(
+    return segmented_news(spark, data_dir).select(
         "doc_id", "seg", F.coalesce(F.size("seg"), F.lit(0)).cast("int").alias("n_tokens")
     )
 
 
 def news_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segmentation job: each raw article with its tokens joined by ``'/'``."""
-    return _segmented(spark, data_dir).select("doc_id", "sentence", join_long_tokens("seg", "/").alias("seg"))
+    return segmented_news(spark, data_dir).select("doc_id", "sentence", join_long_tokens("seg", "/").alias("seg"))
 
 
 def word_count_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

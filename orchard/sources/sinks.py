@@ -53,6 +53,11 @@ def append_table(df: DataFrame, table: str, path: str | None = None, partition_b
     writer.saveAsTable(table)
 
 
+def save_report(df: DataFrame, path: str) -> None:
+    """Save a job's few report rows as one Parquet file in ``path``; a rerun replaces them."""
+    df.coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def write_text_lines(line: Column, df: DataFrame, path: str) -> None:
     """Write one text line per row of ``df`` (the string ``line``) to a new folder ``path``.
 

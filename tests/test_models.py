@@ -7,8 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
+from pyspark.sql import functions as F
 
-from oracle import assert_matches
+from oracle import assert_matches, duck_rows
 from orchard.operators import models as m
 from orchard.plans import model_jobs as jobs
 from test_text import murmur3_bytewise
@@ -38,20 +40,24 @@ def _labelled_docs(spark, data_dir):
     return docs
 
 
-def _brute_force_bayes(docs, bernoulli=False):
-    train = {d: v for d, v in docs.items() if d % 5 != 4}
+def _brute_force_bayes(docs, bernoulli=False, tfidf=False, is_test=lambda d: d % 5 == 4):
+    train = {d: v for d, v in docs.items() if not is_test(d)}
     counts = Counter(label for _, label in train.values())
     labels = sorted(counts, key=lambda lab: (-counts[lab], lab.encode("utf-8")))
     k = len(labels)
     n = len(train)
     log_prior = np.array([math.log((counts[c] + 1) / (n + k)) for c in labels])
     sums = np.zeros((k, NF))
+    weight = np.ones(NF)
+    if tfidf:
+        df = Counter(b for buckets, _ in train.values() for b in set(buckets))
+        weight = np.array([math.log((n + 1) / (df[b] + 1)) if df[b] >= 2 else 0.0 for b in range(NF)])
     for buckets, label in train.values():
         c = labels.index(label)
         if bernoulli:
             sums[c, list(set(buckets))] += 1
         else:
-            np.add.at(sums[c], buckets, 1)
+            np.add.at(sums[c], buckets, weight[buckets])
     if bernoulli:
         p = (sums + 1) / (np.array([counts[c] for c in labels])[:, None] + 2)
         log_p, log_q = np.log(p), np.log(1 - p)
@@ -59,7 +65,7 @@ def _brute_force_bayes(docs, bernoulli=False):
         log_p = np.log((sums + 1) / (sums.sum(axis=1, keepdims=True) + NF))
     out = {}
     for d, (buckets, label) in docs.items():
-        if d % 5 != 4 or label not in counts:
+        if not is_test(d) or (label is not None and label not in counts):
             continue
         if bernoulli:
             x = np.zeros(NF)
@@ -67,8 +73,8 @@ def _brute_force_bayes(docs, bernoulli=False):
             scores = log_prior + log_q.sum(axis=1) + (log_p - log_q) @ x
         else:
             tf = Counter(buckets)
-            idx, val = np.array(list(tf)), np.array(list(tf.values()), dtype=float)
-            scores = log_prior + log_p[:, idx] @ val
+            idx, val = np.array(list(tf), dtype=int), np.array(list(tf.values()), dtype=float)
+            scores = log_prior + log_p[:, idx] @ (val * weight[idx])
         prob = np.exp(scores - scores.max())
         out[d] = (label, labels[int(np.argmax(scores))], prob / prob.sum())
     return out
@@ -113,10 +119,65 @@ def test_classifier_metrics_are_consistent(spark, sf_small):
     assert abs(metrics["f1"] - wf) < 1e-12
 
 
-def test_tfidf_bayes_predicts_known_labels(spark, sf_small):
-    rows = jobs.news_bayes_tfidf(spark, sf_small).collect()
-    labels = {r["label"] for r in rows}
-    assert rows and {r["pre_label"] for r in rows} <= labels | {r["label"] for r in rows}
+def test_tfidf_bayes_equals_brute_force(spark, sf_small):
+    want = _brute_force_bayes(_labelled_docs(spark, sf_small), tfidf=True)
+    got = {r["doc_id"]: (r["label"], r["pre_label"]) for r in jobs.news_bayes_tfidf(spark, sf_small).collect()}
+    assert got == {d: (w[0], w[1]) for d, w in want.items()}
+
+
+def _word_buckets(text, words):
+    """Buckets of the dictionary words and the other runs of a text."""
+    tokens = []
+    for run in regex.findall(r"\p{Han}+|[[\p{L}\p{N}]--\p{Han}]+", text.lower(), flags=regex.V1):
+        if regex.match(r"\p{Han}", run):
+            tokens += [run[i:j] for i in range(len(run)) for j in range(i + 2, len(run) + 1) if run[i:j] in words]
+        elif len(run) >= 2:
+            tokens.append(run)
+    return [murmur3_bytewise(t.encode("utf-8")) % NF for t in tokens]
+
+
+def test_raw_news_labels_equal_brute_force(spark, data_root):
+    odd = f"{data_root}/odd"
+    words = {r["word"].lower() for r in spark.read.parquet(f"{odd}/seg_dict.parquet").collect()}
+    docs = {}
+    for r in spark.read.parquet(f"{odd}/news_labeled.parquet").collect():
+        if r["sentence"] and "##@@##" in r["sentence"]:
+            text, label = r["sentence"].split("##@@##")[:2]
+            docs["known", r["doc_id"]] = (_word_buckets(text, words), label)
+    raw = {r["doc_id"]: r["sentence"] for r in spark.read.parquet(f"{odd}/news_raw.parquet").collect()}
+    docs.update({("raw", d): (_word_buckets(text, words), None) for d, text in raw.items() if text is not None})
+    want = _brute_force_bayes(docs, is_test=lambda d: d[0] == "raw")
+    got = {r["doc_id"]: r for r in jobs.label_raw_news(spark, odd).collect()}
+    assert got.keys() == raw.keys()
+    for d, row in got.items():
+        if raw[d] is None:
+            assert row["pre_label"] is None and row["prob"] is None
+        else:
+            _, label, prob = want["raw", d]
+            assert row["pre_label"] == label and abs(row["prob"] - prob.max()) < 1e-9
+
+
+def test_clusters_are_reported_and_do_not_depend_on_row_order(spark, sf_small, tmp_path):
+    jobs.news_kmeans_job(spark, sf_small, f"{tmp_path}/report")
+    shuffled = f"{tmp_path}/in"
+    spark.read.parquet(f"{sf_small}/news_labeled.parquet").repartition(3, F.rand(1)).write.parquet(f"{shuffled}/news_labeled.parquet")
+    centres = {(r["cluster"], r["bucket"]): r["value"] for r in spark.read.parquet(f"{tmp_path}/report/centres").collect()}
+    again = {(r["cluster"], r["bucket"]): r["value"] for r in jobs.news_kmeans_centers(spark, shuffled).collect()}
+    assert centres.keys() == again.keys() and all(abs(v - again[k]) < 1e-9 for k, v in centres.items())
+    cost = spark.read.parquet(f"{tmp_path}/report/cost").first()
+    assert abs(cost["cost"] - jobs.news_kmeans_cost(spark, shuffled).first()["cost"]) < 1e-6 * cost["cost"]
+
+
+def test_raw_articles_with_the_same_words_share_a_cluster(spark, data_root):
+    odd = f"{data_root}/odd"
+    clusters = {r["doc_id"]: r["cluster"] for r in jobs.cluster_raw_news(spark, odd).collect()}
+    by_words = {}
+    for r in jobs.text_jobs.segment_tokens(spark, odd).collect():
+        if r["seg"] is None:
+            assert r["doc_id"] not in clusters
+        else:
+            by_words.setdefault(tuple(sorted(r["seg"])), set()).add(clusters.pop(r["doc_id"]))
+    assert not clusters and all(len(c) == 1 for c in by_words.values()) and len(set.union(*by_words.values())) > 1
 
 
 def test_kmeans_laws(spark, sf_small):
@@ -203,3 +264,33 @@ def test_l1_penalty_drops_all_weights(spark):
     free = m.fit_logreg(vectors, ["parity", "product"]).model.coefficients.toArray()
     held = m.fit_logreg(vectors, ["parity", "product"], penalty=10.0, l1_share=1.0).model.coefficients.toArray()
     assert abs(free).max() > 0.5 and (held == 0).all()
+
+
+def test_next_baskets(spark, sf_small, tmp_path):
+    got = jobs.predict_next_baskets(spark, sf_small, f"{tmp_path}/report").collect()
+    features = ", ".join(jobs.REORDER_FEATURES)
+    want = duck_rows(sf_small, f"""WITH {jobs.basket_jobs.BASKET_CTE}
+        SELECT DISTINCT o.order_id, o.user_id, j.product_id, {features}
+        FROM o JOIN j USING (user_id) JOIN uf USING (user_id) JOIN pf ON pf.product_id = j.product_id
+        WHERE o.eval_set = 'test'""")
+    want = {r[:3]: r[3:] for r in want if None not in r}
+    assert {(r["order_id"], r["user_id"], r["product_id"]) for r in got} == want.keys() and len(got) == len(want)
+    # One linear function of the features gives all log-odds.
+    x = np.array([[1.0, *map(float, want[r["order_id"], r["user_id"], r["product_id"]])] for r in got])
+    y = np.array([math.log(r["probability"] / (1 - r["probability"])) for r in got])
+    assert np.abs(x @ np.linalg.lstsq(x, y, rcond=None)[0] - y).max() < 1e-6
+    by_order = {}
+    for r in sorted(got, key=lambda r: (r["order_id"], -r["probability"], r["product_id"])):
+        by_order.setdefault(r["order_id"], []).append(r["rank"])
+    assert all(ranks == list(range(1, len(ranks) + 1)) for ranks in by_order.values())
+    assert spark.read.parquet(f"{tmp_path}/report/auc").first()["auc_test"] > 0.5
+
+
+def test_regularisation_settings_are_compared(spark, sf_small):
+    rows = {(r["reg_param"], r["mixing"]): r for r in jobs.compare_regularisation(spark, sf_small).collect()}
+    assert rows.keys() == set(jobs.REGULARISATION) and len(rows) == 7
+    best = [r for r in rows.values() if r["is_best"]]
+    assert len(best) == 1 and best[0]["auc_test"] == max(r["auc_test"] for r in rows.values())
+    free = jobs.reorder_auc(spark, sf_small).first()
+    assert abs(rows[0.0, 0.0]["auc_test"] - free["auc_test"]) < 1e-9
+    assert sum(abs(w) for w in rows[0.1, 1.0]["weights"]) < sum(abs(w) for w in rows[0.0, 0.0]["weights"])

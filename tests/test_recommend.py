@@ -172,3 +172,32 @@ def test_skewed_ratings_match_brute_force(spark):
     scores = cf.item_scores(cf.weighted_scores(cf.unseen_candidates(nbrs, df)))
     got = {(r["user_id"], r["item_id"]): round(r["score"], 6) for r in cf.top_items(scores, k=10).collect()}
     assert got == _brute_force_recommend(triples, k=10)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_products_bought_together(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    assert_matches(jobs.products_bought_together(spark, data), data, jobs.PRODUCTS_BOUGHT_TOGETHER_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_evaluation_finds_hidden_ratings(spark, data_root, folder, tmp_path):
+    data = f"{data_root}/{folder}"
+    ranks = jobs.evaluate_recommender(spark, data, f"{tmp_path}/report")
+    assert_matches(ranks, data, jobs.EVALUATE_RECOMMENDER_SQL)
+    report = spark.read.parquet(f"{tmp_path}/report/hit_rate").first()
+    assert report["n_hidden"] == ranks.count() and report["n_found"] == ranks.where("hit_rank IS NOT NULL").count()
+
+
+def test_job_reads_catalog_tables(spark, sf_small):
+    from orchard.sources.tables import catalog_source
+
+    source = catalog_source(spark, sf_small, ["ratings"])
+    assert catalog_source(spark, source, ["ratings"]) == source
+    assert_matches(jobs.recommend_top50(spark, source), sf_small, jobs.RECOMMEND_TOP50_SQL)
+
+
+def test_user_pairs_are_joined_once(spark, sf_small, capsys):
+    cf.neighbors(cf.user_cosine(cf.current_ratings(spark.read.parquet(f"{sf_small}/ratings.parquet")))).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "block_pair" in line]
+    assert len(joins) == 1

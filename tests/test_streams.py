@@ -132,7 +132,7 @@ def test_resume_positions_clamp_and_reset(spark):
 @pytest.mark.parametrize(
     "name",
     [
-        "order_message_decode", "order_bad_records", "resume_offsets", "resume_unread_messages",
+        "order_message_decode", "order_bad_records", "order_log_reconciliation", "resume_offsets", "resume_unread_messages",
         "socket_running_word_count", "socket_sliding_word_count", "order_dow_tumbling_counts",
         "order_dow_sliding_counts", "order_id_sliding_counts", "orders_stream_to_table",
     ],
@@ -151,7 +151,7 @@ def test_offset_audit_laws(spark, sf_small):
     assert records == distinct
 
 
-@pytest.mark.parametrize("name", ["order_message_decode", "order_dow_sliding_counts", "socket_running_word_count"])
+@pytest.mark.parametrize("name", ["order_message_decode", "order_log_reconciliation", "order_dow_sliding_counts", "socket_running_word_count"])
 def test_odd_tables(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_matches(getattr(jobs, name)(spark, odd), odd, getattr(jobs, name.upper() + "_SQL"))
@@ -206,3 +206,17 @@ def test_ingest_job_restarts_on_a_table_of_several_files(spark, sf_small, tmp_pa
     late.union(early.limit(20)).coalesce(1).write.mode("append").parquet(stored)
     rows = stream_jobs.orders_stream_to_table(spark, f"{tmp_path}/in", run)
     assert rows.count() == rows.select("topic", "partition", "offset").distinct().count() == log.count()
+
+
+def test_reconciliation_compares_by_value(spark):
+    # made-up messages about order 1 (user 3, first order, weekday 2, hour 9) and others
+    from orchard.functions.json_orders import decode_orders
+    from orchard.operators.reconcile import reconcile_orders
+
+    values = ['{"order_id":1,"user_id":"3","hour":9.0}', '{"order_id":"1","user_id":3,"eval_set":"train","order_dow":"x"}',
+              '{"order_id":1e1,"user_id":4}', '{"order_id":1.5}', '{"order_id":"one"}', '{"user_id":3}', "no message"]
+    orders = spark.createDataFrame([(1, 3, "prior", 1, 2, 9), (2, 3, "prior", 2, 2, 9)],
+                                   "order_id long, user_id long, eval_set string, order_number int, order_dow int, order_hour_of_day int")
+    decoded = decode_orders(spark.createDataFrame([(v,) for v in values], "value string"))
+    got = {r["order_id"]: tuple(r)[1:] for r in reconcile_orders(decoded, orders).collect()}
+    assert got == {1: (2, True, ["eval_set", "order_dow"]), 2: (0, True, []), 10: (1, False, [])}
