@@ -2,10 +2,13 @@
 
 Words are counted over all training documents. The counts go back to the documents in blocks of
 neighbouring ids, so a block gets each of its words once, and no task needs the whole vocabulary.
+The recurrent model starts from a few texts. Every task then goes on with all of its training texts,
+and the weights they reach are averaged.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -23,8 +26,10 @@ from orchard.session import run_folder
 END = b"\n end"
 BLOCK_IDS = 4096
 SMOOTHING = 0.1
-#: Words that the recurrent model tells apart, and training texts that it is fitted on at most.
-MODEL_WORDS, MODEL_TEXTS = 1024, 1000
+#: Words that the recurrent model tells apart, and texts that give the weights from which all tasks start.
+MODEL_WORDS, START_TEXTS = 1024, 1000
+#: Tokens that a task trains on at once, its step size, and the parts in which weights are averaged.
+PORTION, RATE, PARTS = 1 << 20, 0.01, 64
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -51,12 +56,55 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["block", "word", "n"])
 
 
+def _word_ids(text: str | None, rank: dict[bytes, int], rare: int) -> np.ndarray:
+    return np.array([rank.get(w, rare) for w in tokens_of(text)], np.int32)
+
+
+def fit_on_all(model: GatedModel, rank: dict[bytes, int], texts: DataFrame) -> int:
+    """Train ``model`` on every row of ``texts`` (one column) and return the number of tokens.
+
+    Each task goes on from the same weights; its result counts by its tokens.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((model, rank))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, rank = shared.value
+        own, held, size, n = copy.deepcopy(start), [], 0, 0
+        for batch in batches:
+            for text in batch.column(0):
+                held.append(_word_ids(text.as_py(), rank, own.rare))
+                size += len(held[-1])
+                if size >= PORTION:
+                    own.fit(held, passes=1, rate=RATE)
+                    held, size, n = [], 0, n + size
+        if held:
+            own.fit(held, passes=1, rate=RATE)
+            n += size
+        if n:
+            parts = np.array_split(own.flat(), PARTS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(PARTS), pa.int32()), pa.array([n] * PARTS, pa.int64()), pa.array(parts, pa.list_(pa.float32()))],
+                names=["part", "n", "w"])
+
+    def average(table: pa.Table) -> pa.Table:
+        n = table.column("n").to_numpy()
+        w = table.column("w").combine_chunks().flatten().to_numpy().reshape(len(n), -1)
+        mean = (n / n.sum()) @ w.astype(np.float64)
+        return pa.table({"part": table.column("part")[:1], "n": pa.array([n.sum()], pa.int64()), "w": pa.array([mean], pa.list_(pa.float64()))})
+
+    reached = texts.mapInArrow(train, "part int, n long, w array<float>")
+    rows = sorted(reached.groupBy("part").applyInArrow(average, "part int, n long, w array<double>").collect())
+    if not rows:
+        return 0
+    model.set_flat(np.concatenate([r["w"] for r in rows]))
+    return rows[0]["n"]
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, token counts, ``base_score`` and ``score`` (log10 probabilities).
 
     Null text counts as empty: its one token is the end. Rows without an id form a block of their
-    own. Other columns are ignored. The recurrent model is fitted on a bounded number of training
-    texts; the counts, also those that tell its rare words apart, cover all of them.
+    own. Other columns are ignored. The counts and the recurrent model both cover all training texts.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -76,8 +124,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     rank = {w: i for i, (w, _) in enumerate(top)}
     rare_mass = n - sum(c for _, c in top) + SMOOTHING * (v - len(top) + 1)
     model = GatedModel([c for _, c in top] or [1], rare_mass)
-    sample = bounded_sample(rows.where("training").select("id", "text"), "id", MODEL_TEXTS).collect()
-    model.fit([np.array([rank.get(w, model.rare) for w in tokens_of(r["text"])]) for r in sample])
+    sample = bounded_sample(rows.where("training").select("id", "text"), "id", START_TEXTS).collect()
+    if sample:
+        model.fit([_word_ids(r["text"], rank, model.rare) for r in sample])
+        fit_on_all(model, rank, rows.where("training").select("text"))
     shared = spark.sparkContext.broadcast((model, rank))
     total = math.log10(n + SMOOTHING * (v + 1))
 
