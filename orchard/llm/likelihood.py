@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orchard.llm.recurrent import GatedModel
 from orchard.llm.sampling import bounded_sample
-from orchard.session import run_folder
+from orchard.session import materialize, run_folder
 
 #: The end of a text. It holds a blank, so no word equals it.
 END = b"\n end"
@@ -100,17 +100,32 @@ def fit_on_all(model: GatedModel, rank: dict[bytes, int], texts: DataFrame) -> i
     return rows[0]["n"]
 
 
+def split_full_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` with every ``block`` of far more than ``BLOCK_IDS`` rows dealt out to several.
+
+    Rows of such blocks are stored with their new block, so each later read finds them in the same.
+    """
+    full = rows.groupBy("block").count().where(F.col("count") > 4 * BLOCK_IDS)
+    parts = {r["block"]: -(-r["count"] // BLOCK_IDS) for r in full.collect()}
+    if not parts:
+        return rows
+    listed = F.broadcast(rows.sparkSession.createDataFrame(list(parts.items()), "block long, parts long"))
+    dealt = rows.join(listed, "block").withColumn("block", F.xxhash64("block", F.floor(F.rand() * F.col("parts"))))
+    return rows.join(listed, "block", "left_anti").select(*rows.columns).unionByName(materialize(dealt.select(*rows.columns)))
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, token counts, ``base_score`` and ``score`` (log10 probabilities).
 
-    Null text counts as empty: its one token is the end. Rows without an id form a block of their
-    own. Other columns are ignored. The counts and the recurrent model both cover all training texts.
+    Null text counts as empty: its one token is the end. Rows without an id and
+    those that share one are dealt out to blocks of bounded size. Other columns are ignored. The counts and the recurrent model both cover all training texts.
     """
     spark = docs.sparkSession
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), (~F.coalesce(held_out, F.lit(False))).alias("training"),
         F.coalesce(F.floor(F.col(id_col) / BLOCK_IDS), F.lit(-(1 << 40))).cast("long").alias("block"),
     )
+    rows = split_full_blocks(rows)
     by_word = Window.partitionBy("word")
     counted = rows.select("block", "text", "training").mapInArrow(_count_words, "block long, word binary, n long")
     path = run_folder(spark, "word-counts")
