@@ -107,14 +107,16 @@ def fit_judge(examples: DataFrame):
     """A function from a feature array to a probability, and the least probability of each kind.
 
     ``examples`` has ``kind``, ``x`` and ``label``. At most ``TRAINING_ROWS`` of them, in the order
-    of their hash, are used: a third sets the limits, the rest fits the trees. A kind's limit is
+    of their hash, are drawn, and two thirds of those fit the trees. All other examples set the limits. A kind's limit is
     midway below the lowest score from which on ``LEAST_PRECISION`` of the held-out
     proposals were right, but at least a half; a kind never right gets none, and with one class only there is no judge (None).
     """
     key = F.xxhash64("kind", "x", "id")
     used = materialize(examples.withColumn("key", key).orderBy("key").limit(TRAINING_ROWS))
-    fit = used.where(F.pmod("key", F.lit(3)) != 0).select(array_to_vector("x").alias("features"), "label")
-    if fit.select("label").distinct().count() < 2:
+    last = used.agg(F.max("key")).first()[0]
+    fits = (F.col("key") <= F.lit(last)) & (F.pmod("key", F.lit(3)) != 0)
+    fit = used.where(fits).select(array_to_vector("x").alias("features"), "label")
+    if last is None or fit.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, minInstancesPerNode=10, seed=7).fit(fit)
     roots = [(t._call_java("rootNode"), w) for t, w in zip(model.trees, model.treeWeights)]
@@ -123,7 +125,7 @@ def fit_judge(examples: DataFrame):
         margin = reduce(lambda a, b: a + b, [_tree(root, x) * w for root, w in roots])
         return 1 / (1 + F.exp(-2 * margin))
 
-    held = used.where(F.pmod("key", F.lit(3)) == 0).select("kind", "label", F.floor(probability(F.col("x")) * 50).alias("bin"))
+    held = examples.withColumn("key", key).where(~fits).select("kind", "label", F.floor(probability(F.col("x")) * 50).alias("bin"))
     bins: dict[str, list] = {}
     for r in held.groupBy("kind", "bin").agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect():
         bins.setdefault(r["kind"], []).append((r["bin"], r["n"], r["right"]))
