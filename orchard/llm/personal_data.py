@@ -1,7 +1,9 @@
 """Personal data: wide patterns propose spans, boosted trees judge them by form and surroundings.
 
-Spans that pass a strict check (a checksum, a range, a digit count) always count. They also teach
-the trees: a proposal that touches a checked span is a positive example, any other a negative one.
+Spans that pass a strict check (a checksum, a range, a digit count) always count, as do accounts
+with right check digits and numbers that the text calls a phone. They also teach the trees: a
+proposal that touches or is one of them is a positive example, any other a negative one. Numbers laid
+out as a phone, but not called one, are neither.
 The trees then find spans of the same look that no strict form covers. They are turned into column
 expressions, so both steps run without Python on the executors.
 """
@@ -15,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.native import SPAN, joined, spans_of
+from orchard.llm.native import joined, spans_of
 from orchard.session import materialize
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
@@ -30,10 +32,13 @@ FORMS = [
 #: Wider forms, proposed to the trees.
 PROPOSALS = [
     ("number", r"(?<![0-9])\(?[0-9]{2,4}\)?[\x20./-]?[0-9]{2,4}[\x20./-]?[0-9]{3,}(?:[\x20-][0-9]{2,})*+"),
-    ("account", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}[A-Z0-9]{0,3}\b"),
+    ("account", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20[0-9]{1,3}|[A-Z0-9]{0,3})\b"),
     ("address", rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]+)*+"),
 ]
 CUES = r"(?i)(?:phone|tel|call|mobile|fax|mail|contact|card|visa|account|iban|ssn|number|born)[^A-Za-z]{0,8}$"
+#: Words before a phone number, and numbers that look like one without them.
+PHONE_CUE = r"(?i)\b(?:tele)?(?:phone|tel|call|mobile|cell|fax)(?:\x20(?:us|me|no|number|at|on|is)){0,2}[^A-Za-z0-9]{0,4}$"
+PHONE_LAYOUT = r"^(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-]?[0-9]{4}$"
 TRAINING_ROWS, TREES, DEPTH, LEAST_PRECISION = 20_000, 8, 3, 0.95
 
 
@@ -49,6 +54,24 @@ def passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), n), F.lit(0), add) % 10 == 0
 
 
+def passes_mod_97(account: Column) -> Column:
+    """Whether an account number's check digits are right: with its first four characters last and
+    letters as 10 to 35, it leaves 1 when divided by 97."""
+    plain = F.regexp_replace(account, " ", "")
+    turned = F.concat(F.substring(plain, 5, 1 << 20), F.substring(plain, 1, 4))
+
+    def add(rest: Column, c: Column) -> Column:
+        return F.when(c.between("0", "9"), rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+
+    return F.aggregate(F.split(turned, ""), F.lit(0), lambda rest, c: F.when(c == "", rest).otherwise(add(rest, c))) == 1
+
+
+def is_confirmed(kind: Column, value: Column, before: Column) -> Column:
+    """Whether a proposal's own check digits or the words before it tell what it is."""
+    phone = before.rlike(PHONE_CUE) & F.regexp_count(value, F.lit("[0-9]")).between(7, 15) & ~value.rlike(r"^(?:19|20)[0-9]{2}[./-]")
+    return F.when(kind == "account", passes_mod_97(value)).when(kind == "number", phone).otherwise(False)
+
+
 def is_valid(kind: str, value: Column) -> Column:
     """The strict check of a form."""
     if kind == "email":
@@ -86,8 +109,10 @@ def proposed(text: Column) -> Column:
 
     def described(s: Column) -> Column:
         start = F.greatest(s["start"] - 23, F.lit(1))
-        return F.struct(s.alias("span"), F.array(*features(
-            s["value"], F.substring(text, start, s["start"] + 1 - start), F.substring(text, s["end"] + 1, F.lit(4)))).alias("x"))
+        before = F.substring(text, start, s["start"] + 1 - start)
+        return F.struct(
+            s.alias("span"), F.array(*features(s["value"], before, F.substring(text, s["end"] + 1, F.lit(4)))).alias("x"),
+            is_confirmed(s["kind"], s["value"], before).alias("sure"))
 
     return F.struct(checked.alias("checked"), F.transform(wide, described).alias("wide"))
 
@@ -148,22 +173,25 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = materialize(docs.select(F.col(id_col).alias("id"), proposed(text).alias("p")).select("id", "p.*"))
+
+    def label(c: Column) -> Column:
+        open_ = (c["span"]["kind"] == "number") & c["span"]["value"].rlike(PHONE_LAYOUT)
+        return F.when(c["sure"] | _touches(c["span"], F.col("checked")), 1.0).when(~open_, 0.0)
+
     examples = found.where(F.size("wide") > 0).select(
         "id", F.explode(F.transform("wide", lambda c: F.struct(
-            c["span"]["kind"].alias("kind"), c["x"].alias("x"), _touches(c["span"], F.col("checked")).cast("double").alias("label")))).alias("e")
-    ).select("id", "e.*")
+            c["span"]["kind"].alias("kind"), c["x"].alias("x"), label(c).alias("label")))).alias("e")
+    ).select("id", "e.*").where("label is not null")
     judge = fit_judge(examples)
-    judged = F.array().cast(f"array<{SPAN}>")
-    if judge:
-        probability, limits = judge
+    probability, limits = judge or (lambda x: F.lit(0.0), {})
 
-        def chosen(c: Column) -> Column:
-            limit = F.lit(2.0)
-            for kind, at in limits.items():
-                limit = F.when(c["span"]["kind"] == kind, at).otherwise(limit)
-            return ~_touches(c["span"], F.col("checked")) & (probability(c["x"]) >= limit)
+    def chosen(c: Column) -> Column:
+        limit = F.lit(2.0)
+        for kind, at in limits.items():
+            limit = F.when(c["span"]["kind"] == kind, at).otherwise(limit)
+        return ~_touches(c["span"], F.col("checked")) & (c["sure"] | (probability(c["x"]) >= limit))
 
-        judged = F.transform(F.filter("wide", chosen), lambda c: c["span"])
+    judged = F.transform(F.filter("wide", chosen), lambda c: c["span"])
     return found.select(F.col("id").alias(id_col), "checked", judged.alias("judged"))
 
 
