@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import language, licenses, likelihood, packing, personal_data, pieces, quality, secret_scan, simhash, vectors
+from orchard.llm import (
+    language, licenses, likelihood, packing, personal_data, pieces, quality, secret_scan, simhash, url_filter, vector_codes, vectors,
+)
 from orchard.sources.tables import read_table
 
 
@@ -66,3 +68,13 @@ def personal_data_found(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and quality verdict of every document."""
     return quality.score_quality(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every usable embedding, with its label's error and the codebooks' digest."""
+    return vector_codes.report_codes(read_table(spark, data_dir, "embeddings"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page's address is allowed or blocked."""
+    return url_filter.judge_pages(read_table(spark, data_dir, "pages"))
