@@ -15,6 +15,8 @@ from orchard.operators.relational import global_row_number
 from orchard.session import materialize
 
 FANOUT = 8
+#: Consecutive rows that share a key when rows are joined to their group.
+BLOCK = 1000
 SLOTS = [f"slot{k}" for k in range(FANOUT)]
 
 
@@ -90,10 +92,16 @@ def prove_nodes(nodes: DataFrame, levels: list[DataFrame], above: DataFrame) ->
 
 
 def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Rows (group, node) with their ``place`` in the group and its ``size``; no group passes through one task."""
+    """Rows (group, node) with their ``place`` in the group and its ``size``; no group passes through one task.
+
+    A group's first rank and size are joined to its rows in blocks, so that no key has more rows than a block.
+    """
     ranked = global_row_number(rows, [F.col("group"), *[F.col(f"node.{c}") for c in order]])
-    extent = materialize(ranked.groupBy("group").agg(F.min("rank").alias("first"), F.count("*").alias("size")))
-    return ranked.join(extent, "group").select("group", (F.col("rank") - F.col("first")).alias("place"), "size", "node")
+    extent = ranked.groupBy("group").agg(F.min("rank").alias("first"), F.count("*").alias("size"))
+    block = lambda rank: F.floor(rank / BLOCK)
+    blocks = F.sequence(block(F.col("first")), block(F.col("first") + F.col("size") - 1))
+    return ranked.withColumn("block", block(F.col("rank"))).join(materialize(extent.withColumn("block", F.explode(blocks))), ["group", "block"]).select(
+        "group", (F.col("rank") - F.col("first")).alias("place"), "size", "node")
 
 
 def build_manifest(leaves: DataFrame, group_col: str, id_col: str, leaf_col: str) -> DataFrame:
