@@ -24,6 +24,8 @@ RULES = [
 ]
 #: Share of a host's score that it hands on, and number of links over which scores travel.
 DAMPING, STEPS = 0.85, 8
+#: Parts into which the pages of each host are split when they are joined to what is known of it.
+SHARES = 16
 #: Share of distrust in a host's score above which its pages are blocked.
 MOST_DISTRUST = 0.5
 ADDRESS = r"^(?s).*?://([^/?#]*)([^?#]*)"
@@ -92,6 +94,12 @@ def spread_scores(links: DataFrame, seeds: DataFrame, damping: float = DAMPING,
     return scores
 
 
+def _with_host(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``pages`` with the columns of ``hosts``, one row a host; the pages of a large host go to many tasks."""
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
+    return pages.join(hosts.withColumn("share", shares), ["host", "share"], "left")
+
+
 def judge_pages(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = RULES, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id, ``host``, ``path``, the ``rule`` that fits (or null) and the ``verdict``.
 
@@ -101,12 +109,13 @@ def judge_pages(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = RULES,
     long ones are read whole, repeated rows are judged each, and other columns are ignored.
     """
     host, path = host_and_path(F.col(url_col))
-    pages = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), F.col(html_col).alias("html"))
+    share = F.pmod(F.xxhash64(id_col, url_col), F.lit(SHARES)).cast("int")
+    pages = pages.select(F.col(id_col).alias("id"), share.alias("share"), host.alias("host"), path.alias("path"), F.col(html_col).alias("html"))
     ruled = materialize(_rules_of_hosts(pages.select("host").distinct(), rules))
     fitting = F.get(F.filter("rules", lambda r: F.col("path").startswith(r["path"])), F.lit(0))
-    judged = pages.join(ruled, "host", "left").select("id", "host", "path", fitting.alias("rule"))
-    share = lambda verdict: F.avg(F.when(F.col("rule.verdict") == verdict, 1.0).otherwise(0.0))
-    votes = materialize(judged.groupBy("host").agg(share("allow").alias("allow"), share("block").alias("block")))
+    judged = _with_host(pages, ruled).select("id", "share", "host", "path", fitting.alias("rule"))
+    votes_for = lambda verdict: F.avg(F.when(F.col("rule.verdict") == verdict, 1.0).otherwise(0.0))
+    votes = materialize(judged.groupBy("host").agg(votes_for("allow").alias("allow"), votes_for("block").alias("block")))
     seed = lambda kind, verdict: votes.where(F.col(verdict) > 0).select(F.lit(kind).alias("kind"), "host", F.col(verdict).alias("score"))
     links = materialize(host_links(pages, "html"))
     forward = links.select(F.lit("trust").alias("kind"), "a", "b", "n")
@@ -116,5 +125,5 @@ def judge_pages(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = RULES,
     hosts = materialize(spread.groupBy("host").agg(score("trust"), score("distrust")))
     trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
     by_host = F.when(distrust > MOST_DISTRUST * (trust + distrust), "block").otherwise("allow")
-    return judged.join(hosts, "host", "left").select(
+    return _with_host(judged, hosts).select(
         F.col("id").alias(id_col), "host", "path", "rule.rule", F.coalesce("rule.verdict", by_host).alias("verdict"), trust.alias("trust"), distrust.alias("distrust"))
