@@ -9,6 +9,7 @@ session's checkpoint root for every run.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from orchard.functions.json_orders import decode_orders
 from orchard.operators import offsets as off
 from orchard.operators.reconcile import reconcile_orders
-from orchard.session import run_folder
+from orchard.session import materialize, run_folder
+from orchard.sources.sinks import find_table, read_if_written
 from orchard.sources.tables import read_table, table_path
 from orchard.streaming import counts as sc
 from orchard.streaming import orders as so
@@ -64,6 +66,11 @@ def resume_unread_messages(spark: SparkSession, data_dir: str, group_id: str = G
     return off.unread_messages(_messages(spark, data_dir), saved, group_id, reset)
 
 
+def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-loss report: the messages that each consumer group had not read and no longer can."""
+    return off.lost_ranges(_messages(spark, data_dir), read_table(spark, data_dir, "saved_offsets"))
+
+
 # ---------------------------------------------------------------- stream jobs
 
 
@@ -157,6 +164,43 @@ def offset_range_audit(spark: SparkSession, data_dir: str, run_dir: str | None =
     return so.read_audit(spark, f"{run}/audit")
 
 
+def order_group_ingest_job(spark: SparkSession, data_dir: str, run_dir: str | None = None, group_id: str = GROUP_ID) -> DataFrame:
+    """Store the messages that a consumer group has not read yet and save its new positions.
+
+    Per topic partition: where the run started, the position saved after it and the messages it stored.
+    Positions are saved in ``positions`` of the run's folder after each batch. A later call with the same
+    folder goes on from there with a checkpoint of its own, whatever became of the last run.
+    """
+    run = run_dir or run_folder(spark, "group_ingest")
+    table, path, positions = f"{_run_database(spark, run)}.group_messages", f"{run}/group_messages", f"{run}/positions"
+    log = _messages(spark, data_dir)
+    columns = ["group_id", *off.PARTITION_KEYS, "offset", "committed_at"]
+
+    def commits() -> DataFrame:
+        saved = read_table(spark, data_dir, "saved_offsets", columns)
+        own = read_if_written(spark, positions)
+        return saved if own is None else saved.unionByName(own)
+
+    saved = commits()
+    latest = off.current_commits(saved, group_id).select(*off.PARTITION_KEYS, "committed_at")
+    starts = materialize(off.resume_positions(log, saved, group_id).join(latest, off.PARTITION_KEYS, "left"))
+    moved = starts.where(~F.col("saved_offset").eqNullSafe(F.col("start_offset")))  # no position yet, or one outside the log
+    so.save_positions(moved.select(*off.PARTITION_KEYS, F.col("start_offset").alias("offset"), "committed_at"), group_id, positions)
+    unread = _stream(spark, data_dir, "order_messages").join(starts.select(*off.PARTITION_KEYS, "start_offset"), off.PARTITION_KEYS)
+    checkpoint = f"{run}/checkpoints/{uuid.uuid4().hex[:12]}"
+    save = so.position_saver(positions, group_id, starts, log, lambda: spark.table(table))
+    so.run_until_caught_up(
+        unread.where("offset >= start_offset").drop("start_offset"),
+        so.ingest_batch_writer(table, f"{checkpoint}/batch_ranges", path, after=save),
+        checkpoint, "append", so.INGEST_TRIGGER_SECONDS)
+    after = off.resume_positions(log, commits(), group_id).select(*off.PARTITION_KEYS, F.col("start_offset").alias("next_offset"))
+    stored = spark.table(table).select(*off.MESSAGE_KEYS) if find_table(spark, table, path) else log.select(*off.MESSAGE_KEYS).limit(0)
+    counts = stored.join(starts.select(*off.PARTITION_KEYS, "start_offset"), off.PARTITION_KEYS).where("offset >= start_offset").groupBy(
+        *off.PARTITION_KEYS).agg(F.count("*").alias("n"))
+    return starts.join(after, off.PARTITION_KEYS).join(counts, off.PARTITION_KEYS, "left").select(
+        *off.PARTITION_KEYS, "start_offset", "next_offset", F.coalesce("n", F.lit(0)).alias("n_messages"))
+
+
 # Expected-result SQL (DuckDB dialect) for the batch jobs and the final results of the stream jobs.
 DECODE_CTE = """
 m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", "key", value FROM order_messages),
@@ -206,6 +250,21 @@ RESUME_OFFSETS_SQL = f"WITH {RESUME_CTE} SELECT * FROM r"
 RESUME_UNREAD_MESSAGES_SQL = f"""WITH {RESUME_CTE}
 SELECT m.topic, m."partition", m."offset", m."timestamp", m."key", m.value
 FROM (SELECT DISTINCT * FROM order_messages) m JOIN r USING (topic, "partition") WHERE m."offset" >= r.start_offset"""
+LOST_OFFSET_RANGES_SQL = """
+WITH l AS (SELECT DISTINCT topic, "partition", "offset" FROM order_messages),
+b AS (SELECT topic, "partition", min("offset") AS low, max("offset") AS high FROM l GROUP BY 1, 2),
+s AS (SELECT group_id, topic, "partition", arg_max("offset", (committed_at, "offset")) AS saved FROM saved_offsets GROUP BY 1, 2, 3),
+p AS (SELECT g.group_id, b.*, coalesce(s.saved, b.low) AS pos
+      FROM (SELECT DISTINCT group_id FROM saved_offsets) g CROSS JOIN b LEFT JOIN s USING (group_id, topic, "partition")),
+x AS (SELECT group_id, topic, "partition", low, unnest(range(pos, high + 1)) AS "offset" FROM p),
+m AS (SELECT x.*, x."offset" - row_number() OVER (PARTITION BY group_id, topic, "partition" ORDER BY x."offset") AS run
+      FROM x ANTI JOIN l USING (topic, "partition", "offset"))
+SELECT group_id, topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset, min("offset") < any_value(low) AS expired
+FROM m GROUP BY group_id, topic, "partition", run"""
+ORDER_GROUP_INGEST_JOB_SQL = f"""WITH {RESUME_CTE}
+SELECT r.topic, r."partition", r.start_offset, r.high_offset AS next_offset,
+  (SELECT count(DISTINCT m."offset") FROM order_messages m
+   WHERE m.topic = r.topic AND m."partition" = r."partition" AND m."offset" >= r.start_offset) AS n_messages FROM r"""
 SOCKET_RUNNING_WORD_COUNT_SQL = """SELECT word, COUNT(*) AS count FROM (
   SELECT unnest(string_split(value, ' ')) AS word FROM socket_lines) WHERE word <> '' GROUP BY word"""
 SOCKET_SLIDING_WORD_COUNT_SQL = """

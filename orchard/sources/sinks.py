@@ -19,6 +19,16 @@ def replace_table(df: DataFrame, table: str, path: str | None = None) -> DataFra
     return df.sparkSession.table(table)
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet rows in ``path``, or None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def find_table(spark: SparkSession, table: str, path: str | None = None) -> bool:
     """Whether ``table`` exists. If the catalog has lost it but ``path`` holds its rows, it is
     registered there again with all its partitions."""
@@ -26,12 +36,9 @@ def find_table(spark: SparkSession, table: str, path: str | None = None) -> bool
         return True
     if not path:
         return False
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
+    stored = read_if_written(spark, path)
+    if stored is None:
+        return False
     spark.catalog.createTable(table, path=path, source="parquet")
     if stored.columns and "PARTITIONED BY" in spark.sql(f"SHOW CREATE TABLE {table}").first()[0]:
         spark.catalog.recoverPartitions(table)

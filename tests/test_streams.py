@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import os
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,10 +105,29 @@ def test_ingest_exactly_once_across_batches_and_restart(spark, tmp_path):
     assert sorted(per_partition[0]) == [(10, 12, 2), (12, 13, 1), (13, 14, 1)]
     assert sorted(per_partition[1]) == [(3, 4, 1), (4, 5, 1)]
     # a replayed batch adds nothing
-    so.ingest_batch_writer(table, f"{run}/table")(_messages(spark, b1), 0)
+    so.ingest_batch_writer(table, f"{run}/cp/batch_ranges", f"{run}/table")(_messages(spark, b1), 0)
     assert spark.table(table).count() == 6
 
 
+def test_a_batch_reads_only_the_partitions_that_can_hold_its_offsets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(so, "BATCHES_LISTED", 1)
+    table, ranges = "ingest_test_pruned", f"{tmp_path}/ranges"
+    write = so.ingest_batch_writer(table, ranges, f"{tmp_path}/table")
+    for batch, first in enumerate([0, 10, 20]):
+        write(_messages(spark, [_msg(p, o, 1, "{}") for p in (0, 1) for o in range(first, first + 10)]), batch)
+
+    def partitions_read(lo, hi):
+        bounds = spark.createDataFrame([("orders", 0, lo, hi)], "topic string, partition int, lo long, hi long")
+        rows = so.stored_between(spark.table(table), bounds, so.listed_ranges(spark, table, ranges, 3), 3)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        return int(re.search(r"InMemoryFileIndex\((\d+) paths\)", plan)[1]), rows.count()
+
+    assert partitions_read(30, 39) == (0, 0)
+    assert partitions_read(12, 14) == (1, 6)
+    assert partitions_read(19, 20) == (2, 4)
+    assert so.listed_ranges(spark, table, f"{tmp_path}/none", 0).count() == 6  # taken from the table
+
+
 def test_resume_positions_clamp_and_reset(spark):
     log = _messages(spark, [_msg(0, o, 1, "{}") for o in range(10, 20)] + [_msg(1, 0, 1, "{}")])
     for saved_offset, start in [(5, 10), (15, 15), (20, 20), (25, 20)]:
@@ -132,7 +153,7 @@ def test_resume_positions_clamp_and_reset(spark):
 @pytest.mark.parametrize(
     "name",
     [
-        "order_message_decode", "order_bad_records", "order_log_reconciliation", "resume_offsets", "resume_unread_messages",
+        "order_message_decode", "order_bad_records", "order_log_reconciliation", "resume_offsets", "resume_unread_messages", "lost_offset_ranges", "order_group_ingest_job",
         "socket_running_word_count", "socket_sliding_word_count", "order_dow_tumbling_counts",
         "order_dow_sliding_counts", "order_id_sliding_counts", "orders_stream_to_table",
     ],
@@ -181,7 +202,9 @@ def test_join_long_tokens(spark):
 @pytest.mark.parametrize("value,order_id,day", [
     ('{"order_id":1,"day":1.10}', "1", "1.10"), ('\n\t{"order_id":-2.50,"day":1e3}', "-2.50", "1e3"),
     ('{"order_id":"a 1 \\" 2","day":7}', 'a 1 " 2', "7"), ('{"order_id":1} x', None, None), ('{"order_id":1},{"order_id":2}', None, None),
-    ("{'order_id':1}", None, None), ('{"order_id":NaN}', None, None), ('{"order_id":01}', None, None), ("[1]", None, None), ("null", None, None), ("", None, None), (None, None, None),
+    ("{'order_id':1}", None, None), ('{"order_id":NaN}', None, None), ('{"order_id":01}', None, None), ("[1]", None, None), ("null", None, None),
+    ('{"order_id":1}]', None, None), ('{"order_id":1}] junk', None, None), ('{"order_id":1}],[2', None, None), ('{1:2}', None, None),
+    ('{"order_id":{"x":1.50,"y":"2 3"},"day":"[1]"}', '{"x":1.50,"y":"2 3"}', "[1]"), ("", None, None), (None, None, None),
 ])
 def test_messages_are_read_strictly(spark, value, order_id, day):
     from orchard.functions.json_orders import decode_orders
@@ -220,3 +243,52 @@ def test_reconciliation_compares_by_value(spark):
     decoded = decode_orders(spark.createDataFrame([(v,) for v in values], "value string"))
     got = {r["order_id"]: tuple(r)[1:] for r in reconcile_orders(decoded, orders).collect()}
     assert got == {1: (2, True, ["eval_set", "order_dow"]), 2: (0, True, []), 10: (1, False, [])}
+
+
+def test_missing_ranges_in_blocks(spark):
+    held = [0, 1, 4, 5, 9, 10, 11, 30, 31, 33]
+    log = _messages(spark, [_msg(0, o, 1, "{}") for o in held + held[:3]] + [_msg(1, 7, 1, "{}")])
+    for block in (1, 4, 5, 1000):
+        assert sorted(tuple(r)[2:] for r in off.missing_ranges(log, block).collect()) == [(2, 4), (6, 9), (12, 30), (32, 33)]
+
+
+def test_lost_ranges_of_groups(spark):
+    log = _messages(spark, [_msg(0, o, 1, "{}") for o in (10, 11, 14)])
+    at = datetime.datetime(2026, 1, 1)
+    saved = spark.createDataFrame([("late", "orders", 0, 7, at), ("in a hole", "orders", 0, 13, at), ("done", "orders", 0, 20, at), ("new", "orders", 5, 1, at)],
+                                  "group_id string, topic string, partition int, offset long, committed_at timestamp")
+    got = {tuple(r) for r in off.lost_ranges(log, saved).collect()}
+    assert got == {("late", "orders", 0, 7, 10, True), ("late", "orders", 0, 12, 14, False),
+                   ("in a hole", "orders", 0, 13, 14, False), ("new", "orders", 0, 12, 14, False)}
+
+
+def test_a_stopped_consumer_resumes_from_its_saved_position(spark, tmp_path, monkeypatch):
+    data, run = f"{tmp_path}/in", f"{tmp_path}/run"
+    # The later offsets arrive first, so the position may not pass them until the earlier ones are stored.
+    files = [range(20, 30), range(10, 20), range(30, 40)]
+    for k, offsets in enumerate(files):
+        rows = _messages(spark, [_msg(0, o, 1, "[1]" if o % 7 else '{"order_id":1}') for o in offsets])
+        rows.coalesce(1).write.mode("append").parquet(f"{data}/order_messages.parquet")
+        time.sleep(1.1)
+    future = datetime.datetime(2100, 1, 1)  # a clock that was ahead
+    schema = "group_id string, topic string, partition int, offset long, committed_at timestamp"
+    spark.createDataFrame([("order-ingest", "orders", 0, 12, future), ("other", "orders", 0, 3, future)], schema).write.parquet(f"{data}/saved_offsets.parquet")
+    one_by_one = lambda s, folder, name: file_stream(s, f"{folder}/{name}.parquet", max_files_per_trigger=1)
+    monkeypatch.setattr(jobs, "_stream", one_by_one)
+    saved, save = [], so.save_positions
+
+    def stop_after_two(positions, group_id, folder):
+        save(positions, group_id, folder)
+        saved.append([r["offset"] for r in positions.collect()])
+        if len(saved) == 3:
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(so, "save_positions", stop_after_two)
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.order_group_ingest_job(spark, data, run)
+    assert saved == [[], [], [30]]  # before the run, after the later offsets, after the earlier ones
+    monkeypatch.setattr(so, "save_positions", save)
+    assert [tuple(r) for r in jobs.order_group_ingest_job(spark, data, run).collect()] == [("orders", 0, 30, 40, 10)]
+    assert [tuple(r) for r in jobs.order_group_ingest_job(spark, data, run).collect()] == [("orders", 0, 40, 40, 0)]
+    stored = spark.table(f"{jobs._run_database(spark, run)}.group_messages")
+    assert sorted(r["offset"] for r in stored.collect()) == list(range(12, 40))
