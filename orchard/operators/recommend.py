@@ -9,8 +9,8 @@ With valid ratings r(u, i) and N(u) the ``n`` users most similar to u:
 Norms cover all of a user's items, ratings are not centred and scores are not normalised, so a
 score can exceed the rating scale. Users sharing no item with anyone get no neighbours.
 
-Scale notes. The user-pair table is the expensive part: an item with n raters yields n(n-1)/2
-pairs. Pairs are built once and mirrored. The self-join is laid out in two dimensions over user
+Scale notes. Neighbours are found without a table of user pairs (see ``nearest``). That table is
+built only where it is the result: an item with n raters yields n(n-1)/2 pairs. Pairs are built once and mirrored. The self-join is laid out in two dimensions over user
 blocks (see ``_half_pairs``): each block pair is one task holding everything its user pairs
 share, so pair sums need no shuffle, and a hot item's pairs spread over all block pairs. Norms
 travel with the ratings into the join, so cosine needs no join against the (huge) pair table.
@@ -23,12 +23,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orchard.operators.nearest import SIM_DECIMALS, similar_users
 from orchard.operators.relational import aggregate_by_name, latest_by, top_k_per_group
 
 NEIGHBOURS = 5
 TOP_ITEMS = 50
 STRATEGY = "sum"
-SIM_DECIMALS = 9
 SCORE_DECIMALS = 6
 
 
@@ -138,6 +138,12 @@ def neighbors(similarity: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
     return top_k_per_group(similarity, ["user_id"], order, n).withColumn("rank", F.col("rank").cast("int"))
 
 
+def nearest_users(current: DataFrame, n: int = NEIGHBOURS, user_blocks: int | None = None) -> DataFrame:
+    """The rows of ``neighbors(user_cosine(current), n)``, without a row for every pair of users."""
+    blocks = user_blocks or default_user_blocks(current.sparkSession)
+    return neighbors(similar_users(current, n, blocks), n).select("user_id", "user_v", "cosine_sim", "rank")
+
+
 def unseen_candidates(nbrs: DataFrame, current: DataFrame) -> DataFrame:
     """Items a neighbour rated and the user did not: ``(user_id, user_v, cosine_sim, item_id, rating)``.
 
@@ -179,7 +185,7 @@ def top_items(scores: DataFrame, k: int = TOP_ITEMS, score_col: str = "last_scor
 def unseen_scores(current: DataFrame, n: int = NEIGHBOURS, strategy: str = STRATEGY,
                   user_blocks: int | None = None) -> DataFrame:
     """Score of every item that a user's ``n`` neighbours rated and the user did not."""
-    nbrs = neighbors(user_cosine(current, user_blocks), n)
+    nbrs = nearest_users(current, n, user_blocks)
     return item_scores(weighted_scores(unseen_candidates(nbrs, current)), strategy)
 
 
@@ -222,15 +228,16 @@ def hidden_ranks(marked: DataFrame, n: int = NEIGHBOURS, k: int = TOP_ITEMS) ->
 def bought_together(lines: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
     """Each product's ``n`` most similar others by the cosine of the orders that hold them.
 
-    ``lines`` has one row per ``(order_id, product_id)``. A product is to its orders what a user is
-    to the rated items, each with rating 1, so the pairs come from the same join; a product that is
-    in most orders has its pairs spread over many tasks.
+    ``lines`` has one row per ``(order_id, product_id)``. An order is small, so its pairs are built where
+    its lines lie and summed there before they are shuffled; a product in most orders costs no more.
     """
-    held = lines.select(F.col("product_id").alias("user_id"), F.col("order_id").alias("item_id"), F.lit(1.0).alias("rating"))
-    # Squared norms are order counts; rounding them back keeps equal similarities equal.
-    n_orders = lambda norm: F.round(F.col(norm) * F.col(norm))
-    similarity = F.col("shared_items") / F.sqrt(n_orders("nu") * n_orders("nv"))
-    pairs = _half_pairs(held).select("u", "v", "shared_items", similarity.alias("cosine_sim"))
+    orders = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    other = lines.select("order_id", F.col("product_id").alias("other_id"))
+    shared = lines.select("order_id", "product_id").join(other, "order_id").where("product_id < other_id").groupBy(
+        "product_id", "other_id").agg(F.count(F.lit(1)).alias("shared_items"))
+    both = shared.join(orders, "product_id").join(orders.select(F.col("product_id").alias("other_id"), F.col("orders").alias("others")), "other_id")
+    similarity = F.col("shared_items") / F.sqrt(F.col("orders") * F.col("others"))
+    pairs = both.select(F.col("product_id").alias("u"), F.col("other_id").alias("v"), "shared_items", similarity.alias("cosine_sim"))
     return neighbors(_mirror(pairs, ["shared_items", "cosine_sim"]), n).select(
         F.col("user_id").alias("product_id"),
         F.col("user_v").alias("other_id"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -201,3 +202,34 @@ def test_user_pairs_are_joined_once(spark, sf_small, capsys):
     cf.neighbors(cf.user_cosine(cf.current_ratings(spark.read.parquet(f"{sf_small}/ratings.parquet")))).explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "block_pair" in line]
     assert len(joins) == 1
+
+
+@pytest.mark.parametrize("kind", ["whole", "halves"])
+def test_nearest_users_equal_those_of_all_pairs(spark, kind, monkeypatch):
+    """Small blocks of items, so that pairs are given up; equal users, users of one item and a hot item among them."""
+    from orchard.operators import nearest
+
+    monkeypatch.setattr(nearest, "ITEMS_AT_ONCE", 8)
+    monkeypatch.setattr(nearest, "FEW", 0.5)
+    rng = np.random.default_rng(3)
+    rated = {(u, int(i)): int(rng.integers(1, 6)) for u in range(90) for i in rng.zipf(1.3, 12) % 60}
+    rated |= {(200 + u, i): i % 5 + 1 for u in range(9) for i in range(7)} | {(300, 1000): 5, (301, 59): 1}
+    rows = [(u, i, r / (2 if kind == "halves" else 1)) for (u, i), r in rated.items()]
+    current = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    expected = {tuple(r) for r in cf.neighbors(cf.user_cosine(current)).select("user_id", "user_v", "rank").collect()}
+    for blocks in (1, 4):
+        found = cf.nearest_users(current, user_blocks=blocks).select("user_id", "user_v", "rank").collect()
+        assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
+def test_few_pairs_of_users_are_summed_to_the_end(spark, data_root):
+    import pyarrow as pa
+
+    from orchard.operators import nearest
+
+    ratings = pa.Table.from_pandas(cf.current_ratings(spark.read.parquet(f"{data_root}/sf0.1/ratings.parquet")).toPandas())
+    lists = ratings.group_by("user_id").aggregate([("item_id", "list"), ("rating", "list")]).combine_chunks().to_batches()[0]
+    rows = nearest.Ratings(lists.column("item_id_list"), lists.column("rating_list").cast(pa.list_(pa.float64())))
+    everyone = np.arange(rows.users)
+    _, finished = nearest.similarities(rows, everyone, everyone, cf.NEIGHBOURS)
+    assert finished < 0.01 * rows.users**2
