@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.columns import split_keep_empty, split_words
+from orchard.operators.relational import top_k_per_group
 
 LABEL_SEPARATOR = "##@@##"
 MIN_DOC_FREQ = 2
@@ -91,6 +92,22 @@ def tf_idf(tf: DataFrame, idf: DataFrame) -> DataFrame:
     )
 
 
+def keywords(docs: DataFrame, k: int) -> DataFrame:
+    """``(doc_id, word, tf, weight, rank)``: the ``k`` words of each document with the largest TF-IDF above 0.
+
+    ``docs`` has one row per document with its ``tokens``. Words of one character and those of a single
+    document do not count. Words are counted in each task before they are shuffled, and only a document's
+    best ones are ranked.
+    """
+    n_docs = docs.count()
+    tf = docs.select("doc_id", F.explode("tokens").alias("word")).where(F.length("word") >= 2).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf"))
+    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= MIN_DOC_FREQ)
+    weight = F.col("tf") * F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1))
+    weighed = tf.join(df, "word").select("doc_id", "word", "tf", weight.alias("weight")).where("weight > 0")
+    ranked = top_k_per_group(weighed, ["doc_id"], [F.round("weight", 9).desc(), F.col("word").asc()], k)
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
 def segment(
     docs: DataFrame,
     dictionary: DataFrame,

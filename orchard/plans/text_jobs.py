@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.columns import join_long_tokens
 from orchard.operators import text as tx
+from orchard.operators.best_split import split_words
 from orchard.operators.relational import smallest_distinct
 from orchard.session import run_folder
 from orchard.sources.sinks import read_text_lines, write_text_lines
@@ -84,6 +85,19 @@ def news_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmented_news(spark, data_dir).select("doc_id", "sentence", join_long_tokens("seg", "/").alias("seg"))
 
 
+def news_best_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw article cut into its most likely words, and the longer ones joined by ``'/'``."""
+    docs = tx.distinct_docs(read_table(spark, data_dir, "news_raw", ["doc_id", "sentence"]))
+    split = split_words(docs, read_table(spark, data_dir, "seg_dict", ["word", "freq"]))
+    return split.select("doc_id", "words", join_long_tokens("words", "/").alias("seg"), "log_prob")
+
+
+def news_keywords_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that describe each labelled article best, by TF-IDF over the words themselves."""
+    docs = tx.distinct_docs(read_table(spark, data_dir, "news_labeled", ["doc_id", "sentence"])).where("sentence is not null")
+    return tx.keywords(tx.parse_labeled(docs).select("doc_id", "tokens"), k)
+
+
 def word_count_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count white-space separated words of all lines and write ``(word,count)`` lines.
 
@@ -112,6 +126,14 @@ PARSE_LABELED_NEWS_SQL = f"""WITH {LABELED_CTE}
 SELECT doc_id, CASE WHEN sentence IS NOT NULL THEN string_split(text, ' ') END AS tokens, label FROM p"""
 NEWS_FIRST300_SQL = "SELECT DISTINCT doc_id, sentence FROM news_labeled ORDER BY doc_id LIMIT 300"
 NEWS_TRAIN_TEST_SPLIT_SQL = "SELECT DISTINCT doc_id, doc_id % 5 = 4 AS is_test FROM news_labeled"
+NEWS_KEYWORDS_JOB_SQL = f"""WITH {LABELED_CTE},
+t AS (SELECT doc_id, unnest(string_split(text, ' ')) AS word FROM p WHERE sentence IS NOT NULL),
+tf AS (SELECT doc_id, word, count(*) AS tf FROM t WHERE length(word) >= 2 GROUP BY ALL),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+w AS (SELECT doc_id, word, tf, tf * ln(((SELECT count(*) FROM p WHERE sentence IS NOT NULL) + 1) / (df + 1)) AS weight
+      FROM tf JOIN df USING (word) WHERE df >= 2)
+SELECT doc_id, word, tf, weight, row_number() OVER (PARTITION BY doc_id ORDER BY round(weight, 9) DESC, word) AS rank
+FROM w WHERE weight > 0 QUALIFY rank <= 10"""
 SEGMENT_CTE = """
 d AS (SELECT DISTINCT doc_id, sentence FROM news_raw),
 w AS (SELECT DISTINCT lower(word) AS token FROM seg_dict WHERE length(word) >= 2),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import struct
 from collections import Counter
 
@@ -127,7 +128,7 @@ def test_term_tables_equal_brute_force(spark, sf_small):
 
 @pytest.mark.parametrize(
     "name",
-    ["parse_labeled_news", "news_first300", "news_train_test_split", "segment_tokens", "news_segment_job", "word_count_job"],
+    ["parse_labeled_news", "news_first300", "news_train_test_split", "segment_tokens", "news_segment_job", "word_count_job", "news_keywords_job"],
 )
 def test_matches_expected_sql(spark, sf_small, name):
     assert_matches(getattr(jobs, name)(spark, sf_small), sf_small, getattr(jobs, name.upper() + "_SQL"))
@@ -154,3 +155,36 @@ def test_day_gaps_must_look_like_numbers(spark):
 
     rows = spark.createDataFrame([(v,) for v in ("7.0", " 15.9 ", "", "7d", "NaN", "inf", None)], "v string")
     assert [r[0] for r in rows.select(day_gap(F.col("v"))).collect()] == [7.0, 15.0, 0.0, None, None, None, None]
+
+
+def _splits(run):
+    """All ways to cut ``run`` into pieces, those with longer pieces first."""
+    if not run:
+        yield ()
+    for n in range(len(run), 0, -1):
+        for rest in _splits(run[n:]):
+            yield (run[:n], *rest)
+
+
+def test_best_split_equals_a_search_over_all_splits(spark):
+    from orchard.operators.best_split import split_words
+
+    # Made-up dictionary and texts of five characters; equal frequencies give ties.
+    freq = {"汽车": 5, "咨询": 4, "热线": 4, "咨询热线": 3, "汽": 2, "车咨": 9, "询热": 4, "热": 4, "线汽车": 1, "询": 0, "线": 1}
+    rng = random.Random(4)
+    texts = ["汽车咨询热线 a SUV", "", None, " ,.", "咨询" * 3000 + "x", "T恤3汽"] + ["".join(rng.choice("汽车咨询热线 ") for _ in range(rng.randint(1, 11))) for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, sentence string").repartition(2)
+    found = {r["doc_id"]: r for r in split_words(docs, spark.createDataFrame(list(freq.items()), "word string, freq long")).collect()}
+    listed = {w: f for w, f in freq.items() if f >= 1}
+    weight = lambda w: math.log(listed.get(w, 1) / sum(listed.values()))
+    assert len(found) == len(texts) and found[0]["words"] == ["汽车", "咨询热线", "a", "suv"]
+    assert found[1]["words"] == [] and found[1]["log_prob"] == 0 and found[2]["words"] is None and found[2]["log_prob"] is None
+    assert found[4]["words"] == ["咨询"] * 3000 + ["x"] and found[5]["words"] == ["t", "恤", "3", "汽"]
+    for i, text in list(enumerate(texts))[6:]:
+        words, total = [], 0.0
+        for run in text.split():
+            options = [s for s in _splits(run) if all(len(w) == 1 or w in listed for w in s)]
+            sums = [sum(map(weight, s)) for s in options]
+            words += next(s for s, t in zip(options, sums) if t > max(sums) - 1e-9)
+            total += max(sums)
+        assert found[i]["words"] == words and found[i]["log_prob"] == pytest.approx(total)
