@@ -3,7 +3,7 @@
 Window counts are kept as counts per 2-second *pane* (the slide), and a window of length L is
 the sum of its L / slide panes. A record then touches one state row instead of L / slide of
 them (150 for a 5-minute window sliding every 2 s), and the expansion to windows happens once,
-on the final (already aggregated) pane table.
+on the final (already aggregated) pane table, after the last shuffle.
 
 Outputs are written by ``foreachBatch`` into one folder per batch id (``<out>/batch_id=<n>``),
 overwritten if the batch is replayed, so a retry never doubles anything. Progress and state are
@@ -18,11 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 PANE_SECONDS = 2
+#: Length of time whose windows of one key are summed in one task.
+SECTION_SECONDS = 3600
 
 
 def single_space_words(text_col: str = "value") -> Column:
@@ -123,28 +125,28 @@ def current_pane_counts(spark: SparkSession, out_dir: str, key_col: str) -> Data
 def panes_to_windows(panes: DataFrame, key_col: str, window_seconds: int, slide_seconds: int = PANE_SECONDS) -> DataFrame:
     """Sum pane counts into windows ``[s, s + window)`` for every ``s`` a multiple of the slide.
 
-    Each pane lies in ``window / slide`` windows; panes are the slide, so they tile each window.
+    A pane raises the count of the first window that holds it and lowers that of the first one after it.
+    Only these changes are shuffled; each key's running sum of them gives the windows from one change to
+    the next. Time is cut into sections, so that a frequent key is summed in many tasks; a pane whose
+    windows cross the border of a section starts anew behind it.
     """
     if window_seconds % slide_seconds:
         raise ValueError("window length must be a multiple of the slide")
-    per_window = window_seconds // slide_seconds
-    shifted = panes.select(
-        key_col,
-        "count",
-        F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("_j"),
-        F.unix_micros("pane_start").alias("_p"),
-    ).select(
-        F.timestamp_micros(F.col("_p") - F.col("_j") * F.lit(slide_seconds * 1_000_000)).alias("window_start"),
-        key_col,
-        "count",
-    )
-    return (
-        shifted.groupBy("window_start", key_col)
-        .agg(F.sum("count").alias("count"))
-        .select(
-            "window_start",
-            F.timestamp_micros(F.unix_micros("window_start") + F.lit(window_seconds * 1_000_000)).alias("window_end"),
-            key_col,
-            "count",
-        )
-    )
+    slide, length = slide_seconds * 1_000_000, window_seconds * 1_000_000
+    at = F.unix_micros("pane_start")
+    if length == slide:
+        return panes.select(F.col("pane_start").alias("window_start"), F.timestamp_micros(at + length).alias("window_end"), key_col, "count")
+    section_length = -(-max(SECTION_SECONDS * 1_000_000, length) // slide) * slide
+    section_of = lambda t: F.floor(t / section_length)
+    spans = panes.select(key_col, "count", (at - length + slide).alias("first"), (at + slide).alias("after")).withColumn(
+        "section", F.explode(F.sequence(section_of(F.col("first")), section_of(F.col("after") - slide))))
+    begin = F.col("section") * section_length
+    change = lambda t, n: F.struct(t.alias("at"), n.alias("change"))
+    changes = spans.select(key_col, "section", F.explode(F.array(
+        change(F.greatest("first", begin), F.col("count")), change(F.least("after", begin + section_length), -F.col("count")))).alias("c"))
+    summed = changes.groupBy(key_col, "section", "c.at").agg(F.sum("c.change").alias("change"))
+    in_order = Window.partitionBy(key_col, "section").orderBy("at")
+    steps = summed.select(key_col, "at", F.lead("at").over(in_order).alias("until"), F.sum("change").over(in_order).alias("count")).where("count > 0")
+    starts = F.explode(F.sequence("at", F.col("until") - slide, F.lit(slide))).alias("s")
+    return steps.select(key_col, "count", starts).select(
+        F.timestamp_micros("s").alias("window_start"), F.timestamp_micros(F.col("s") + length).alias("window_end"), key_col, "count")

@@ -6,7 +6,9 @@ import datetime
 import os
 import re
 import time
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,26 @@ def test_sliding_windows_membership(spark):
     assert starts == [2, 4, 6, 8, 10]
 
 
+@pytest.mark.parametrize("section", [10, 3600])
+def test_windows_are_summed_within_each_key_and_expanded_last(spark, section, monkeypatch):
+    monkeypatch.setattr(sc, "SECTION_SECONDS", section)
+    rng = np.random.default_rng(section)
+    at = {(int(t) * 2, f"k{rng.integers(3)}"): int(rng.integers(1, 9)) for t in rng.integers(0, 60, 50)}
+    start = datetime.datetime(2026, 1, 1, 0, 59)
+    rows = [(start + datetime.timedelta(seconds=t), k, n) for (t, k), n in at.items()]
+    windows = sc.panes_to_windows(spark.createDataFrame(rows, "pane_start timestamp, word string, count long"), "word", 10)
+    want = Counter()
+    for t, k, n in rows:
+        for j in range(5):
+            want[t - datetime.timedelta(seconds=2 * j), k] += n
+    found = windows.collect()
+    assert {(r["window_start"], r["word"]): r["count"] for r in found} == want and len(found) == len(want)
+    assert all(r["window_end"] - r["window_start"] == datetime.timedelta(seconds=10) for r in found)
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    last = min(plan.index(op) for op in ("Window", "Aggregate"))
+    assert plan.index("Generate explode(sequence(at") < last  # above, so after, all that needs a shuffle
+
+
 def _messages(spark, rows):
     """Order messages made up for the tests, including deliberately broken JSON."""
     return spark.createDataFrame(
