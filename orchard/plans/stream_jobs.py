@@ -105,12 +105,7 @@ def socket_sliding_word_count(spark: SparkSession, data_dir: str, run_dir: str |
 
 
 def _order_panes(spark: SparkSession, data_dir: str, key: str, run: str) -> DataFrame:
-    messages = so.distinct_messages(_stream(spark, data_dir, "order_messages"))
-    records = so.valid_records(messages, keep=["timestamp"]).where(F.col(key).isNotNull()).select("timestamp", key)
-    sc.run_until_caught_up(
-        sc.pane_counts(records, "timestamp", key), sc.batch_folder_writer(f"{run}/panes"), f"{run}/checkpoint"
-    )
-    return sc.current_pane_counts(spark, f"{run}/panes", key)
+    return so.count_orders(_stream(spark, data_dir, "order_messages"), key, f"{_run_database(spark, run)}.counted", run)
 
 
 def order_dow_tumbling_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

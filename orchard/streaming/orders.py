@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orchard.functions.json_orders import decode_orders
 from orchard.session import materialize
 from orchard.sources.sinks import append_table, find_table, read_if_written
-from orchard.streaming.counts import run_until_caught_up
+from orchard.streaming.counts import pane_counts, run_until_caught_up
 
 MESSAGE_KEYS = ["topic", "partition", "offset"]
 INGEST_COLUMNS = ["topic", "partition", "offset", "order_id", "user_id", "is_valid", "raw"]
@@ -101,15 +101,15 @@ def stored_between(stored: DataFrame, bounds: DataFrame, ranges: DataFrame, batc
 
 
 def ingest_batch_writer(table: str, ranges_dir: str, table_path: str | None = None, audit_dir: str | None = None,
-                        after: Callable[[DataFrame, int], None] | None = None):
-    """``foreachBatch`` function: exactly-once append of decoded messages, then list and audit.
+                        after: Callable[[DataFrame, int], None] | None = None, decode: Callable[[DataFrame], DataFrame] = decoded_ids):
+    """``foreachBatch`` function: exactly-once append of messages, then list and audit.
 
-    ``after`` is called with the batch's offset bounds (topic, partition, lo, hi) once all is stored.
+    ``decode`` gives the rows to store; they keep the messages' keys. ``after`` is called with the batch's offset bounds (topic, partition, lo, hi) once all is stored.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = decoded_ids(batch).dropDuplicates(MESSAGE_KEYS).persist()
+        rows = decode(batch).dropDuplicates(MESSAGE_KEYS).persist()
         try:
             bounds = materialize(rows.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")))
             ranges = listed_ranges(spark, table, ranges_dir, batch_id) if find_table(spark, table, table_path) else None
@@ -150,6 +150,29 @@ def ingest_stream(
     return messages.sparkSession.table(table)
 
 
+def count_orders(messages: DataFrame, key: str, table: str, run: str) -> DataFrame:
+    """Valid messages per 2-second pane and value of their field ``key``: ``pane_start, <key>, count``.
+
+    Copies are told by the table of messages counted so far, not by the stream's memory, which stays empty
+    however long the stream runs. Each batch's own counts go to ``<run>/panes/batch_id=<n>``. Those of late
+    messages are corrections to earlier panes, so they count in full, however late; panes are summed over
+    all batches. A restart on the same ``run`` goes on from there.
+    """
+    spark = messages.sparkSession
+
+    def write_counts(_: DataFrame, batch_id: int) -> None:
+        counts = pane_counts(spark.table(table).where(F.col("batch_id") == batch_id), "timestamp", key)
+        counts.write.mode("overwrite").parquet(f"{run}/panes/batch_id={batch_id}")
+
+    keep = lambda batch: valid_records(batch, [*MESSAGE_KEYS, "timestamp"]).where(F.col(key).isNotNull()).select(*MESSAGE_KEYS, "timestamp", key)
+    writer = ingest_batch_writer(table, f"{run}/checkpoint/batch_ranges", f"{run}/counted", after=write_counts, decode=keep)
+    run_until_caught_up(messages, writer, f"{run}/checkpoint", "append")
+    counts = read_if_written(spark, f"{run}/panes")
+    if counts is None:
+        return spark.createDataFrame([], f"pane_start timestamp, {key} string, count long")
+    return counts.groupBy("pane_start", key).agg(F.sum("count").alias("count"))
+
+
 def save_positions(positions: DataFrame, group_id: str, positions_dir: str) -> None:
     """Append rows (topic, partition, offset, committed_at) to a group's saved positions.
 

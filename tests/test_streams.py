@@ -314,3 +314,18 @@ def test_a_stopped_consumer_resumes_from_its_saved_position(spark, tmp_path, mon
     assert [tuple(r) for r in jobs.order_group_ingest_job(spark, data, run).collect()] == [("orders", 0, 40, 40, 0)]
     stored = spark.table(f"{jobs._run_database(spark, run)}.group_messages")
     assert sorted(r["offset"] for r in stored.collect()) == list(range(12, 40))
+
+
+def test_late_and_repeated_orders_count_once_without_stream_state(spark, tmp_path):
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    os.makedirs(src)
+    order = lambda offset, second, dow: _msg(0, offset, second, f'{{"order_dow":{dow}}}')
+    batches = [[order(1, 1, 3), order(2, 50, 3)], [order(3, 0, 3), order(1, 1, 3), order(4, 1, '"3"')], [order(2, 50, 3), _msg(0, 5, 1, "[1]")]]
+    for k, rows in enumerate(batches):
+        _add_file(spark, src, f"b{k}", _messages(spark, rows), 1_000_000 + 100 * k)
+    stream = lambda: file_stream(spark, src, "*.parquet", max_files_per_trigger=1)
+    for _ in range(2):  # a restart adds nothing
+        panes = so.count_orders(stream(), "order_dow", "counted_test_orders", run)
+        assert {(r["pane_start"].second, r["order_dow"]): r["count"] for r in panes.collect()} == {(0, "3"): 3, (50, "3"): 1}
+    assert not os.path.exists(f"{run}/checkpoint/state")
+    assert spark.read.parquet(f"{run}/panes/batch_id=1").count() == 1
