@@ -158,7 +158,11 @@ def fit_kmeans(vectors: DataFrame, features_col: str = "tfidf", k: int = KMEANS_
     """Euclidean k-means with parallel k-means++ initialisation; ``assigned`` adds ``cluster``."""
     km = KMeans(featuresCol=features_col, predictionCol="cluster", k=k, maxIter=max_iter, initSteps=init_steps,
                 seed=seed, initMode="k-means||", distanceMeasure="euclidean")
-    model = km.fit(vectors)
+    return assign_clusters(km.fit(vectors), vectors)
+
+
+def assign_clusters(model: KMeansModel, vectors: DataFrame) -> Clustering:
+    """``vectors`` with the ``cluster`` that a fitted model gives them."""
     return Clustering(model, model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int")))
 
 
@@ -221,6 +225,12 @@ class ReorderModel:
     features: list[str]
 
 
+def split_pairs(vectors: DataFrame, key_cols: tuple[str, ...] = ("user_id", "product_id"), percent: int = TRAIN_PERCENT) -> tuple[DataFrame, DataFrame]:
+    """Rows to fit on and held-out rows, told by a hash of their keys, with the feature vector ``fv``."""
+    data = vectors.withColumn("fv", array_to_vector("features")).withColumn("_train", is_training_pair(*key_cols, percent=percent))
+    return data.where("_train").drop("_train"), data.where(~F.col("_train")).drop("_train")
+
+
 def fit_logreg(vectors: DataFrame, features: list[str], key_cols: tuple[str, ...] = ("user_id", "product_id"),
                max_iter: int = LOGREG_MAX_ITER, percent: int = TRAIN_PERCENT, penalty: float = 0.0,
                l1_share: float = 0.0) -> ReorderModel:
@@ -230,9 +240,7 @@ def fit_logreg(vectors: DataFrame, features: list[str], key_cols: tuple[str, ...
 
     ``vectors`` has ``features: array<double>`` and ``label: double``.
     """
-    data = vectors.withColumn("fv", array_to_vector("features")).withColumn("_train", is_training_pair(*key_cols, percent=percent))
-    train = data.where("_train").drop("_train")
-    test = data.where(~F.col("_train")).drop("_train")
+    train, test = split_pairs(vectors, key_cols, percent)
     lr = LogisticRegression(featuresCol="fv", labelCol="label", maxIter=max_iter, regParam=penalty, elasticNetParam=l1_share)
     return ReorderModel(lr.fit(train), train, test, features)
 

@@ -6,6 +6,8 @@ Results that are model parameters (weights, loss history, centres) are small by
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from orchard.operators.baskets import REORDER_FEATURES, distinct_orders, feature
 from orchard.operators.text import segment
 from orchard.plans import basket_jobs, text_jobs
 from orchard.session import materialize, run_folder
+from orchard.sources.saved import saved_once, tables_version
 from orchard.sources.sinks import save_report
 from orchard.sources.tables import catalog_source, read_table
 
@@ -105,14 +108,21 @@ def label_raw_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clustering(spark: SparkSession, data_dir: str) -> m.Clustering:
-    return _cluster_docs(spark, text_jobs.labeled_docs(spark, data_dir).where(F.col("sentence").isNotNull()))
+    """The clustering of the labelled articles, fitted once for a state of the table and then loaded."""
+    def fit(folder: str) -> None:
+        vectors = _article_vectors(spark, text_jobs.labeled_docs(spark, data_dir).where(F.col("sentence").isNotNull()))
+        vectors.write.parquet(f"{folder}/vectors")
+        m.fit_kmeans(vectors).model.save(f"{folder}/model")
 
+    folder = saved_once(spark, "news_clusters", tables_version(spark, data_dir, ["news_labeled"]), fit)
+    return m.assign_clusters(KMeansModel.load(f"{folder}/model"), spark.read.parquet(f"{folder}/vectors"))
 
-def _cluster_docs(spark: SparkSession, docs: DataFrame) -> m.Clustering:
+
+def _article_vectors(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Stored TF-IDF vectors; the starting centres depend on the order of the rows, so every fit reads them in the same one."""
     vectors = m.tfidf_vectors(docs.select("doc_id", "tokens")).select("doc_id", "tfidf")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The starting centres depend on the order of the rows, so every fit reads them in the same one.
-    return m.fit_kmeans(materialize(vectors.repartition(parts, "doc_id").sortWithinPartitions("doc_id")))
+    return materialize(vectors.repartition(parts, "doc_id").sortWithinPartitions("doc_id"))
 
 
 def news_kmeans_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +159,7 @@ def cluster_raw_news(spark: SparkSession, data_dir: str, report_dir: str | None
     """
     source = catalog_source(spark, data_dir, ["news_raw", "seg_dict"])
     docs = text_jobs.segmented_news(spark, source).where(F.col("sentence").isNotNull())
-    clustering = _cluster_docs(spark, docs.select("doc_id", F.col("seg").alias("tokens")))
+    clustering = m.fit_kmeans(_article_vectors(spark, docs.select("doc_id", F.col("seg").alias("tokens"))))
     _report_clusters(spark, clustering, report_dir or run_folder(spark, "raw_news_clusters"))
     return clustering.assigned.select("doc_id", "cluster")
 
@@ -169,9 +179,23 @@ def news_kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reorder model
 
 
+def _saved_reorder_model(spark: SparkSession, data_dir: str) -> str:
+    """The folder with the reorder model's ``vectors``, ``model`` and ``loss``, fitted once for a state of its tables."""
+    def fit(folder: str) -> None:
+        vectors = materialize(basket_jobs.reorder_feature_vectors(spark, data_dir), spread=True)
+        vectors.write.parquet(f"{folder}/vectors")
+        model = m.fit_logreg(vectors, REORDER_FEATURES).model
+        model.save(f"{folder}/model")
+        history = [(i, float(v)) for i, v in enumerate(model.summary.objectiveHistory)]
+        save_report(spark.createDataFrame(history, "iteration int, loss double"), f"{folder}/loss")
+
+    return saved_once(spark, "reorder_model", tables_version(spark, data_dir, ["basket_orders", "prior_lines", "train_lines"]), fit)
+
+
 def _reorder_model(spark: SparkSession, data_dir: str) -> m.ReorderModel:
-    vectors = materialize(basket_jobs.reorder_feature_vectors(spark, data_dir), spread=True)
-    return m.fit_logreg(vectors, REORDER_FEATURES)
+    folder = _saved_reorder_model(spark, data_dir)
+    train, test = m.split_pairs(spark.read.parquet(f"{folder}/vectors"))
+    return m.ReorderModel(LogisticRegressionModel.load(f"{folder}/model"), train, test, REORDER_FEATURES)
 
 
 def _auc_report(spark: SparkSession, fitted: m.ReorderModel) -> DataFrame:
@@ -200,8 +224,7 @@ def reorder_logreg_job(spark: SparkSession, data_dir: str, report_dir: str | Non
 
 def reorder_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objective value after each optimiser iteration."""
-    history = _reorder_model(spark, data_dir).model.summary.objectiveHistory
-    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, loss double")
+    return spark.read.parquet(f"{_saved_reorder_model(spark, data_dir)}/loss")
 
 
 def reorder_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,18 +29,6 @@ INGEST_TRIGGER_SECONDS = 5
 BATCHES_LISTED = 1000
 
 
-def distinct_messages(messages: DataFrame, horizon: str | None = None) -> DataFrame:
-    """One row per ``(topic, partition, offset)`` in a stream (redelivered copies dropped).
-
-    Without ``horizon`` every key stays in state, so a copy is recognised however late it comes.
-    With a horizon such as ``'1 hour'`` state is bounded: keys are forgotten once the event-time
-    watermark passes them by that much, and records older than the watermark are dropped.
-    """
-    if horizon is None:
-        return messages.dropDuplicates(MESSAGE_KEYS)
-    return messages.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEYS)
-
-
 def decoded_ids(messages: DataFrame) -> DataFrame:
     """Messages reduced to their key, the two ids, validity and raw text of bad messages."""
     decoded = decode_orders(messages, keep=MESSAGE_KEYS)

@@ -294,3 +294,36 @@ def test_regularisation_settings_are_compared(spark, sf_small):
     free = jobs.reorder_auc(spark, sf_small).first()
     assert abs(rows[0.0, 0.0]["auc_test"] - free["auc_test"]) < 1e-9
     assert sum(abs(w) for w in rows[0.1, 1.0]["weights"]) < sum(abs(w) for w in rows[0.0, 0.0]["weights"])
+
+
+def test_reports_load_one_fit_until_the_tables_change(spark, sf_small, tmp_path, monkeypatch):
+    from orchard.operators import models
+    from orchard.plans import model_jobs
+
+    fits = []
+    fit = models.fit_logreg
+    monkeypatch.setattr(models, "fit_logreg", lambda *a, **b: fits.append(1) or fit(*a, **b))
+    for name in ("basket_orders", "prior_lines", "train_lines"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    loss = model_jobs.reorder_loss_history(spark, str(tmp_path)).collect()
+    auc = model_jobs.reorder_auc(spark, str(tmp_path)).collect()
+    assert len(fits) == 1 and len(loss) > 1
+    elsewhere = model_jobs.reorder_auc(spark, sf_small).collect()  # the same rows, read in another order
+    assert tuple(auc[0]) == pytest.approx(tuple(elsewhere[0]))
+    seen = len(fits)
+    spark.read.parquet(f"{sf_small}/train_lines.parquet").limit(5).write.mode("append").parquet(f"{tmp_path}/train_lines.parquet")
+    model_jobs.reorder_auc(spark, str(tmp_path)).collect()
+    assert len(fits) == seen + 1
+
+
+def test_half_written_results_are_not_loaded(spark):
+    from orchard.sources.saved import saved_once
+
+    def broken(folder):
+        spark.range(1).write.parquet(f"{folder}/rows")
+        raise RuntimeError("stopped for the test")
+
+    with pytest.raises(RuntimeError):
+        saved_once(spark, "test", "1", broken)
+    first = saved_once(spark, "test", "1", lambda folder: spark.range(3).write.parquet(f"{folder}/rows"))
+    assert saved_once(spark, "test", "1", broken) == first and spark.read.parquet(f"{first}/rows").count() == 3
