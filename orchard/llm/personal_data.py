@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.native import joined, spans_of
+from orchard.llm.native import blocks_of, joined, let, piece, spans_of, touching
 from orchard.session import materialize
 
 _LOCAL = r"[A-Za-z0-9._%+-]"
@@ -25,7 +25,7 @@ _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 #: Strict forms in rank order. An address starts where its characters do, or where the last match ended.
 FORMS = [
     ("email", rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"),
-    ("ip", r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+    ("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     ("card", r"[0-9](?:[\x20-]?[0-9])++"),
     ("phone", r"\+[0-9][\x20().0-9-]+[0-9]"),
 ]
@@ -96,10 +96,6 @@ def features(value: Column, before: Column, after: Column) -> list[Column]:
     ]
 
 
-def _touches(s: Column, others: Column) -> Column:
-    return F.exists(others, lambda k: (s["start"] < k["end"]) & (k["start"] < s["end"]))
-
-
 def proposed(text: Column) -> Column:
     """Struct of the checked spans and of all proposals with their features."""
     checked = F.concat(*[
@@ -107,14 +103,19 @@ def proposed(text: Column) -> Column:
     ])
     wide = F.concat(*[spans_of(text, p, k, len(FORMS) + i) for i, (k, p) in enumerate(PROPOSALS)])
 
-    def described(s: Column) -> Column:
-        start = F.greatest(s["start"] - 23, F.lit(1))
-        before = F.substring(text, start, s["start"] + 1 - start)
-        return F.struct(
-            s.alias("span"), F.array(*features(s["value"], before, F.substring(text, s["end"] + 1, F.lit(4)))).alias("x"),
-            is_confirmed(s["kind"], s["value"], before).alias("sure"))
+    def described(x: Column) -> Column:
+        def one(s: Column, i: Column) -> Column:
+            start = F.greatest(s["start"] - 24, F.lit(0))
+            before = piece(x["blocks"], start, s["start"] - start)
+            return F.struct(
+                s.alias("span"), F.array(*features(s["value"], before, piece(x["blocks"], s["end"], F.lit(4)))).alias("x"),
+                is_confirmed(s["kind"], s["value"], before).alias("sure"), F.get(x["touching"], i).alias("touches"))
+
+        return F.struct(x["checked"].alias("checked"), F.transform(x["wide"], one).alias("wide"))
 
-    return F.struct(checked.alias("checked"), F.transform(wide, described).alias("wide"))
+    with_touching = lambda s: F.struct(
+        s["checked"].alias("checked"), s["wide"].alias("wide"), blocks_of(text).alias("blocks"), touching(s["wide"], s["checked"]).alias("touching"))
+    return let(let(F.struct(checked.alias("checked"), wide.alias("wide")), with_touching), described)
 
 
 def _check(kind: str):
@@ -176,7 +177,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def label(c: Column) -> Column:
         open_ = (c["span"]["kind"] == "number") & c["span"]["value"].rlike(PHONE_LAYOUT)
-        return F.when(c["sure"] | _touches(c["span"], F.col("checked")), 1.0).when(~open_, 0.0)
+        return F.when(c["sure"] | c["touches"], 1.0).when(~open_, 0.0)
 
     examples = found.where(F.size("wide") > 0).select(
         "id", F.explode(F.transform("wide", lambda c: F.struct(
@@ -189,7 +190,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         limit = F.lit(2.0)
         for kind, at in limits.items():
             limit = F.when(c["span"]["kind"] == kind, at).otherwise(limit)
-        return ~_touches(c["span"], F.col("checked")) & (c["sure"] | (probability(c["x"]) >= limit))
+        return ~c["touches"] & (c["sure"] | (probability(c["x"]) >= limit))
 
     judged = F.transform(F.filter("wide", chosen), lambda c: c["span"])
     return found.select(F.col("id").alias(id_col), "checked", judged.alias("judged"))

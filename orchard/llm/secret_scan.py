@@ -7,10 +7,12 @@ done by column expressions in one scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orchard.llm.native import joined, let, redacted, spans_of
+from orchard.llm.native import joined, let, redacted, spans_of, touching
 
 #: kind and pattern, in rank order.
 FORMS = [
@@ -37,7 +39,12 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
     counts one character in and one out.
     """
     weight = lambda c: F.when(c > 0, c * F.log2(c)).otherwise(0.0)
-    code = lambda i: F.least(F.ascii(F.substring(value, i, F.lit(1))), F.lit(127))
+    codes = F.transform(F.split(value, ""), lambda c: F.least(F.ascii(c), F.lit(127)))
+    return let(codes, lambda c: _peak_of_codes(c, F.length(value), window, weight))
+
+
+def _peak_of_codes(codes: Column, length: Column, window: int, weight: Callable[[Column], Column]) -> Column:
+    code = lambda i: F.get(codes, i - 1)
 
     def step(s: Column, i: Column) -> Column:
         def moved(x: Column) -> Column:
@@ -55,7 +62,7 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
         return let(F.struct(code(i).alias("new"), old.alias("old")), moved)
 
     start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: s["best"])
+    return F.aggregate(F.sequence(F.lit(1), length), start, step, lambda s: s["best"])
 
 
 def is_random(value: Column) -> Column:
@@ -77,7 +84,7 @@ def secret_spans(text: Column) -> tuple[Column, Column]:
 
 
 def _apart(spans: Column, known: Column) -> Column:
-    return F.filter(spans, lambda s: ~F.exists(known, lambda k: (s["start"] < k["end"]) & (k["start"] < s["end"])))
+    return let(touching(spans, known), lambda t: F.filter(spans, lambda s, i: ~F.get(t, i)))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
