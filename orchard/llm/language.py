@@ -167,12 +167,15 @@ def fit(texts: list[tuple[str, str]], passes: int = 8, seed: int = 1) -> Tagger
 
 
 def labelled_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> list[tuple[str, str]]:
-    """At most ``TEXTS_PER_LANGUAGE`` texts of each language, by the order of a hash of their ids."""
+    """At most ``TEXTS_PER_LANGUAGE`` texts of each language, by the order of a hash of their ids.
+
+    Of rows that repeat an id and language only one is sent, however many there are.
+    """
     key = F.xxhash64(F.col(id_col).cast("string"))
     rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), key.alias("key"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("key", "id"))
     chosen = rows.withColumn("rank", rank).where(F.col("rank") <= TEXTS_PER_LANGUAGE).select("id").distinct()
-    found = docs.join(F.broadcast(chosen), docs[id_col] == chosen["id"], "left_semi").select(text_col, lang_col)
+    found = docs.join(F.broadcast(chosen), docs[id_col] == chosen["id"], "left_semi").groupBy(id_col, lang_col).agg(F.min(text_col).alias("text")).select("text", lang_col)
     return sorted((t, lang) for t, lang in found.collect() if t is not None and lang is not None)
 
 

@@ -198,9 +198,8 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Of rows that repeat an id one stays. Rows without an id stay as they are.
     """
     found = group_near_duplicates(docs, id_col, text_col)
-    keep = found.where(F.col(id_col) == F.col("component_id")).groupBy(F.col(id_col).alias("kept_id")).count()
-    keep = materialize(keep)
-    kept = docs.join(keep.select("kept_id"), docs[id_col] == F.col("kept_id"), "left_semi")
+    keep = materialize(found.where(F.col(id_col) == F.col("component_id")).groupBy(id_col).count())
+    kept = docs.join(keep.select(id_col), id_col, "left_semi")
     if keep.where("count > 1").limit(1).count():
         kept = kept.dropDuplicates([id_col])
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    return kept.select(*docs.columns).unionByName(docs.where(F.col(id_col).isNull()))

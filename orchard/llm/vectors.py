@@ -137,43 +137,46 @@ def _compare(cosine: float):
     return links
 
 
+def _linked(classes: DataFrame, cosine: float) -> DataFrame:
+    """Links and components of different vectors of one length: rows (key, n_links, component_id)."""
+    total = classes.count()
+    sample = bounded_sample(classes.select("id", "v"), "id", SAMPLE).toArrow().column("v").combine_chunks()
+    depth = min(max(math.ceil(math.log(total / LEAF, SHRINK)), 0), int(math.log2(SAMPLE)) - 3)
+    forest = Forest(_unit(sample), depth, cosine)
+
+    def leaves_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(forest.leaves(_unit(batch.column("v")))[1])], names=["leaf"])
+
+    full = classes.select("v").mapInArrow(leaves_of, "leaf long").groupBy("leaf").count().where(F.col("count") > 4 * LEAF)
+    parts = {r["leaf"]: -(-r["count"] // (2 * LEAF)) for r in full.collect()}  # at most one for 4 * LEAF rows
+    kind = classes.schema["v"].dataType.simpleString()
+    placed = classes.select("id", "n", "v").mapInArrow(_rows_in_leaves(forest, parts), f"leaf long, i long, j long, home boolean, guest boolean, id long, n long, v {kind}, leaves array<int>")
+    found = materialize(placed.groupBy("leaf", "i", "j").applyInArrow(_compare(cosine), "id long, links long, low long"))
+    groups = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
+    return classes.select("key", "id", "n").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(
+        groups, F.col("id") == F.col("node"), "left").select(
+        "key", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+
+
 def group_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = COSINE) -> DataFrame:
     """One row per row of ``vectors``: id, ``n_links``, ``component_id`` and ``kept``.
 
-    Null, empty and zero vectors and those with null or non-finite components link with nothing, as
-    do vectors of another length than most. Equal vectors are compared once and counted each. Other
-    columns are ignored.
+    Null, empty and zero vectors and those with null or non-finite components link with nothing. Only
+    vectors of equal length can be compared; each length that occurs has a forest of its own. Equal
+    vectors are compared once and counted each. Other columns are ignored.
     """
     v = F.col(vector_col)
     usable = v.isNotNull() & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(v, lambda x: x != 0)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.when(F.coalesce(usable, F.lit(False)), v).alias("v"))
-    width = rows.where("v is not null").groupBy(F.size("v").alias("w")).count().orderBy(F.desc("count"), "w").first()
-    keyed = materialize(rows.select("id", F.when(F.size("v") == (width["w"] if width else 0), F.struct(F.xxhash64("v").alias("a"), F.xxhash64(F.lit(1), "v").alias("b"))).alias("key"), "v"))
+    keyed = materialize(rows.select("id", F.when(F.col("v").isNotNull(), F.struct(F.xxhash64("v").alias("a"), F.xxhash64(F.lit(1), "v").alias("b"))).alias("key"), "v"))
     classes = materialize(keyed.where("key is not null and id is not null").groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.first("v").alias("v")))
-    total = classes.count()
-    alone = keyed.select("id", "key")
-    if total:
-        sample = bounded_sample(classes.select("id", "v"), "id", SAMPLE).toArrow().column("v").combine_chunks()
-        depth = min(max(math.ceil(math.log(total / LEAF, SHRINK)), 0), int(math.log2(SAMPLE)) - 3)
-        forest = Forest(_unit(sample), depth, cosine)
-
-        def leaves_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.RecordBatch.from_arrays([pa.array(forest.leaves(_unit(batch.column("v")))[1])], names=["leaf"])
-
-        full = classes.select("v").mapInArrow(leaves_of, "leaf long").groupBy("leaf").count().where(F.col("count") > 4 * LEAF)
-        parts = {r["leaf"]: -(-r["count"] // (2 * LEAF)) for r in full.collect()}  # at most one for 4 * LEAF rows
-        kind = classes.schema["v"].dataType.simpleString()
-        placed = classes.mapInArrow(_rows_in_leaves(forest, parts), f"leaf long, i long, j long, home boolean, guest boolean, id long, n long, v {kind}, leaves array<int>")
-        found = materialize(placed.groupBy("leaf", "i", "j").applyInArrow(_compare(cosine), "id long, links long, low long"))
-        groups = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
-        named = classes.select("key", "id", "n").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(
-            groups, F.col("id") == F.col("node"), "left").select(
-            "key", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-        alone = alone.join(named, "key", "left")
-    else:
-        alone = alone.select("*", F.lit(None).cast("long").alias("n_links"), F.lit(None).cast("long").alias("component_id"))
+    widths = [r["width"] for r in classes.groupBy(F.size("v").alias("width")).count().where("count > 1").orderBy("width").collect()]
+    alone = classes if not widths else classes.where(~F.size("v").isin(widths))
+    named = alone.select("key", (F.col("n") - 1).alias("n_links"), F.col("id").alias("component_id"))
+    for width in widths:
+        named = named.union(_linked(classes.where(F.size("v") == width), cosine))
     component = F.coalesce("component_id", "id")
-    return alone.select(
+    return keyed.select("id", "key").join(named, "key", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), (F.col("id") == component).alias("kept"))
