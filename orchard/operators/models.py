@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer, StringIndexerModel
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StandardScaler, StringIndexer, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -166,6 +166,12 @@ def assign_clusters(model: KMeansModel, vectors: DataFrame) -> Clustering:
     return Clustering(model, model.transform(vectors).withColumn("cluster", F.col("cluster").cast("int")))
 
 
+def scaled(rows: DataFrame, features: list[str]) -> DataFrame:
+    """``rows`` with ``scaled``: their features with mean 0 and standard deviation 1, those without spread as 0."""
+    vectors = rows.withColumn("features", array_to_vector(F.array(*[F.col(c).cast("double") for c in features])))
+    return StandardScaler(inputCol="features", outputCol="scaled", withMean=True).fit(vectors).transform(vectors).drop("features")
+
+
 def cluster_centers_long(spark, model: KMeansModel) -> DataFrame:
     """Non-zero centre coordinates ``(cluster, bucket, value)``.
 

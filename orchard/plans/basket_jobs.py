@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import baskets as b
 from orchard.operators.relational import smallest_distinct
+from orchard.operators.rules import basket_rules
 from orchard.session import materialize, run_folder
 from orchard.sources.sinks import replace_table
 from orchard.sources.tables import read_table
@@ -87,6 +88,11 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.user_features(_orders(spark, data_dir), _joined(spark, data_dir))
 
 
+def basket_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products often bought together, and how surely the others of a set predict each of them."""
+    return basket_rules(read_table(spark, data_dir, "prior_lines", ["order_id", "product_id"]).distinct())
+
+
 def user_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line count and mean cart position per user and product."""
     return b.user_product_features(_joined(spark, data_dir)).select(

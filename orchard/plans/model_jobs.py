@@ -21,6 +21,8 @@ from orchard.sources.saved import saved_once, tables_version
 from orchard.sources.sinks import save_report
 from orchard.sources.tables import catalog_source, read_table
 
+#: What customers are grouped by.
+CUSTOMER_HABITS = ["u_avg_day_gap", "u_ord_cnt", "u_prod_size", "u_prod_uni_size", "u_avg_ord_prods"]
 #: Strength and L1 share of the regularisation settings that are compared.
 REGULARISATION = [(0.0, 0.0)] + [(penalty, l1_share) for penalty in (0.01, 0.1) for l1_share in (0.0, 0.5, 1.0)]
 
@@ -176,6 +178,28 @@ def news_kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.clustering_cost(m.long_vectors(clustering.assigned), clustering.assigned, centers)
 
 
+# ---------------------------------------------------------------- customer segments
+
+
+def customer_segments_job(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Group customers into 10 segments by their order habits.
+
+    Each segment's size and mean habits are saved as the table ``segments`` in ``report_dir``, by default a new
+    folder of the run. Customers who lack a habit are left out.
+    """
+    habits = [*CUSTOMER_HABITS]
+    customers = basket_jobs.user_features(spark, data_dir).dropna(subset=habits)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The starting centres depend on the order of the rows, as for articles.
+    rows = materialize(m.scaled(materialize(customers), habits).repartition(parts, "user_id").sortWithinPartitions("user_id"))
+    if not rows.limit(1).count():
+        return rows.select("user_id", F.lit(0).alias("cluster"))
+    assigned = m.fit_kmeans(rows, "scaled").assigned
+    described = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("customers"), *[F.avg(c).alias(c) for c in habits])
+    save_report(described, f"{report_dir or run_folder(spark, 'customer_segments')}/segments")
+    return assigned.select("user_id", "cluster")
+
+
 # ---------------------------------------------------------------- reorder model
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.operators import factors
 from orchard.operators import recommend as cf
 from orchard.session import materialize, run_folder
 from orchard.sources.sinks import save_report
@@ -99,6 +100,25 @@ def recommend_blocked_raters(spark: SparkSession, data_dir: str, user_blocks: in
     return cf.recommend(read_table(spark, data_dir, "ratings", RATING_COLUMNS), user_blocks=blocks)
 
 
+def rating_prediction_job(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Learn user and movie vectors without each user's latest rating, and predict those hidden ratings.
+
+    In ``report_dir``, by default a new folder of the run, are saved the root mean squared error (``error``) and
+    every user's 50 unrated movies with the highest predictions (``recommended``).
+    """
+    report = report_dir or run_folder(spark, "rating_prediction")
+    marked = materialize(cf.mark_latest(_current(spark, data_dir)))
+    known = marked.where(~F.col("hidden"))
+    hidden = marked.where("hidden").select("user_id", "item_id", F.col("rating").cast("int").alias("rating"))
+    if not known.limit(1).count():
+        return hidden.withColumn("prediction", F.lit(None).cast("double"))
+    model = factors.fit_factors(known)
+    predicted = materialize(factors.predict_ratings(model, hidden))
+    save_report(predicted.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"), F.count("prediction").alias("n")), f"{report}/error")
+    factors.best_unrated(model, known).write.parquet(f"{report}/recommended")
+    return predicted
+
+
 def evaluate_recommender(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Hide each user's latest rating and find at which place the recommender suggests that movie.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from oracle import assert_matches
@@ -137,3 +138,31 @@ def test_feature_vectors_in_formula_order(spark, sf_small):
     row = train.where((train.user_id == vec["user_id"]) & (train.product_id == vec["product_id"])).first()
     assert vec["features"] == [float(row[f]) for f in b.REORDER_FEATURES]
     assert vec["label"] == float(row["label"])
+
+
+def test_basket_rules_equal_a_count_of_every_set(spark, monkeypatch):
+    """Made-up orders over eight products, one of them in most orders."""
+    from itertools import combinations
+
+    from orchard.operators import rules
+
+    rng = np.random.default_rng(2)
+    def order():
+        others = set(rng.choice(range(2, 9), rng.integers(1, 5), replace=False).tolist())
+        return {1, 10**12} if rng.random() < 0.1 else others | ({1} if rng.random() < 0.8 else set())
+    orders = [order() for _ in range(160)]
+    lines = spark.createDataFrame([(o, int(p)) for o, held in enumerate(orders) for p in held], "order_id long, product_id long")
+    for percent in (1, 12):
+        monkeypatch.setattr(rules, "LEAST_PERCENT", percent)
+        least = max(10, -(-len(orders) * percent // 100))
+        count = lambda held: sum(held <= o for o in orders)
+        want = {}
+        for k in range(2, 6):
+            for held in map(set, combinations([*range(1, 9), 10**12], k)):
+                if (n := count(held)) >= least:
+                    for p in held:
+                        confidence = n / count(held - {p})
+                        want[",".join(map(str, sorted(held - {p}))), p] = (n, pytest.approx(confidence), pytest.approx(confidence * len(orders) / count({p})))
+        found = rules.basket_rules(lines).collect()
+        assert {(r[0], r[1]): tuple(r)[2:] for r in found} == want and len(found) == len(want)
+    assert rules.basket_rules(lines.limit(0)).count() == 0

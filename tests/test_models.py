@@ -327,3 +327,21 @@ def test_half_written_results_are_not_loaded(spark):
         saved_once(spark, "test", "1", broken)
     first = saved_once(spark, "test", "1", lambda folder: spark.range(3).write.parquet(f"{folder}/rows"))
     assert saved_once(spark, "test", "1", broken) == first and spark.read.parquet(f"{first}/rows").count() == 3
+
+
+def test_customer_segments(spark, data_root, tmp_path):
+    from orchard.plans import basket_jobs, model_jobs
+
+    data = f"{data_root}/sf0.01"
+    found = model_jobs.customer_segments_job(spark, data, str(tmp_path)).toPandas()
+    customers = basket_jobs.user_features(spark, data).toPandas().dropna()
+    joined = customers.merge(found, on="user_id")
+    assert len(joined) == len(found) == len(customers) and set(found["cluster"]) <= set(range(10))
+    x = joined[model_jobs.CUSTOMER_HABITS].to_numpy(float)
+    x = (x - x.mean(0)) / x.std(0)
+    means = np.stack([x[joined["cluster"] == c].mean(0) for c in sorted(set(found["cluster"]))])
+    far = ((x[:, None] - means) ** 2).sum(2)
+    own = far[np.arange(len(x)), np.searchsorted(sorted(set(found["cluster"])), joined["cluster"])]
+    assert own.sum() < 0.5 * (x**2).sum() and (own <= far.min(1) + 1e-9).mean() > 0.9
+    segments = spark.read.parquet(f"{tmp_path}/segments").toPandas()
+    assert segments["customers"].sum() == len(found) and "u_avg_day_gap" in segments

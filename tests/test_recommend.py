@@ -233,3 +233,18 @@ def test_few_pairs_of_users_are_summed_to_the_end(spark, data_root):
     everyone = np.arange(rows.users)
     _, finished = nearest.similarities(rows, everyone, everyone, cf.NEIGHBOURS)
     assert finished < 0.01 * rows.users**2
+
+
+def test_rating_prediction(spark, data_root, tmp_path):
+    predicted = jobs.rating_prediction_job(spark, f"{data_root}/sf0.01", str(tmp_path)).toPandas()
+    marked = cf.mark_latest(cf.current_ratings(spark.read.parquet(f"{data_root}/sf0.01/ratings.parquet"))).toPandas()
+    known, hidden = marked[~marked["hidden"]], marked[marked["hidden"]]
+    assert len(predicted) == len(hidden)
+    assert (predicted["prediction"].isna() == ~predicted["item_id"].isin(known["item_id"])).all()
+    error = ((predicted["rating"] - predicted["prediction"]) ** 2).mean()
+    assert error < ((predicted["rating"] - known["rating"].mean()) ** 2).mean()
+    assert spark.read.parquet(f"{tmp_path}/error").first()["rmse"] == pytest.approx(error**0.5)
+    offered = spark.read.parquet(f"{tmp_path}/recommended").toPandas()
+    left = known["item_id"].nunique() - known.groupby("user_id")["item_id"].nunique()
+    assert (offered.groupby("user_id").size() == left.clip(upper=50)[lambda n: n > 0]).all()
+    assert offered.merge(known, on=["user_id", "item_id"]).empty
