@@ -20,10 +20,10 @@ from orchard.llm.sampling import bounded_sample
 from orchard.session import materialize
 
 COSINE, TREES, LEAF = 0.9, 8, 1000
-#: Vectors from which the cuts are learnt at most; every vector is indexed and compared.
-SAMPLE = 20_000
+#: Vectors from which each cut is learnt at least, and their bytes on the driver at most; every vector is indexed and compared.
+PER_CUT, SAMPLE_BYTES = 8, 1 << 26
 #: Half the width of the zone around a cut that goes to both sides, in spreads of a linked pair.
-#: With 8 trees of 11 levels, under 1 in 1,000 pairs just at the least cosine never meet.
+#: With 8 trees of 14 levels, about 1 in 1,000 pairs just at the least cosine never meet.
 OVERLAP = 0.4
 #: How much smaller each level makes a node: by half, but for the zone around its cut.
 SHRINK = 1.75
@@ -32,31 +32,33 @@ BITS_AT_ONCE = 1 << 24
 
 
 class Forest:
-    """Directions and cuts of complete binary trees, node by node from the root."""
+    """Cuts of complete binary trees, node by node from the root, along one random direction a level."""
 
     def __init__(self, sample: np.ndarray, depth: int, cosine: float, seed: int = 1):
         rng = np.random.default_rng(seed)
         width = sample.shape[1]
         self.depth = depth
         self.margin = OVERLAP * math.sqrt((2 - 2 * cosine) / width)
-        self.direction = rng.standard_normal((TREES, 2**depth - 1, width))
+        self.direction = rng.standard_normal((TREES, depth, width))
         self.direction /= np.linalg.norm(self.direction, axis=2, keepdims=True)
         self.cut = np.zeros((TREES, 2**depth - 1))
         for tree in range(TREES):
-            inside = {0: sample}
+            along = sample @ self.direction[tree].T
+            inside = {0: np.arange(len(sample))}
             for node in range(2**depth - 1):
-                x = inside.pop(node)
-                along = x @ self.direction[tree, node]
-                self.cut[tree, node] = cut = np.median(along) if len(along) else 0.0
-                inside[2 * node + 1], inside[2 * node + 2] = x[along < cut], x[along >= cut]
+                rows = inside.pop(node)
+                x = along[rows, (node + 1).bit_length() - 1]
+                self.cut[tree, node] = cut = np.median(x) if len(x) else 0.0
+                inside[2 * node + 1], inside[2 * node + 2] = rows[x < cut], rows[x >= cut]
 
     def leaves(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of ``x`` and the leaves they lie in, over all trees, by row and leaf."""
         rows, codes = [], []
         for tree in range(TREES):
             row, node = np.arange(len(x)), np.zeros(len(x), np.int64)
-            for _ in range(self.depth):
-                off = np.einsum("ij,ij->i", x[row], self.direction[tree, node]) - self.cut[tree, node]
+            along = x @ self.direction[tree].T
+            for level in range(self.depth):
+                off = along[row, level] - self.cut[tree, node]
                 left, right = off < self.margin, off >= -self.margin
                 row, node = np.r_[row[left], row[right]], np.r_[2 * node[left] + 1, 2 * node[right] + 2]
             rows.append(row)
@@ -139,9 +141,10 @@ def _compare(cosine: float):
 
 def _linked(classes: DataFrame, cosine: float) -> DataFrame:
     """Links and components of different vectors of one length: rows (key, n_links, component_id)."""
-    total = classes.count()
-    sample = bounded_sample(classes.select("id", "v"), "id", SAMPLE).toArrow().column("v").combine_chunks()
-    depth = min(max(math.ceil(math.log(total / LEAF, SHRINK)), 0), int(math.log2(SAMPLE)) - 3)
+    total, width = classes.agg(F.count("*"), F.max(F.size("v"))).first()
+    most = SAMPLE_BYTES // (8 * width)
+    depth = min(max(math.ceil(math.log(total / LEAF, SHRINK)), 0), max(int(math.log2(most / PER_CUT)), 0))
+    sample = bounded_sample(classes.select("id", "v"), "id", PER_CUT << depth).toArrow().column("v").combine_chunks()
     forest = Forest(_unit(sample), depth, cosine)
 
     def leaves_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
