@@ -27,7 +27,7 @@ END = b"\n end"
 BLOCK_IDS = 4096
 SMOOTHING = 0.1
 #: Words that the recurrent model tells apart, and texts that give the weights from which all tasks start.
-MODEL_WORDS, START_TEXTS = 1024, 1000
+MODEL_WORDS, START_TEXTS = 8192, 1000
 #: Tokens that a task trains on at once, its step size, and the parts in which weights are averaged.
 PORTION, RATE, PARTS = 1 << 20, 0.01, 64
 

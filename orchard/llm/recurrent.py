@@ -11,7 +11,7 @@ import heapq
 
 import numpy as np
 
-CLASS_WORDS, HIDDEN, LANES, WINDOW = 32, 16, 256, 16
+CLASS_WORDS, HIDDEN, LANES, WINDOW = 96, 16, 256, 16
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
