@@ -2,7 +2,11 @@
 
 The best split of a word is found by a Viterbi search over all new words of a batch at once: words
 of equal length advance together, hashes of their substrings are looked up among the sorted piece
-keys, and the best way to each place is kept as the length of its last piece.
+keys, and the best way to each place is kept as its last piece.
+
+In a vocabulary of merges, a piece may follow another only if the merges, in their order, leave the
+two apart. One way to each place passes that test, and it is the one that merging would find. So
+ids equal those of the SentencePiece library, but for texts that hold the blank's own mark.
 """
 
 from __future__ import annotations
@@ -21,15 +25,91 @@ MARK = "▁"
 #: Blanks belong to the word after them; a line break is a word.
 WORD = re.compile(r" *[^ \n]+| +|\n")
 BASE = np.uint64(0x9E3779B97F4A7C15)
-REMEMBERED_WORDS, BATCH_CHARS, WORDS_AT_ONCE = 600_000, 1_000_000, 20_000
+REMEMBERED_BYTES, BATCH_CHARS, CHARS_AT_ONCE = 200_000_000, 1_000_000, 200_000
+#: Longer words are cut where no piece holds both neighbours.
+LONG_WORD = 24
+#: Up to so many pairs are looked up one by one, as in a long word that stands alone.
+FEW_PAIRS = 64
+NEVER = np.iinfo(np.int64).max
 
 
 def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
 
 
+def _is_among(values: np.ndarray, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each value in the sorted ``listed``, and whether it is there."""
+    at = np.minimum(np.searchsorted(listed, values), len(listed) - 1)
+    return at, listed[at] == values
+
+
+class Merges:
+    """When each piece is made, from which two, and whether two neighbours stay apart."""
+
+    def __init__(self, pieces: list[str], ranks: list[int]):
+        """``ranks`` are the order of merges; a merge has to come after those of its parts."""
+        rank, place = dict(zip(pieces, ranks)), {p: i for i, p in enumerate(pieces)}
+        n = len(pieces)
+        #: Characters, and the one place more for a character without a piece, are there from the start.
+        self.made = np.full(n + 1, -1, np.int64)
+        self.first, self.last = np.arange(n + 1), np.arange(n + 1)
+        pairs = {}
+        for piece in pieces:
+            parts = self._last_two(piece, rank)
+            if len(parts) == 2 and all(p in place for p in parts):
+                i, left, right = place[piece], *(place[p] for p in parts)
+                self.made[i], self.first[i], self.last[i] = rank[piece], left, right
+                pairs[left * (n + 1) + right] = rank[piece]
+        if (self.made[:n] <= np.maximum(self.made[self.first[:n]], self.made[self.last[:n]]))[self.made[:n] >= 0].any():
+            raise ValueError("a merge of this vocabulary comes before those of its parts")
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.pair_rank = np.array([pairs[k] for k in self.pairs.tolist()], np.int64)
+        self._remembered = lru_cache(1 << 18)(lambda left, right: bool(self._undo(np.array([left]), np.array([right]))[0]))
+        self.reachable = (self.made[:n] >= 0) | (np.array(list(map(len, pieces))) == 1)
+
+    @staticmethod
+    def _last_two(piece: str, rank: dict[str, int]) -> list[str]:
+        """The parts left before the last merge of a piece."""
+        parts = list(piece)
+        while len(parts) > 2:
+            ranks = [rank.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            i = ranks.index(min(ranks))
+            if ranks[i] == NEVER:
+                break
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether the merges leave each piece of ``left`` apart from its neighbour in ``right``."""
+        if len(left) > FEW_PAIRS:
+            return self._undo(left, right)
+        return np.fromiter(map(self._remembered, left.tolist(), right.tolist()), bool, len(left))
+
+    def _undo(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``apart`` for many pairs at once.
+
+        The merges of both are undone from the last to the first. At each step the two parts at the
+        border would have merged if their own merge came before those that took them further; of
+        equal merges the left one comes first.
+        """
+        free, live = np.ones(len(left), bool), np.arange(len(left))
+        left_until, right_until = np.full(len(left), NEVER), np.full(len(left), NEVER)
+        while live.size:
+            at, listed = _is_among(left * len(self.made) + right, self.pairs)
+            rank = np.where(listed, self.pair_rank[at], NEVER)
+            merged = (rank < left_until) & (rank <= right_until)
+            free[live[merged]] = False
+            made_left, made_right = self.made[left], self.made[right]
+            undo = made_left > made_right
+            left, left_until = np.where(undo, self.last[left], left), np.where(undo, made_left, left_until)
+            right, right_until = np.where(undo, right, self.first[right]), np.where(undo, right_until, made_right)
+            more = ~merged & (np.maximum(made_left, made_right) >= 0)
+            live, left, right, left_until, right_until = (x[more] for x in (live, left, right, left_until, right_until))
+        return free
+
+
 class PieceCoder:
-    """A vocabulary's pieces, their scores, and the words encoded so far."""
+    """A vocabulary's pieces, their scores or merges, and the words encoded so far."""
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -38,7 +118,7 @@ class PieceCoder:
         n = spm.get_piece_size()
         self.bytes_of = [b""] * n
         self.byte_id = np.zeros(256, np.int32)
-        own, scores = [], []
+        own = []
         for i in range(n):
             piece = spm.id_to_piece(i)
             if spm.is_byte(i):
@@ -46,18 +126,27 @@ class PieceCoder:
                 self.bytes_of[i] = bytes([int(piece[3:5], 16)])
             elif not (spm.is_control(i) or spm.is_unknown(i) or spm.is_unused(i)):
                 own.append(i)
-                scores.append(spm.get_score(i))
                 self.bytes_of[i] = piece.replace(MARK, " ").encode()
-        score = np.array(scores)
-        if (score == np.round(score)).all():  # merge ranks, not log probabilities: take the usual law of ranks
-            share = 1 / (2 - score)
-            score = np.log(share / share.sum())
-        keys = np.array([self._key(spm.id_to_piece(i)) for i in own], np.uint64)
+        text, score = [spm.id_to_piece(i) for i in own], np.array([spm.get_score(i) for i in own])
+        self.blanks = {len(t): i for t, i in zip(text, own) if not t.strip(MARK)}
+        self.merges = None
+        if (score == np.round(score)).all():  # the order of merges, not log probabilities
+            blank = np.array([len(t) > 1 and not t.strip(MARK) for t in text])
+            text, own, score = [t for t, b in zip(text, blank) if not b], np.array(own)[~blank].tolist(), score[~blank]
+        keys = np.array([self._key(t) for t in text], np.uint64)
         order = np.argsort(keys)
-        self.keys, self.ids, self.score = keys[order], np.array(own, np.int32)[order], score[order]
-        self.size = np.array([len(spm.id_to_piece(i)) for i in own])[order]
-        self.longest, self.unlisted = int(self.size.max()), float(score.min()) - 10
+        text, score = [text[i] for i in order], score[order]
+        self.keys, self.ids, self.size = keys[order], np.array(own, np.int32)[order], np.array(list(map(len, text)))
+        if (score == np.round(score)).all():
+            self.merges = Merges(text, (-score).astype(np.int64).tolist())
+            score = np.where(self.merges.reachable, 0.0, -np.inf)
+        #: The last score is that of a character without a piece.
+        self.score = np.append(score, 0.0 if self.merges else score.min() - 10)
+        self.longest = int(self.size.max())
+        both = {a + b for t in text for a, b in zip(t, t[1:])} | {MARK * 2}
+        self.neighbours = np.unique(_codes("".join(both)).reshape(-1, 2) @ np.array([1 << 32, 1], np.uint64))
         self.known: dict[str, bytes] = {}
+        self.remembered = 0
 
     @staticmethod
     def _key(piece: str) -> np.uint64:
@@ -67,66 +156,103 @@ class PieceCoder:
                 key = key * BASE + c + np.uint64(1)
         return key
 
-    def _split(self, words: list[str], size: int) -> np.ndarray:
-        """Viterbi over words of one length: the length of the last piece of the best way to each place,
-        negative for a character without a piece, and the piece's place in the sorted keys."""
+    def _split(self, words: list[str]) -> np.ndarray:
+        """Viterbi over words of one length: for each place and word the last piece of the best way there,
+        as its place in the sorted keys, or their number for a character without a piece."""
+        size, none = len(words[0]), len(self.keys)
         codes = _codes("".join(words)).reshape(-1, size)
         n = len(codes)
-        sums = np.zeros((size + 1, n), np.uint64)
-        powers = [np.uint64(1)]
+        longest = min(size, self.longest)
+        sums, power = np.zeros((size + 1, n), np.uint64), np.uint64(1)
+        ending = np.full((longest, size + 1, n), -1, np.int32)  # by length and end: the piece there, or -1
         with np.errstate(over="ignore"):
             for i in range(size):
                 sums[i + 1] = sums[i] * BASE + codes[:, i] + np.uint64(1)
-                powers.append(powers[-1] * BASE)
-        best, back, piece = np.zeros((size + 1, n)), np.zeros((size + 1, n), np.int32), np.zeros((size + 1, n), np.int32)
+            for length in range(1, longest + 1):
+                power *= BASE
+                at, listed = _is_among(sums[length:] - sums[:-length] * power, self.keys)
+                listed &= (self.size[at] == length) & (self.score[at] > -np.inf)
+                ending[length - 1, length:] = np.where(listed, at, none if length == 1 else -1)
+        best, last = np.zeros((size + 1, n)), np.full((size + 1, n), none, np.int32)
+        every = np.arange(n)
         for end in range(1, size + 1):
-            best[end] = -np.inf
-            for length in range(1, min(end, self.longest) + 1):
-                with np.errstate(over="ignore"):
-                    key = sums[end] - sums[end - length] * powers[length]
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                listed = (self.keys[at] == key) & (self.size[at] == length)
-                score = best[end - length] + np.where(listed, self.score[at], self.unlisted if length == 1 else -np.inf)
-                better = score > best[end]
-                best[end][better], piece[end][better] = score[better], at[better]
-                back[end][better] = np.where(listed, length, -1)[better]
-        return back, piece
+            piece = ending[:end, end]
+            k, word = np.nonzero(piece >= 0)
+            start, found = end - 1 - k, piece[k, word]
+            if self.merges:
+                fits = self.merges.apart(last[start, word].astype(np.int64), found.astype(np.int64))
+                k, word, start, found = k[fits], word[fits], start[fits], found[fits]
+            score = np.full(piece.shape, -np.inf)
+            score[k, word] = best[start, word] + self.score[found]
+            chosen = score.argmax(0)
+            best[end], last[end] = score[chosen, every], piece[chosen, every]
+        return last
+
+    def _blank_ids(self, n: int) -> list[int]:
+        """Ids of ``n`` blanks, the longest pieces first, as blanks merge from the left."""
+        ids = []
+        while n:
+            size = max(s for s in self.blanks if s <= n)
+            ids.append(self.blanks[size])
+            n -= size
+        return ids
 
     def _learn(self, missing: set[str]) -> None:
         by_size = defaultdict(list)
         for word in missing:
-            by_size[len(word)].append(word)
+            blanks = len(word) - len(word.lstrip(" ")) if self.merges else 0
+            apart = max(blanks - 1, 0)  # blanks merge with each other after all else
+            by_size[len(word) - apart].append((apart, word))
+        sizes = np.append(self.size, 1)
         for size, words in by_size.items():
-            step = max(WORDS_AT_ONCE * 10 // size, 1)
+            step = max(CHARS_AT_ONCE // size, 1)
             for at in range(0, len(words), step):
                 part = words[at : at + step]
-                back, piece = self._split([w.replace(" ", MARK) for w in part], size)
+                last = self._split([w[a:].replace(" ", MARK) for a, w in part])
                 place, ids = np.full(len(part), size), [[] for _ in part]
                 while (live := np.flatnonzero(place > 0)).size:
-                    length, found = back[place[live], live], self.ids[piece[place[live], live]]
-                    for k, n, i, end in zip(live.tolist(), length.tolist(), found.tolist(), place[live].tolist()):
-                        if n > 0:
-                            ids[k].append(i)
+                    piece = last[place[live], live]
+                    for k, i, end in zip(live.tolist(), piece.tolist(), place[live].tolist()):
+                        if i < len(self.ids):
+                            ids[k].append(int(self.ids[i]))
                         else:
-                            ids[k].extend(self.byte_id[list(reversed(part[k][end - 1].encode("utf-8", "replace")))].tolist())
-                    place[live] -= np.abs(length)
-                for word, found in zip(part, ids):
+                            apart, word = part[k]
+                            ids[k].extend(self.byte_id[list(reversed(word[apart + end - 1].encode("utf-8", "replace")))].tolist())
+                    place[live] -= sizes[piece]
+                for (apart, word), found in zip(part, ids):
+                    if apart:
+                        if found[-1] == self.blanks[1]:
+                            found.pop()
+                            apart += 1
+                        found.extend(reversed(self._blank_ids(apart)))
                     self.known[word] = np.array(found[::-1], "<i4").tobytes()
+                    self.remembered += 4 * len(word) + len(self.known[word]) + 200
+
+    def _words(self, text: str) -> list[str]:
+        """The words of a text; long ones, such as those of languages without blanks, in parts that no piece joins."""
+        words = WORD.findall(text)
+        if max(map(len, words), default=0) <= LONG_WORD:
+            return words
+        return [part for w in words for part in (self._parts(w) if len(w) > LONG_WORD else (w,))]
+
+    def _parts(self, word: str) -> list[str]:
+        codes = _codes(word.replace(" ", MARK))
+        _, joined = _is_among(codes[:-1] << np.uint64(32) | codes[1:], self.neighbours)
+        cuts = [0, *(np.flatnonzero(~joined) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text. The text gets a leading blank, as the vocabulary expects."""
-        words = [WORD.findall(" " + t) if MARK not in t else self._with_marks(t) for t in texts]
-        missing = set().union(*words).difference(self.known)
-        if len(self.known) + len(missing) > REMEMBERED_WORDS:
-            self.known = {}
-            missing = set().union(*words)
-        self._learn(missing)
+        """Ids of each text. The text gets a leading blank, as the vocabulary expects, unless it is empty."""
+        words = [[] if not t else self._words(" " + t) if MARK not in t else self._with_marks(t) for t in texts]
+        if self.remembered > REMEMBERED_BYTES:
+            self.known, self.remembered = {}, 0
+        self.known[MARK] = self.byte_id[list(MARK.encode())].astype("<i4").tobytes()
+        self._learn(set().union(*words).difference(self.known))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), "<i4") for w in words]
 
     def _with_marks(self, text: str) -> list[str]:
         """Words of a text that holds the blank's own mark, which can only be written as bytes."""
-        self.known[MARK] = self.byte_id[list(MARK.encode())].astype("<i4").tobytes()
-        parts = [WORD.findall(p) for p in (" " + text).split(MARK)]
+        parts = [self._words(p) for p in (" " + text).split(MARK)]
         return [w for k, p in enumerate(parts) for w in ([MARK] if k else []) + p]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -143,7 +269,8 @@ def piece_coder(model: bytes) -> PieceCoder:
 def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``n_pieces``, ``pieces`` and whether they decode to the text.
 
-    A null text has null pieces; an empty one has the leading blank only. Other columns are ignored.
+    A null text has null pieces, an empty one has none. Time and memory grow in proportion to a text's
+    length. Other columns are ignored.
     """
     with open(model_path, "rb") as f:
         model = f.read()
