@@ -21,11 +21,13 @@ COMMON_WORDS = {
     "de": "der die das und den von zu mit sich des auf ist im dem nicht ein eine als auch es",
     "es": "el los las y en del se por con una su para lo como más al o este sí pero",
 }
+#: Each has its own place in the histogram of words.
+LISTED_WORDS = sorted({w for listed in COMMON_WORDS.values() for w in listed.split()})
 #: Character classes of the histogram beside small letters: capitals, digits, sentence marks, symbols.
 CHAR_CLASSES = [r"[\p{Lu}\p{Lt}]", r"\p{Nd}", r"[.,;:!?'\"()-]", r"[#*$%&|<>]"]
 SYMBOLS = 4
 MIN_WORDS, MAX_REPEATED = 50, 0.5
-MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.23, 0.6
+MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.23, 0.25
 HISTOGRAM_MIN_WORDS = 100
 
 
@@ -70,19 +72,10 @@ def char_counts(text: Column) -> Column:
 
 
 def word_counts(words: Column) -> Column:
-    """How many words are common in each language (a shared word counts for the first), then all others."""
-    seen: set[str] = set()
-    groups = []
-    for listed in COMMON_WORDS.values():
-        groups.append([x for x in listed.split() if x not in seen])
-        seen.update(groups[-1])
-    common = lambda w: F.filter(w, lambda x: x.isin(sorted(seen)))
-    return let(words, lambda w: let(common(w), lambda c: F.array(
-        *[F.size(F.filter(c, _among(g))).cast("double") for g in groups], (F.size(w) - F.size(c)).cast("double"))))
-
-
-def _among(listed: list[str]):
-    return lambda x: x.isin(listed)
+    """How often each of ``LISTED_WORDS`` occurs, in their order, then the number of all other words."""
+    return let(F.filter(words, lambda x: x.isin(LISTED_WORDS)), lambda c: F.concat(
+        F.transform(F.array(*map(F.lit, LISTED_WORDS)), lambda x: (F.size(c) - F.size(F.array_remove(c, x))).cast("double")),
+        F.array((F.size(words) - F.size(c)).cast("double"))))
 
 
 def _total(counts: Column) -> Column:
@@ -112,38 +105,43 @@ def measured(text: Column) -> Column:
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(w).cast("long").alias("n_repeat_words"),
         shares(c).alias("char_shares"),
-        shares(word_counts(F.split(F.lower(text), SPACE + "+"))).alias("word_shares"),
+        let(F.split(F.lower(text), SPACE + "+"), lambda x: shares(word_counts(x))).alias("word_shares"),
     )))
 
 
 def language_references(counts: DataFrame) -> list[dict]:
-    """Median histograms of each language over texts of ``HISTOGRAM_MIN_WORDS`` words or more.
+    """Histograms of each language over texts of ``HISTOGRAM_MIN_WORDS`` words or more.
 
-    ``counts`` has ``lang`` and the histograms of ``measured``. One row per language comes to the
-    driver. Medians keep junk texts from moving a reference. Without such texts the list is empty,
-    and no text is rejected for its histograms.
+    ``counts`` has ``lang``, ``n_words`` and the histograms of ``measured``. Character classes take their medians,
+    which junk texts do not move; words, most of them too rare for a median, take their means. One
+    row per language comes to the driver. Without such texts the list is empty, and no text is
+    rejected for its histograms.
     """
-    middle = lambda name, n: F.array(*[F.percentile_approx(F.col(name)[i], 0.5, 1000) for i in range(n)]).alias(name)
+    each = lambda name, n, f: F.array(*[f(F.col(name)[i]) for i in range(n)]).alias(name)
     rows = counts.where(F.col("lang").isNotNull() & (F.col("n_words") >= HISTOGRAM_MIN_WORDS)).groupBy("lang").agg(
-        middle("char_shares", len(CHAR_CLASSES) + 2), middle("word_shares", len(COMMON_WORDS) + 1)).collect()
+        each("char_shares", len(CHAR_CLASSES) + 2, lambda x: F.percentile_approx(x, 0.5, 1000)),
+        each("word_shares", len(LISTED_WORDS) + 1, F.avg)).collect()
     unit = lambda xs: [x / (sum(xs) or 1.0) for x in xs]
-    return [{k: unit(r[k]) for k in ("char_shares", "word_shares")} for r in sorted(rows, key=lambda r: r["lang"])]
+    return [{"lang": r["lang"]} | {k: unit(r[k]) for k in ("char_shares", "word_shares")} for r in sorted(rows, key=lambda r: r["lang"])]
 
 
-def verdict(m: Column | None, references: list[dict]) -> tuple[Column, Column]:
+def verdict(m: Column | None, lang: Column, references: list[dict]) -> tuple[Column, Column]:
     """(base_failed, kept) from the columns of ``measured``, or from a struct ``m`` of them.
 
     A text fails the base rules with fewer than ``MIN_WORDS`` words or with over half of them in
     repeated windows. From ``HISTOGRAM_MIN_WORDS`` words on, it is also rejected if a histogram
-    lies further from every language's reference than the largest distance allowed.
+    lies too far from the reference of its language, or from all of them if that is null or has none.
+    Few words fill a histogram by chance, so ``MAX_WORD_DISTANCE`` is widened by one over the root of their number.
     """
     at = (lambda k: F.col(k)) if m is None else (lambda k: m[k])
     failed = (at("n_words") < MIN_WORDS) | (at("n_repeat_words") > MAX_REPEATED * at("n_words"))
-    odd = F.lit(False)
-    for name, most in (("char_shares", MAX_CHAR_DISTANCE), ("word_shares", MAX_WORD_DISTANCE)):
-        far = [jensen_shannon(at(name), F.array(*map(F.lit, r[name]))) > most for r in references]
-        odd = odd | (reduce(lambda a, b: a & b, far) if far else F.lit(False))
-    return failed, ~failed & ~((at("n_words") >= HISTOGRAM_MIN_WORDS) & odd)
+    if not references:
+        return failed, ~failed
+    unknown = ~F.coalesce(lang.isin([r["lang"] for r in references]), F.lit(False))
+    most = {"char_shares": F.lit(MAX_CHAR_DISTANCE), "word_shares": MAX_WORD_DISTANCE + 1 / F.sqrt(F.greatest(at("n_words"), F.lit(1)))}
+    near = lambda name: reduce(lambda a, b: a | b, [
+        (unknown | (lang == r["lang"])) & (jensen_shannon(at(name), F.array(*map(F.lit, r[name]))) <= most[name]) for r in references])
+    return failed, ~failed & ((at("n_words") < HISTOGRAM_MIN_WORDS) | (near("char_shares") & near("word_shares")))
 
 
 def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -154,7 +152,7 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     counts = materialize(docs.select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), measured(F.col(text_col)).alias("m")
     ).select("id", "lang", "m.*"))
-    failed, kept = verdict(None, language_references(counts))
+    failed, kept = verdict(None, F.col("lang"), language_references(counts))
     return counts.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), kept.alias("kept"),
@@ -168,4 +166,4 @@ def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -
         F.col(lang_col).alias("lang"), F.split(F.lower(text), SPACE + "+").alias("w"), shares(char_counts(text)).alias("char_shares")
     ).select("lang", F.size("w").alias("n_words"), "char_shares", shares(word_counts(F.col("w"))).alias("word_shares"))
     references = language_references(counts)
-    return docs.where(let(measured(F.col(text_col)), lambda m: verdict(m, references)[1]))
+    return docs.where(let(measured(F.col(text_col)), lambda m: verdict(m, F.col(lang_col), references)[1]))
