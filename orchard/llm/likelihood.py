@@ -24,7 +24,8 @@ from orchard.session import materialize, run_folder
 
 #: The end of a text. It holds a blank, so no word equals it.
 END = b"\n end"
-BLOCK_IDS = 4096
+#: Neighbouring ids in a block, and bytes of text from which on a block is dealt out.
+BLOCK_IDS, BLOCK_BYTES = 4096, 64 << 20
 SMOOTHING = 0.1
 #: Words that the recurrent model tells apart, and texts that give the weights from which all tasks start.
 MODEL_WORDS, START_TEXTS = 1024, 1000
@@ -101,12 +102,14 @@ def fit_on_all(model: GatedModel, rank: dict[bytes, int], texts: DataFrame) -> i
 
 
 def split_full_blocks(rows: DataFrame) -> DataFrame:
-    """``rows`` with every ``block`` of far more than ``BLOCK_IDS`` rows dealt out to several.
+    """``rows`` with every ``block`` of far more than ``BLOCK_IDS`` rows, or over ``BLOCK_BYTES`` of text, dealt out to several.
 
     Rows of such blocks are stored with their new block, so each later read finds them in the same.
+    The new ones are meant to be half full, as chance fills them unevenly.
     """
-    full = rows.groupBy("block").count().where(F.col("count") > 4 * BLOCK_IDS)
-    parts = {r["block"]: -(-r["count"] // BLOCK_IDS) for r in full.collect()}
+    sizes = rows.groupBy("block").agg(F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size"))
+    full = sizes.where((F.col("n") > 4 * BLOCK_IDS) | (F.col("size") > BLOCK_BYTES))
+    parts = {r["block"]: max(-(-r["n"] // BLOCK_IDS), -(-2 * r["size"] // BLOCK_BYTES)) for r in full.collect()}
     if not parts:
         return rows
     listed = F.broadcast(rows.sparkSession.createDataFrame(list(parts.items()), "block long, parts long"))
