@@ -203,31 +203,37 @@ class PieceCoder:
             blanks = len(word) - len(word.lstrip(" ")) if self.merges else 0
             apart = max(blanks - 1, 0)  # blanks merge with each other after all else
             by_size[len(word) - apart].append((apart, word))
-        sizes = np.append(self.size, 1)
+        sizes, ids = np.append(self.size, 1), np.append(self.ids, -1).astype("<i4")
         for size, words in by_size.items():
             step = max(CHARS_AT_ONCE // size, 1)
             for at in range(0, len(words), step):
                 part = words[at : at + step]
                 last = self._split([w[a:].replace(" ", MARK) for a, w in part])
-                place, ids = np.full(len(part), size), [[] for _ in part]
+                place, path = np.full(len(part), size), np.zeros(last.shape, bool)
                 while (live := np.flatnonzero(place > 0)).size:
-                    piece = last[place[live], live]
-                    for k, i, end in zip(live.tolist(), piece.tolist(), place[live].tolist()):
-                        if i < len(self.ids):
-                            ids[k].append(int(self.ids[i]))
-                        else:
-                            apart, word = part[k]
-                            ids[k].extend(self.byte_id[list(reversed(word[apart + end - 1].encode("utf-8", "replace")))].tolist())
-                    place[live] -= sizes[piece]
-                for (apart, word), found in zip(part, ids):
-                    if apart:
-                        if found[-1] == self.blanks[1]:
-                            found.pop()
-                            apart += 1
-                        found.extend(reversed(self._blank_ids(apart)))
-                    self.known[word] = np.array(found[::-1], "<i4").tobytes()
+                    path[place[live], live] = True
+                    place[live] -= sizes[last[place[live], live]]
+                found, ends = ids[last.T[path.T]], np.nonzero(path.T)[1]
+                stops, data = np.cumsum(path.sum(0)), found.tobytes()
+                plain = ~(path & (last == len(self.ids))).any(0)
+                for (apart, word), start, stop, listed in zip(part, [0, *stops.tolist()], stops.tolist(), plain.tolist()):
+                    if listed and not apart:
+                        self.known[word] = data[4 * start : 4 * stop]
+                    else:
+                        self.known[word] = self._with_bytes(word, apart, found[start:stop].tolist(), ends[start:stop].tolist())
                     self.remembered += 4 * len(word) + len(self.known[word]) + 200
 
+    def _with_bytes(self, word: str, apart: int, found: list[int], ends: list[int]) -> bytes:
+        """Ids of a word after its first ``apart`` blanks, with bytes for -1, and those blanks' ids before them."""
+        if apart and found[0] == self.blanks[1]:
+            found, ends, more = found[1:], ends[1:], 1
+        else:
+            more = 0
+        ids = self._blank_ids(apart + more) if apart else []
+        for i, end in zip(found, ends):
+            ids.extend([i] if i >= 0 else self.byte_id[list(word[apart + end - 1].encode("utf-8", "replace"))].tolist())
+        return np.array(ids, "<i4").tobytes()
+
     def _words(self, text: str) -> list[str]:
         """The words of a text; long ones, such as those of languages without blanks, in parts that no piece joins."""
         words = WORD.findall(text)
