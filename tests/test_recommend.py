@@ -235,6 +235,39 @@ def test_few_pairs_of_users_are_summed_to_the_end(spark, data_root):
     assert finished < 0.01 * rows.users**2
 
 
+@pytest.mark.parametrize("many_left", [0, 5])
+def test_rare_items_cost_only_their_shared_ratings(monkeypatch, many_left):
+    import pyarrow as pa
+
+    from orchard.operators import nearest
+
+    # made-up ratings: ten items that all know, and thousands that one or two users rated
+    monkeypatch.setattr(nearest, "ITEMS_AT_ONCE", 4)
+    monkeypatch.setattr(nearest, "PAIRS_AT_ONCE", 50)
+    monkeypatch.setattr(nearest, "USERS_AT_ONCE", 16)
+    monkeypatch.setattr(nearest, "MANY_LEFT", many_left)
+    rng = np.random.default_rng(5)
+    table = np.zeros((60, 5000))
+    table[:, :10] = rng.integers(1, 6, (60, 10))
+    table[rng.integers(0, 60, 6000), rng.integers(10, 5000, 6000)] = rng.integers(1, 6, 6000)
+    items = [np.flatnonzero(row) for row in table]
+    rows = nearest.Ratings(pa.array(items), pa.array([row[i] for row, i in zip(table, items)]))
+    everyone = np.arange(60)
+    added = sum(len(place) for last in (False, True) for place, _ in rows.other_products(everyone, everyone, last))
+    raters = np.sort((table > 0).sum(0))[::-1]
+    assert rows.often.shape == (60, 4) and added == (raters[4:] ** 2).sum()
+
+    cosine = table @ table.T / np.outer(*[np.sqrt((table**2).sum(1))] * 2)
+    np.fill_diagonal(cosine, 0)
+    batch = pa.RecordBatch.from_pydict({
+        "side": pa.array([0] * 60, pa.int32()), "user_id": everyone, "items": items, "ratings": [row[i] for row, i in zip(table, items)]})
+    found = pa.Table.from_batches(nearest._block_pair(5)(iter([batch]))).to_pandas()
+    for user, best in found.groupby("user_id"):
+        order = np.lexsort((everyone, -np.round(cosine[user], nearest.SIM_DECIMALS)))[:5]
+        assert best["user_v"].tolist() == order.tolist() and np.allclose(best["cosine_sim"], cosine[user][order])
+    assert found["user_id"].nunique() == 60
+
+
 def test_rating_prediction(spark, data_root, tmp_path):
     predicted = jobs.rating_prediction_job(spark, f"{data_root}/sf0.01", str(tmp_path)).toPandas()
     marked = cf.mark_latest(cf.current_ratings(spark.read.parquet(f"{data_root}/sf0.01/ratings.parquet"))).toPandas()
