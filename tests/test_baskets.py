@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -166,3 +168,13 @@ def test_basket_rules_equal_a_count_of_every_set(spark, monkeypatch):
         found = rules.basket_rules(lines).collect()
         assert {(r[0], r[1]): tuple(r)[2:] for r in found} == want and len(found) == len(want)
     assert rules.basket_rules(lines.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("job", [jobs.prior_lines_with_orders, jobs.user_product_features, jobs.reorder_training_set])
+def test_more_lines_mean_more_tasks_not_larger_ones(spark, sf_small, monkeypatch, job):
+    from orchard.operators import relational
+
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 300)
+    lines = spark.read.parquet(f"{sf_small}/prior_lines.parquet").count()
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", job(spark, sf_small)._jdf.queryExecution().executedPlan().toString())]
+    assert dealt and max(dealt) >= lines / 300 > 8
