@@ -200,8 +200,28 @@ def test_job_reads_catalog_tables(spark, sf_small):
 
 def test_user_pairs_are_joined_once(spark, sf_small, capsys):
     cf.neighbors(cf.user_cosine(cf.current_ratings(spark.read.parquet(f"{sf_small}/ratings.parquet")))).explain()
-    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "block_pair" in line]
-    assert len(joins) == 1
+    plan = capsys.readouterr().out.splitlines()
+    assert len([line for line in plan if "MapInArrow" in line]) == 1
+    assert not [line for line in plan if "Join" in line]
+
+
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_pairs_leave_their_tiles_unshuffled(spark, blocks, monkeypatch, capsys):
+    """Tiles of few users and rows; some ratings have no item, which nobody shares."""
+    from orchard.operators import nearest
+
+    monkeypatch.setattr(nearest, "ITEMS_AT_ONCE", 4)
+    rng = np.random.default_rng(7)
+    table = rng.integers(1, 6, (40, 30)) * (rng.random((40, 30)) < 0.15)
+    rows = [(u, int(i), int(table[u, i])) for u in range(40) for i in np.flatnonzero(table[u])] + [(0, None, 5), (1, None, 5)]
+    current = spark.createDataFrame(rows, "user_id long, item_id long, rating int")
+    dots, shared = table @ table.T, (table > 0).astype(int) @ (table > 0).T
+    pairs = [(u, v) for u in range(40) for v in range(40) if u != v and shared[u, v]]
+    found = cf.pair_dots(current, user_blocks=blocks)
+    assert sorted(map(tuple, found.collect())) == [(u, v, dots[u, v], shared[u, v]) for u, v in pairs]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("MapInArrow") < plan.index("Exchange") and "Aggregate" not in plan
 
 
 @pytest.mark.parametrize("kind", ["whole", "halves"])
