@@ -215,10 +215,14 @@ def test_pairs_leave_their_tiles_unshuffled(spark, blocks, monkeypatch, capsys):
     table = rng.integers(1, 6, (40, 30)) * (rng.random((40, 30)) < 0.15)
     rows = [(u, int(i), int(table[u, i])) for u in range(40) for i in np.flatnonzero(table[u])] + [(0, None, 5), (1, None, 5)]
     current = spark.createDataFrame(rows, "user_id long, item_id long, rating int")
+    norms = np.sqrt((table**2).sum(1) + np.where(np.arange(40) < 2, 25, 0))
     dots, shared = table @ table.T, (table > 0).astype(int) @ (table > 0).T
     pairs = [(u, v) for u in range(40) for v in range(40) if u != v and shared[u, v]]
     found = cf.pair_dots(current, user_blocks=blocks)
     assert sorted(map(tuple, found.collect())) == [(u, v, dots[u, v], shared[u, v]) for u, v in pairs]
+    cosine = sorted(map(tuple, cf.user_cosine(current, user_blocks=blocks).collect()))
+    assert [r[:2] for r in cosine] == pairs
+    assert np.allclose([r[2] for r in cosine], [dots[p] / norms[p[0]] / norms[p[1]] for p in pairs])
     found.explain()
     plan = capsys.readouterr().out
     assert plan.index("MapInArrow") < plan.index("Exchange") and "Aggregate" not in plan
