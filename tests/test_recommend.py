@@ -292,6 +292,35 @@ def test_rare_items_cost_only_their_shared_ratings(monkeypatch, many_left):
     assert found["user_id"].nunique() == 60
 
 
+def test_only_pairs_that_can_be_among_the_best_leave_a_tile():
+    import pyarrow as pa
+
+    from orchard.operators import nearest
+
+    # made-up ratings of 300 users
+    rng = np.random.default_rng(11)
+    table = rng.integers(1, 6, (300, 900)) * (rng.random((300, 900)) < 0.1)
+    items = [np.flatnonzero(row) for row in table]
+    rows = nearest.Ratings(pa.array(items), pa.array([row[i].astype(float) for row, i in zip(table, items)]))
+    cosine = table @ table.T / np.outer(*[np.sqrt((table**2).sum(1))] * 2)
+    np.fill_diagonal(cosine, 0)
+    least = np.sort(cosine, 1)[:, -5]
+    (user, other, found), _ = nearest.similarities(rows, np.arange(300), np.arange(300), 5, False, least)
+    near = (cosine >= least[:, None]) | (cosine >= least)
+    assert set(zip(user.tolist(), other.tolist())) >= set(zip(*(x.tolist() for x in np.nonzero(near))))
+    assert len(user) <= 1.01 * near.sum() and np.allclose(found, cosine[user, other], rtol=1e-12)
+
+
+def test_ratings_of_neighbours_are_dealt_out(spark, monkeypatch):
+    from orchard.operators import relational
+
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    # made-up ratings: 20 users with five of seven items each
+    current = spark.createDataFrame([(u, (u + i) % 7, 1 + i) for u in range(20) for i in range(5)], "user_id long, item_id long, rating int")
+    scores = cf.item_scores(cf.weighted_scores(cf.unseen_candidates(cf.nearest_users(current), current)))
+    assert scores.rdd.getNumPartitions() == 60
+
+
 def test_rating_prediction(spark, data_root, tmp_path):
     predicted = jobs.rating_prediction_job(spark, f"{data_root}/sf0.01", str(tmp_path)).toPandas()
     marked = cf.mark_latest(cf.current_ratings(spark.read.parquet(f"{data_root}/sf0.01/ratings.parquet"))).toPandas()
