@@ -178,3 +178,13 @@ def test_more_lines_mean_more_tasks_not_larger_ones(spark, sf_small, monkeypatch
     lines = spark.read.parquet(f"{sf_small}/prior_lines.parquet").count()
     dealt = [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", job(spark, sf_small)._jdf.queryExecution().executedPlan().toString())]
     assert dealt and max(dealt) >= lines / 300 > 8
+
+
+def test_pairs_are_dealt_out_to_meet_their_products(spark, sf_small, monkeypatch):
+    from orchard.operators import relational
+
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 300)
+    lines = spark.read.parquet(f"{sf_small}/prior_lines.parquet").count()
+    plan = jobs.reorder_training_set(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(product_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert dealt and min(dealt) >= lines / 300 > 8
