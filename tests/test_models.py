@@ -345,3 +345,15 @@ def test_customer_segments(spark, data_root, tmp_path):
     assert own.sum() < 0.5 * (x**2).sum() and (own <= far.min(1) + 1e-9).mean() > 0.9
     segments = spark.read.parquet(f"{tmp_path}/segments").toPandas()
     assert segments["customers"].sum() == len(found) and "u_avg_day_gap" in segments
+
+
+def test_more_scores_mean_more_tasks_not_larger_ones(spark, monkeypatch):
+    from orchard.operators import relational
+
+    scored = spark.range(3000).selectExpr("id / 3000 AS score", "double(id % 3 = 0) AS label")
+    want = sorted(map(tuple, m.roc_points(scored).collect()))
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 100)
+    laid_out, sums = [], m.global_running_sums
+    monkeypatch.setattr(m, "global_running_sums", lambda df, order, values, parts=None: laid_out.append((df.rdd.getNumPartitions(), parts)) or sums(df, order, values, parts))
+    assert sorted(map(tuple, m.roc_points(scored).collect())) == want
+    assert laid_out == [(30, 30)]
