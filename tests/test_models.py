@@ -347,6 +347,21 @@ def test_customer_segments(spark, data_root, tmp_path):
     assert segments["customers"].sum() == len(found) and "u_avg_day_gap" in segments
 
 
+def test_areas_of_all_models_come_from_one_pass(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(u, p, [float(rng.integers(5)), float(p)], float(rng.random() < p / 12)) for u in range(60) for p in range(10)]
+    vectors = spark.createDataFrame(rows, "user_id int, product_id int, features array<double>, label double").localCheckpoint()
+    fits = [m.fit_logreg(vectors, ["random", "product"], penalty=penalty, l1_share=1.0) for penalty in (0.0, 0.01, 10.0)]
+    want = [(m.area_under_roc(f.model.transform(f.train)), m.area_under_roc(f.model.transform(f.test))) for f in fits]
+    assert want[0][0] > 0.6 and want[2] == (0.5, 0.5)  # no weight is left, so all scores are tied
+    for at_once in (1_000_000, 70):
+        monkeypatch.setattr(m, "SCORES_AT_ONCE", at_once)
+        got = m.areas_under_roc([f.model for f in fits], m.mark_pairs(vectors))
+        assert np.abs(np.array(got) - want).max() < 1e-12
+    of_one_kind = m.mark_pairs(vectors.where("label = 1"))
+    assert m.areas_under_roc([fits[0].model], of_one_kind.where("_train")) == [(1.0, 0.5)]
+
+
 def test_more_scores_mean_more_tasks_not_larger_ones(spark, monkeypatch):
     from orchard.operators import relational
 
